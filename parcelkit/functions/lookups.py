@@ -150,3 +150,24 @@ WEEKEND_FACTOR = 1.1
 PEAK_SEASON_FACTOR = 1.2
 HEAVY_PARCEL_FACTOR = 1.05
 HEAVY_PARCEL_LBS = 50.0
+
+# US federal holidays of 2024, the default holiday list for demand weights.
+US_HOLIDAYS_2024 = [
+    "2024-01-01",  # New Year's Day
+    "2024-01-15",  # Martin Luther King Jr. Day
+    "2024-02-19",  # Presidents Day
+    "2024-05-27",  # Memorial Day
+    "2024-07-04",  # Independence Day
+    "2024-09-02",  # Labor Day
+    "2024-10-14",  # Columbus Day
+    "2024-11-11",  # Veterans Day
+    "2024-11-28",  # Thanksgiving
+    "2024-12-25",  # Christmas
+]
+
+# Demand weight factors: weekday, weekend, fourth quarter, holiday peak, late-November peak.
+WEEKDAY_DEMAND = 1.3
+WEEKEND_DEMAND = 0.6
+Q4_DEMAND = 1.5
+HOLIDAY_DEMAND = 1.8
+LATE_NOVEMBER_DEMAND = 2.0

@@ -11,13 +11,17 @@ so a job only plans what it reads.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.plans import features, staging, warehouse
+from parcelkit.functions import lookups
+from parcelkit.functions.columns import ts_literal
+from parcelkit.operators import checks
+from parcelkit.plans import features, operations, profiling, quality, rules, serving, staging, warehouse
 from parcelkit.settings import DEFAULT_AS_OF, TRAINING_END, TRAINING_START
 from parcelkit.sources.raw import RawTables
 from parcelkit.sources.store import TableStore
@@ -308,3 +312,322 @@ def assemble_features(spark: SparkSession, source_dir: str, as_of: datetime = DE
         else:
             entities = p.select("package_id")
     return features.assemble_features(entities, tables, entity, names, tags)
+
+# ------------------------------------------------------------------ quality
+
+
+def packages_quality(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                     transformed_at: datetime | None = None) -> DataFrame:
+    return quality.packages_quality(ShipmentModels(spark, source_dir, as_of).stg_packages, as_of, transformed_at)
+
+
+def events_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.events_quality(ShipmentModels(spark, source_dir).stg_tracking_events)
+
+
+def referential_integrity(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return quality.referential_integrity(m.stg_packages, m.stg_customers, m.stg_tracking_events)
+
+
+def quality_report(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                   transformed_at: datetime | None = None) -> DataFrame:
+    """Combine the package, scan and referential checks into one status record and publish
+    it as a JSON message in the ``quality_reports`` table."""
+    m = ShipmentModels(spark, source_dir, as_of)
+    report = quality.quality_report(
+        quality.packages_quality(m.stg_packages, as_of, transformed_at),
+        quality.events_quality(m.stg_tracking_events),
+        quality.referential_integrity(m.stg_packages, m.stg_customers, m.stg_tracking_events),
+        as_of,
+    )
+    stored = TableStore(spark).append("quality_reports", report)
+    published = stored.filter(F.col("reported_at") == ts_literal(as_of))
+    return published.select(*report.columns).limit(1)
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.source_freshness({t: getattr(raw, t) for t in lookups.FRESHNESS_HOURS}, as_of)
+
+
+def _store_validation(spark: SparkSession, results: DataFrame, suite: str, as_of: datetime) -> DataFrame:
+    """Append suite results (stamped with suite and run time) to the validation results table
+    and return this run's rows."""
+    run_id = f"{suite}-{uuid.uuid4().hex}"
+    stamped = results.select(*checks.RESULT_COLUMNS, F.lit(suite).alias("suite"),
+                             F.lit(run_id).alias("run_id"), ts_literal(as_of).alias("run_at"))
+    stored = TableStore(spark).append("validation_results", stamped)
+    return stored.filter(F.col("run_id") == run_id).select(*checks.RESULT_COLUMNS)
+
+
+def packages_expectation_suite(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    results = quality.packages_expectation_suite(RawTables(spark, source_dir).packages)
+    return _store_validation(spark, results, "packages", as_of)
+
+
+def events_expectation_suite(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    results = quality.events_expectation_suite(RawTables(spark, source_dir).tracking_events)
+    return _store_validation(spark, results, "tracking_events", as_of)
+
+
+def warehouse_model_tests(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run the declared data tests on every staged, intermediate, star-schema and feature model."""
+    m = ShipmentModels(spark, source_dir, as_of)
+    raw = m.raw
+    models = {
+        "stg_packages": m.stg_packages,
+        "stg_tracking_events": m.stg_tracking_events,
+        "stg_customers": m.stg_customers,
+        "stg_locations": m.stg_locations,
+        "stg_drivers": staging.stg_drivers(raw.drivers),
+        "stg_vehicles": staging.stg_vehicles(raw.vehicles),
+        "int_deliveries_enriched": m.deliveries_enriched,
+        "int_customer_metrics": m.customer_metrics,
+        "dim_customers": warehouse.dim_customers(m.customer_metrics),
+        "dim_locations": m.dim_locations,
+        "dim_drivers": m.dim_drivers,
+        "dim_date": warehouse.dim_date(spark),
+        "fact_deliveries": m.fact_deliveries,
+        "fact_tracking_events": m.fact_tracking_events,
+        "ftr_delivery_predictions": m.delivery_predictions,
+        "ftr_customer_segments": m.customer_segments,
+        "ftr_route_performance": m.route_performance,
+    }
+    return quality.run_model_tests(models)
+
+
+def contact_field_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.contact_field_checks(raw.customers, raw.states)
+
+
+def transit_and_sign_checks(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return quality.transit_and_sign_checks(ShipmentModels(spark, source_dir, as_of).fact_deliveries)
+
+
+def duplicate_package_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_keys(RawTables(spark, source_dir).packages, "package_id")
+
+# ------------------------------------------------------------------ profiling
+
+
+def category_value_counts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return profiling.category_value_counts([
+        ("stg_packages", m.stg_packages, "service_type"),
+        ("stg_packages", m.stg_packages, "status"),
+        ("stg_customers", m.stg_customers, "customer_type"),
+        ("stg_customers", m.stg_customers, "tier"),
+        ("stg_tracking_events", m.stg_tracking_events, "event_type"),
+        ("stg_locations", m.stg_locations, "location_type"),
+    ])
+
+
+def weight_histogram(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return profiling.histogram(spark, ShipmentModels(spark, source_dir, as_of).stg_packages, "weight_lbs", 50)
+
+
+def scans_per_package_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    counts = profiling.scans_per_package(ShipmentModels(spark, source_dir).stg_tracking_events)
+    return profiling.histogram(spark, counts, "scan_count", 30)
+
+
+def describe_numeric(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    counts = profiling.scans_per_package(m.stg_tracking_events)
+    return profiling.describe(m.stg_packages, "weight_lbs", "weight_lbs").unionByName(
+        profiling.describe(counts, "scan_count", "scans_per_package"))
+
+
+def daily_package_volume(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return profiling.daily_volume(ShipmentModels(spark, source_dir, as_of).stg_packages)
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.null_profile(RawTables(spark, source_dir).packages)
+
+
+def surplus_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return profiling.surplus_rows([
+        ("packages", raw.packages, "package_id"),
+        ("tracking_events", raw.tracking_events, "event_id"),
+        ("customers", raw.customers, "customer_id"),
+        ("locations", raw.locations, "location_id"),
+    ])
+
+
+def dataset_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return profiling.dataset_summary(m.stg_packages, m.stg_customers, m.stg_locations, m.stg_tracking_events)
+
+
+def top_customer_states(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return profiling.top_values(ShipmentModels(spark, source_dir).stg_customers, "address_state", k,
+                                "customer_count")
+
+
+def last_load_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    names = ["packages", "tracking_events", "customers", "locations", "drivers", "vehicles", "weather"]
+    return profiling.last_load_times([(n, getattr(raw, n)) for n in names])
+
+
+def unknown_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return profiling.unknown_customers(m.stg_packages, m.stg_customers)
+
+# ------------------------------------------------------------------ serving
+
+
+def _first_key(df: DataFrame, *columns: str) -> DataFrame:
+    """A one-row frame holding the smallest key of ``df`` (a global aggregate)."""
+    first = df.select(F.min(F.struct(*columns)).alias("_k"))
+    return first.select(*[F.col(f"_k.{c}").alias(c) for c in columns])
+
+
+def get_delivery(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                 package_id=None) -> DataFrame:
+    """One delivery; by default the package with the smallest id."""
+    fact = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    return serving.get_delivery(fact, package_id if package_id is not None else _first_key(fact, "package_id"))
+
+
+def list_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                    limit: int = 100, offset: int = 0, **filters) -> DataFrame:
+    fact = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    return serving.list_deliveries(fact, limit, offset, **filters)
+
+
+def delivery_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                     start_date=None, end_date=None) -> DataFrame:
+    fact = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    return serving.delivery_summary(fact, start_date, end_date)
+
+
+def tracking_history(spark: SparkSession, source_dir: str, package_ids=None) -> DataFrame:
+    """Scan history of the given packages; by default of every staged package."""
+    m = ShipmentModels(spark, source_dir)
+    ids = package_ids if package_ids is not None else m.stg_packages.select("package_id")
+    return serving.tracking_history(m.stg_tracking_events, m.stg_locations, ids)
+
+
+def latest_tracking_event(spark: SparkSession, source_dir: str, package_ids=None) -> DataFrame:
+    """Latest scan of the given packages; by default of every staged package."""
+    m = ShipmentModels(spark, source_dir)
+    ids = package_ids if package_ids is not None else m.stg_packages.select("package_id")
+    return serving.latest_tracking_event(m.stg_tracking_events, m.stg_locations, ids)
+
+
+def get_customer_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                          customer_id=None) -> DataFrame:
+    """One customer's feature row; by default the customer with the smallest id."""
+    segments = ShipmentModels(spark, source_dir, as_of).customer_segments
+    key = customer_id if customer_id is not None else _first_key(segments, "customer_id")
+    return serving.get_customer_features(segments, key)
+
+
+def get_delivery_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                          package_id=None) -> DataFrame:
+    preds = ShipmentModels(spark, source_dir, as_of).delivery_predictions
+    key = package_id if package_id is not None else _first_key(preds, "package_id")
+    return serving.get_delivery_features(preds, key)
+
+
+def get_route_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       origin_region=None, destination_region=None, service_type=None) -> DataFrame:
+    """One lane's scorecard; by default the busiest lane (ties by lane)."""
+    routes = ShipmentModels(spark, source_dir, as_of).route_performance
+    if origin_region is None and destination_region is None and service_type is None:
+        busiest = routes.select(F.max(F.struct("total_packages", *features.LANE)).alias("_b"))
+        lane = busiest.select(*[F.col(f"_b.{c}").alias(c) for c in features.LANE])
+        return serving.get_route_features(routes, lane=lane)
+    return serving.get_route_features(routes, origin_region, destination_region, service_type)
+
+
+def busiest_routes(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                   min_packages: int = 100) -> DataFrame:
+    return serving.busiest_routes(ShipmentModels(spark, source_dir, as_of).route_performance, min_packages)
+
+
+def underperforming_routes(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                           threshold: float = 0.8) -> DataFrame:
+    return serving.underperforming_routes(ShipmentModels(spark, source_dir, as_of).route_performance, threshold)
+
+
+def sample_null_keys(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    return serving.sample_null_keys(RawTables(spark, source_dir).packages, "package_id", limit)
+
+# ------------------------------------------------------------------ rules and operations
+
+
+def weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.weather_impact(RawTables(spark, source_dir).weather)
+
+
+def decode_weather_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.decode_weather_range(RawTables(spark, source_dir).weather_payloads)
+
+
+def ingest_weather_forecasts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Decode landed forecasts, append them to the stored raw weather table (partitioned by
+    date), and return the decoded rows; nothing is written when no payload decodes."""
+    decoded = rules.decode_weather(RawTables(spark, source_dir).weather_payloads, as_of)
+    staged = TableStore(spark, _private_root(spark, "weather_batch")).replace("decoded", decoded)
+    if not staged.isEmpty():
+        TableStore(spark).append("weather", staged, partition_by=["date"])
+    return staged
+
+
+def price_shipments(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return rules.price_shipments(ShipmentModels(spark, source_dir, as_of).stg_packages)
+
+
+def promise_window(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return rules.promise_window(ShipmentModels(spark, source_dir, as_of).stg_packages)
+
+
+def demand_weights(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                   holidays=lookups.US_HOLIDAYS_2024) -> DataFrame:
+    return rules.demand_weights(ShipmentModels(spark, source_dir, as_of).stg_packages, holidays)
+
+
+def enrich_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShipmentModels(spark, source_dir)
+    return rules.enrich_geography(m.stg_customers, m.raw.states)
+
+
+def load_states_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RawTables(spark, source_dir).states
+
+
+def locate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShipmentModels(spark, source_dir)
+    return rules.locate_events(m.stg_tracking_events, m.stg_locations)
+
+
+def audit_scan_sequences(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return rules.audit_scan_sequences(m.stg_packages, m.stg_tracking_events)
+
+
+def driver_scorecard(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return operations.driver_scorecard(m.deliveries_enriched, m.dim_drivers)
+
+
+def hub_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShipmentModels(spark, source_dir)
+    return operations.hub_daily_throughput(m.stg_tracking_events, m.stg_locations)
+
+
+def exception_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShipmentModels(spark, source_dir)
+    return operations.exception_hotspots(m.stg_tracking_events, m.stg_locations)
+
+
+def weather_on_scan_days(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return operations.weather_on_scan_days(rules.weather_impact(m.raw.weather), m.stg_tracking_events,
+                                           m.stg_packages)

@@ -105,6 +105,11 @@ KEYS = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """Column names of a raw table, in schema order (no Spark session needed)."""
+    return [part.split()[0] for part in RAW_DDL[table].split(", ")]
+
+
 def schema(table: str) -> StructType:
     return StructType.fromDDL(RAW_DDL[table])
 

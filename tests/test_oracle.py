@@ -3,7 +3,7 @@
 import pytest
 
 from parcelkit import jobs
-from parcelkit.plans import staging, warehouse
+from parcelkit.plans import operations, profiling, quality, rules, staging, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -17,6 +17,29 @@ CASES = {
     "deliveries_enriched": (jobs.deliveries_enriched, warehouse.DELIVERIES_ENRICHED_SQL),
     "customer_metrics": (jobs.customer_metrics, warehouse.CUSTOMER_METRICS_SQL),
     "dim_locations": (jobs.dim_locations, warehouse.DIM_LOCATIONS_SQL),
+    "packages_quality": (jobs.packages_quality, quality.PACKAGES_QUALITY_SQL),
+    "events_quality": (jobs.events_quality, quality.EVENTS_QUALITY_SQL),
+    "referential_integrity": (jobs.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL),
+    "source_freshness": (jobs.source_freshness, quality.SOURCE_FRESHNESS_SQL),
+    "packages_expectation_suite": (jobs.packages_expectation_suite, quality.PACKAGES_EXPECTATION_SUITE_SQL),
+    "events_expectation_suite": (jobs.events_expectation_suite, quality.EVENTS_EXPECTATION_SUITE_SQL),
+    "contact_field_checks": (jobs.contact_field_checks, quality.CONTACT_FIELD_CHECKS_SQL),
+    "duplicate_package_keys": (jobs.duplicate_package_keys, quality.DUPLICATE_PACKAGE_KEYS_SQL),
+    "category_value_counts": (jobs.category_value_counts, profiling.CATEGORY_VALUE_COUNTS_SQL),
+    "weight_histogram": (jobs.weight_histogram, profiling.WEIGHT_HISTOGRAM_SQL),
+    "scans_per_package_histogram": (jobs.scans_per_package_histogram, profiling.SCANS_PER_PACKAGE_HISTOGRAM_SQL),
+    "describe_numeric": (jobs.describe_numeric, profiling.DESCRIBE_NUMERIC_SQL),
+    "daily_package_volume": (jobs.daily_package_volume, profiling.DAILY_PACKAGE_VOLUME_SQL),
+    "null_profile": (jobs.null_profile, profiling.NULL_PROFILE_SQL),
+    "surplus_rows": (jobs.surplus_rows, profiling.SURPLUS_ROWS_SQL),
+    "dataset_summary": (jobs.dataset_summary, profiling.DATASET_SUMMARY_SQL),
+    "top_customer_states": (jobs.top_customer_states, profiling.TOP_CUSTOMER_STATES_SQL),
+    "last_load_times": (jobs.last_load_times, profiling.LAST_LOAD_TIMES_SQL),
+    "unknown_customers": (jobs.unknown_customers, profiling.UNKNOWN_CUSTOMERS_SQL),
+    "price_shipments": (jobs.price_shipments, rules.PRICE_SHIPMENTS_SQL),
+    "promise_window": (jobs.promise_window, rules.PROMISE_WINDOW_SQL),
+    "hub_daily_throughput": (jobs.hub_daily_throughput, operations.HUB_DAILY_THROUGHPUT_SQL),
+    "exception_hotspots": (jobs.exception_hotspots, operations.EXCEPTION_HOTSPOTS_SQL),
 }
 
 # Columns whose value may differ between equally valid results (ties in scan
