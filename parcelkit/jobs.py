@@ -21,7 +21,20 @@ from pyspark.sql import functions as F
 from parcelkit.functions import lookups
 from parcelkit.functions.columns import ts_literal
 from parcelkit.operators import checks
-from parcelkit.plans import features, operations, profiling, quality, rules, serving, staging, warehouse
+from parcelkit.plans import (
+    daily_build,
+    features,
+    operations,
+    profiling,
+    quality,
+    rules,
+    serving,
+    staging,
+    warehouse,
+)
+from parcelkit.sources import landing
+from parcelkit.sources.raw import column_names, table_path
+from parcelkit.streaming import scan_files, scan_messages
 from parcelkit.settings import DEFAULT_AS_OF, TRAINING_END, TRAINING_START
 from parcelkit.sources.raw import RawTables
 from parcelkit.sources.store import TableStore
@@ -631,3 +644,118 @@ def weather_on_scan_days(spark: SparkSession, source_dir: str, as_of: datetime =
     m = ShipmentModels(spark, source_dir, as_of)
     return operations.weather_on_scan_days(rules.weather_impact(m.raw.weather), m.stg_tracking_events,
                                            m.stg_packages)
+
+# ------------------------------------------------------------------ loads and streams
+
+
+def load_raw_packages(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                      store: TableStore | None = None) -> DataFrame:
+    """Load the landed package files of ``source_dir`` into the raw package table of
+    ``store`` (a fresh, empty store by default) and compact it; returns the raw table."""
+    store = store or TableStore(spark, _private_root(spark, "package_load"))
+    loaded = landing.load_raw_packages(spark, table_path(source_dir, "packages"), store, as_of)
+    return loaded.select(*column_names("packages"))
+
+
+def event_load_audit(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return scan_files.load_audit(RawTables(spark, source_dir).tracking_events, as_of)
+
+
+def load_tracking_events_microbatch(spark: SparkSession, source_dir: str, landing_path: str | None = None,
+                                    work_dir: str | None = None) -> DataFrame:
+    """Load every landed scan file (by default the scan table of ``source_dir``) with the
+    restartable micro-batch loader and return the raw scan table it wrote."""
+    work = work_dir or _private_root(spark, "scan_load")
+    query = scan_files.start_scan_file_load(
+        spark, landing_path or table_path(source_dir, "tracking_events"), f"{work}/tracking_events",
+        f"{work}/quarantine", f"{work}/audit", f"{work}/checkpoint")
+    query.awaitTermination()
+    return scan_files.read_loaded(spark, f"{work}/tracking_events")
+
+
+def _land_messages(spark: SparkSession, source_dir: str, work_dir: str | None) -> str:
+    work = work_dir or _private_root(spark, "scan_messages")
+    messages = scan_messages.read_messages_stream(spark, table_path(source_dir, "scan_messages"))
+    scan_messages.start_landing(messages, f"{work}/landed", f"{work}/dead_letters",
+                                f"{work}/checkpoint").awaitTermination()
+    return work
+
+
+def stream_land_scan_messages(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land the scan message stream and return the good scans landed."""
+    work = _land_messages(spark, source_dir, work_dir)
+    return scan_messages.read_landed(spark, f"{work}/landed")
+
+
+def scan_message_dead_letters(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land the scan message stream and return its dead letters."""
+    work = _land_messages(spark, source_dir, work_dir)
+    return scan_messages.read_dead_letters(spark, f"{work}/dead_letters")
+
+
+def stream_merge_scan_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge the scan message stream into the raw scan table by event id and store the
+    merged table as a new version; returns it."""
+    work = work_dir or _private_root(spark, "scan_merge")
+    messages = scan_messages.read_messages_stream(spark, table_path(source_dir, "scan_messages"))
+    scan_messages.start_merge(messages, f"{work}/overlay", f"{work}/checkpoint").awaitTermination()
+    overlay = spark.read.parquet(f"{work}/overlay")
+    merged = scan_messages.merged_scans(RawTables(spark, source_dir).tracking_events, overlay)
+    return TableStore(spark, f"{work}/tables").replace("tracking_events", merged)
+
+
+def export_staged_packages(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                           folder: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Export staged packages to ``folder`` in the given format and read them back."""
+    staged = ShipmentModels(spark, source_dir, as_of).stg_packages
+    folder = folder or _private_root(spark, "export")
+    landing.export_table(staged, folder, fmt)
+    return landing.read_export(spark, folder, fmt, staged)
+
+
+def stage_snapshot(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                   transformed_at: datetime | None = None) -> DataFrame:
+    """Store the batch staging refresh of the four staged tables; returns one row per table
+    with its row count and refresh time."""
+    raw = RawTables(spark, source_dir)
+    transformed_at = transformed_at or as_of
+    staged = staging.stage_snapshot(raw.packages, raw.tracking_events, raw.customers, raw.locations,
+                                    as_of, transformed_at)
+    store = TableStore(spark)
+    frames = []
+    for name, df in staged.items():
+        stored = store.replace(name, df)
+        frames.append(stored.agg(F.count(F.lit(1)).alias("row_count"),
+                                 F.max("_transformed_at").alias("_transformed_at"))
+                      .select(F.lit(name).alias("table_name"), "row_count", "_transformed_at"))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                          run_id: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Run (or resume, with the same ``run_id``) the daily build over the landed raw files;
+    returns the run log, one row per stored table."""
+    store = store or TableStore(spark, _private_root(spark, "daily_build"))
+    run_id = run_id or as_of.strftime("%Y%m%d")
+    return daily_build.DailyBuild(spark, source_dir, store, run_id, as_of).run()
+
+
+def late_scan_lag_repair(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                         cutoff: datetime | str = "2024-12-31 00:00:00") -> DataFrame:
+    """Hours since previous scan, recomputed for every package with a scan loaded after
+    ``cutoff``; when a stored scan fact exists, its rows for those packages are replaced."""
+    raw = RawTables(spark, source_dir).tracking_events
+    repaired = warehouse.lag_repair(raw, cutoff)
+    store = TableStore(spark)
+    fact = store.read("fact_tracking_events")
+    if fact is not None:
+        m = ShipmentModels(spark, source_dir, as_of)
+        rows = warehouse.fact_tracking_events(repaired, m.stg_locations,
+                                              m.known_ids("drivers", "driver_id"), as_of)
+        store.replace("fact_tracking_events",
+                      warehouse.replace_package_scans(fact.select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS), rows),
+                      partition_by=["event_date"], cluster_by=["event_type", "package_id"])
+    return repaired.select("event_id", "package_id", "event_timestamp", "hours_since_last_event")

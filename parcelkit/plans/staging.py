@@ -44,8 +44,19 @@ def stg_packages(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Newest version of each package with defaults, folded case, ``is_on_time`` and
     ``transit_days`` (days to delivery, or to the as_of date while undelivered)."""
     latest = latest_per_key(raw.filter(F.col("package_id").isNotNull()), ["package_id"])
+    return _package_columns(latest, as_of)
+
+
+def _package_columns(latest: DataFrame, as_of: datetime, batch: bool = False) -> DataFrame:
     created_date = utc_date("created_at")
     as_of_date = utc_date(ts_literal(as_of))
+    if batch:
+        volume = F.coalesce("volume_cubic_in", F.lit(0.0))
+        status = F.col("status")
+    else:
+        volume = F.coalesce("volume_cubic_in", F.col("length_in") * F.col("width_in") * F.col("height_in"),
+                            F.lit(0.0))
+        status = lower_trim("status")
     return latest.select(
         "package_id",
         "tracking_number",
@@ -57,13 +68,9 @@ def stg_packages(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
         F.coalesce("length_in", F.lit(0.0)).alias("length_in"),
         F.coalesce("width_in", F.lit(0.0)).alias("width_in"),
         F.coalesce("height_in", F.lit(0.0)).alias("height_in"),
-        F.coalesce(
-            "volume_cubic_in",
-            F.col("length_in") * F.col("width_in") * F.col("height_in"),
-            F.lit(0.0),
-        ).alias("volume_cubic_in"),
+        volume.alias("volume_cubic_in"),
         upper_trim("service_type").alias("service_type"),
-        lower_trim("status").alias("status"),
+        status.alias("status"),
         "created_at",
         created_date.alias("created_date"),
         "estimated_delivery_date",
@@ -272,33 +279,23 @@ QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY _loaded_at DESC NULL
 """
 
 
-def stage_packages_batch(raw: DataFrame, as_of: datetime, transformed_at: datetime) -> DataFrame:
-    """Stored (batch) variant of package staging.
+def stage_snapshot(raw_packages: DataFrame, raw_events: DataFrame, raw_customers: DataFrame,
+                   raw_locations: DataFrame, as_of: datetime, transformed_at: datetime) -> dict[str, DataFrame]:
+    """The stored (batch) staging refresh of packages, scans, customers and locations.
 
-    It differs from ``stg_packages`` as the stored refresh always has: the
-    status is kept exactly as loaded, a missing volume becomes 0 rather than
-    the product of the dimensions, and ``_transformed_at`` records the run.
+    It follows the staging rules with the differences the stored refresh has
+    always had for packages: the status is kept exactly as loaded and a
+    missing volume becomes 0 rather than the product of the dimensions.
+    Every table carries ``_transformed_at``, the time of the refresh.
     """
-    latest = latest_per_key(raw.filter(F.col("package_id").isNotNull()), ["package_id"])
-    staged = stg_packages(latest, as_of)
-    return (
-        staged.drop("status", "volume_cubic_in")
-        .join(latest.select("package_id", "status",
-                            F.coalesce("volume_cubic_in", F.lit(0.0)).alias("volume_cubic_in")),
-              "package_id")
-        .select(*[c for c in stg_packages_columns()], F.lit(transformed_at).alias("_transformed_at"))
-    )
-
-
-def stg_packages_columns() -> list[str]:
-    return [
-        "package_id", "tracking_number", "sender_customer_id", "recipient_customer_id",
-        "origin_location_id", "destination_location_id", "weight_lbs", "length_in", "width_in",
-        "height_in", "volume_cubic_in", "service_type", "status", "created_at", "created_date",
-        "estimated_delivery_date", "actual_delivery_date", "is_on_time", "transit_days",
-        "shipping_cost", "declared_value", "signature_required", "is_fragile", "is_hazardous",
-        "special_instructions", "_loaded_at",
-    ]
+    stamp = F.lit(transformed_at).alias("_transformed_at")
+    latest = latest_per_key(raw_packages.filter(F.col("package_id").isNotNull()), ["package_id"])
+    return {
+        "stg_packages": _package_columns(latest, as_of, batch=True).select("*", stamp),
+        "stg_tracking_events": stg_tracking_events(raw_events).select("*", stamp),
+        "stg_customers": stg_customers(raw_customers).select("*", stamp),
+        "stg_locations": stg_locations(raw_locations).select("*", stamp),
+    }
 
 
 def active_facilities(stg_locs: DataFrame) -> DataFrame:

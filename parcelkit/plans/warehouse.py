@@ -452,3 +452,36 @@ def upsert(existing: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
         return delta
     keys = delta.select(key).distinct()
     return existing.join(keys, key, "left_anti").unionByName(delta)
+
+# ---------------------------------------------------------------- late scans
+
+
+def affected_packages(raw_events: DataFrame, cutoff) -> DataFrame:
+    """Packages with any raw scan row loaded after ``cutoff``."""
+    return (raw_events.filter(F.col("_loaded_at") > ts_literal(cutoff))
+            .select("package_id").filter(F.col("package_id").isNotNull()).distinct())
+
+
+def lag_repair(raw_events: DataFrame, cutoff) -> DataFrame:
+    """Staged scans of every package that received a late or re-sent scan, with hours since
+    the previous scan computed exactly as a full staging rebuild would.
+
+    Only the loads of events that ever belonged to an affected package are
+    deduplicated (plus NULL-id rows, which stage as one group), so the work
+    follows the size of the late data rather than the whole history.
+    """
+    from parcelkit.plans.staging import stg_tracking_events
+
+    affected = affected_packages(raw_events, cutoff)
+    touched_events = (raw_events.join(affected, "package_id", "left_semi")
+                      .select("event_id").filter(F.col("event_id").isNotNull()).distinct())
+    candidates = raw_events.join(touched_events, "event_id", "left_semi").unionByName(
+        raw_events.filter(F.col("event_id").isNull()))
+    restaged = stg_tracking_events(candidates)
+    return restaged.join(affected, "package_id", "left_semi")
+
+
+def replace_package_scans(fact: DataFrame, repaired_fact_rows: DataFrame) -> DataFrame:
+    """The scan fact with every row of the repaired packages replaced by the repaired rows."""
+    packages = repaired_fact_rows.select("package_id").distinct()
+    return fact.join(packages, "package_id", "left_anti").unionByName(repaired_fact_rows)

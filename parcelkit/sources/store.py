@@ -33,6 +33,31 @@ def _hadoop(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def read_file_stream(spark: SparkSession, path: str, schema_ddl, max_files_per_trigger: int | None = None):
+    """A streaming Parquet source over a landing folder, or over one landed file.
+
+    The file source lists a folder or a glob; one file is watched through a
+    glob that matches exactly that file.
+    """
+    reader = spark.readStream.schema(schema_ddl)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not is_directory(spark, path):
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating one only on a local master."""
     sc = spark.sparkContext
@@ -118,17 +143,33 @@ class TableStore:
         path = self.path(name)
         return None if path is None else self.spark.read.parquet(path)
 
+    def sidecar_path(self, name: str, sidecar: str) -> str | None:
+        """Path of a side table committed with the current version (None when absent)."""
+        path = self.path(name)
+        if path is None:
+            return None
+        fs, jpath = _hadoop(self.spark, f"{path}/_{sidecar}")
+        return f"{path}/_{sidecar}" if fs.exists(jpath) else None
+
     def replace(
         self,
         name: str,
         df: DataFrame,
         partition_by: list[str] | None = None,
         cluster_by: list[str] | None = None,
+        sidecars: dict[str, DataFrame] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as the new current version of ``name`` and return it read back."""
+        """Write ``df`` as the new current version of ``name`` and return it read back.
+
+        ``sidecars`` are side tables (such as the files a load has taken) written
+        inside the version folder under ``_<name>``; Spark's readers skip such
+        folders, and they commit together with the data.
+        """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
         write_parquet(df, path, partition_by, cluster_by, mode="errorifexists")
+        for sidecar, side_df in (sidecars or {}).items():
+            side_df.write.mode("errorifexists").parquet(f"{path}/_{sidecar}")
         fs, marker = _hadoop(self.spark, f"{self.table_dir(name)}/{_COMMITS}/{version}")
         fs.create(marker, False).close()
         return self.spark.read.parquet(path)
