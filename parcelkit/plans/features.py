@@ -29,7 +29,8 @@ from parcelkit.functions.columns import (
     whole_hours,
 )
 from parcelkit.operators.relational import filter_by_keys
-from parcelkit.plans.warehouse import calendar_features
+from parcelkit.plans.staging import AS_OF_SQL, STG_PACKAGES_SQL
+from parcelkit.plans.warehouse import CUSTOMER_METRICS_SQL, FACT_DELIVERIES_SQL, calendar_features
 from parcelkit.settings import DEFAULT_AS_OF
 
 LANE = ["origin_region", "destination_region", "service_type"]
@@ -149,6 +150,17 @@ def daily_customer_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
 # ---------------------------------------------------------------- lanes
 
 
+def _exact(column: str) -> Column:
+    """Money and weights are summed as decimals, so totals and means do not depend on the
+    order rows are added in, and rounding of exact halves is stable."""
+    return F.col(column).cast("decimal(18,6)")
+
+
+def _round_exact(column: str, digits: int) -> Column:
+    """Round a decimal half away from zero, then return a double."""
+    return F.round(F.col(column), digits).cast("double")
+
+
 def performance_tier(rate: Column) -> Column:
     return ladder([(rate >= 0.95, "excellent"), (rate >= 0.90, "good"), (rate >= 0.80, "average")],
                   "needs_improvement")
@@ -173,10 +185,10 @@ def route_performance(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataF
         count_where(~F.col("is_on_time")).alias("late_count"),
         F.count("is_on_time").alias("delivered_count"),
         F.sum("exception_count").cast("long").alias("total_exceptions"),
-        F.avg("shipping_cost").alias("_avg_cost"),
-        F.sum("shipping_cost").alias("_revenue"),
-        F.avg("weight_lbs").alias("_avg_weight"),
-        F.sum("weight_lbs").alias("_total_weight"),
+        F.avg(_exact("shipping_cost")).alias("_avg_cost"),
+        F.sum(_exact("shipping_cost")).alias("_revenue"),
+        F.avg(_exact("weight_lbs")).alias("_avg_weight"),
+        F.sum(_exact("weight_lbs")).alias("_total_weight"),
     )
     rate = ratio(F.col("on_time_count"), F.col("delivered_count"))
     exc = ratio(F.col("total_exceptions"), F.col("total_packages"))
@@ -196,10 +208,10 @@ def route_performance(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataF
         "total_exceptions",
         round_half_away(exc, 4).alias("avg_exceptions_per_package"),
         round_half_away(exc, 4).alias("exception_rate"),
-        round_half_away("_avg_cost", 2).alias("avg_shipping_cost"),
-        round_half_away("_revenue", 2).alias("total_revenue"),
-        round_half_away("_avg_weight", 2).alias("avg_weight_lbs"),
-        round_half_away("_total_weight", 2).alias("total_weight_lbs"),
+        _round_exact("_avg_cost", 2).alias("avg_shipping_cost"),
+        _round_exact("_revenue", 2).alias("total_revenue"),
+        _round_exact("_avg_weight", 2).alias("avg_weight_lbs"),
+        _round_exact("_total_weight", 2).alias("total_weight_lbs"),
         performance_tier(rate).alias("performance_tier"),
         ts_literal(as_of).alias("_computed_at"),
     )
@@ -456,3 +468,262 @@ def assemble_features(entities: DataFrame, tables: dict[str, DataFrame], entity:
         F.coalesce(F.col(f"_f_{f.name}").cast(f.dtype), F.lit(f.default).cast(f.dtype)).alias(f.name)
         for f in chosen
     ])
+
+# ---------------------------------------------------------------- SQL statements
+
+
+
+def _r(x: str, digits: int) -> str:
+    scale = 10 ** digits
+    return f"(sign({x}) * floor(abs({x}) * {scale} + 0.5) / {scale})"
+
+
+def _mean_cents(total: str, n: str) -> str:
+    """Exact mean of a decimal total over n rows, rounded half away from zero to cents."""
+    micros = f"(abs({total}) * 1000000)::HUGEINT"
+    return f"(sign({total}) * ((2 * {micros} + {n} * 10000) // (20000 * {n})) / 100.0)::DOUBLE"
+
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH m AS ({CUSTOMER_METRICS_SQL}),
+s AS (
+  SELECT *,
+         CASE WHEN days_since_last_order <= 7 THEN 5 WHEN days_since_last_order <= 30 THEN 4
+              WHEN days_since_last_order <= 90 THEN 3 WHEN days_since_last_order <= 180 THEN 2 ELSE 1 END AS rp,
+         CASE WHEN packages_sent_90d >= 50 THEN 5 WHEN packages_sent_90d >= 20 THEN 4
+              WHEN packages_sent_90d >= 10 THEN 3 WHEN packages_sent_90d >= 3 THEN 2 ELSE 1 END AS fp,
+         CASE WHEN spend_90d >= 5000 THEN 5 WHEN spend_90d >= 1000 THEN 4
+              WHEN spend_90d >= 500 THEN 3 WHEN spend_90d >= 100 THEN 2 ELSE 1 END AS mp
+  FROM m
+)
+SELECT customer_id, customer_type, tier,
+       packages_sent_30d AS total_packages_30d, packages_sent_90d AS total_packages_90d,
+       lifetime_packages_sent AS total_packages_all_time, spend_30d AS total_spend_30d,
+       spend_90d AS total_spend_90d, lifetime_spend AS total_spend_all_time, avg_order_value,
+       pct_express AS pct_express_shipments, pct_next_day AS pct_next_day_shipments,
+       pct_ground AS pct_ground_shipments, on_time_rate AS pct_on_time_deliveries,
+       avg_days_between_orders, days_since_last_order,
+       CASE WHEN pct_next_day >= 0.5 THEN 'premium' WHEN pct_express >= 0.3 THEN 'express_preferred'
+            ELSE 'standard' END AS preferred_service_tier,
+       (rp + fp + mp) / 3.0::DOUBLE AS customer_value_score,
+       CASE WHEN days_since_last_order IS NULL THEN 0.9 WHEN days_since_last_order > 180 THEN 0.85
+            WHEN days_since_last_order > 90 THEN 0.6 WHEN days_since_last_order > 60 THEN 0.4
+            WHEN days_since_last_order > 30 THEN 0.2 ELSE 0.05 END::DOUBLE AS churn_risk_score,
+       CASE WHEN lifetime_spend >= 10000 AND packages_sent_90d >= 20 THEN 'champion'
+            WHEN lifetime_spend >= 5000 AND days_since_last_order <= 30 THEN 'loyal'
+            WHEN spend_90d >= 1000 THEN 'potential_loyalist'
+            WHEN days_since_last_order <= 30 THEN 'recent'
+            WHEN days_since_last_order > 90 AND lifetime_spend >= 1000 THEN 'at_risk'
+            WHEN days_since_last_order > 180 THEN 'lost'
+            WHEN lifetime_packages_sent <= 1 THEN 'new'
+            ELSE 'regular' END AS customer_segment,
+       {AS_OF_SQL} AS _computed_at
+FROM s
+"""
+
+BATCH_CUSTOMER_FEATURES_SQL = f"""
+SELECT {", ".join(SERVING_CUSTOMER_COLUMNS)} FROM ({CUSTOMER_SEGMENTS_SQL})
+WHERE customer_id IN (SELECT sender_customer_id FROM ({STG_PACKAGES_SQL}))
+"""
+
+ROUTE_PERFORMANCE_SQL = f"""
+WITH f AS (SELECT * FROM ({FACT_DELIVERIES_SQL}) WHERE actual_transit_hours IS NOT NULL),
+g AS (
+  SELECT origin_region, destination_region, service_type,
+         count(*)::BIGINT AS total_packages,
+         count(*) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 7 DAY)::BIGINT AS packages_7d,
+         count(*) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 30 DAY)::BIGINT AS packages_30d,
+         count(*) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 90 DAY)::BIGINT AS packages_90d,
+         avg(actual_transit_hours::DOUBLE) AS a, stddev_samp(actual_transit_hours::DOUBLE) AS sd,
+         min(actual_transit_hours)::DOUBLE AS mn, max(actual_transit_hours)::DOUBLE AS mx,
+         quantile_disc(actual_transit_hours::DOUBLE, 0.5) AS med, quantile_disc(actual_transit_hours::DOUBLE, 0.9) AS p90,
+         count(*) FILTER (WHERE is_on_time)::BIGINT AS on_time_count,
+         count(*) FILTER (WHERE NOT is_on_time)::BIGINT AS late_count,
+         count(is_on_time)::BIGINT AS delivered_count,
+         sum(exception_count)::BIGINT AS total_exceptions,
+         sum(shipping_cost::DECIMAL(18, 6)) AS rev, count(shipping_cost) AS nc,
+         sum(weight_lbs::DECIMAL(18, 6)) AS tw, count(weight_lbs) AS nw
+  FROM f GROUP BY ALL
+)
+SELECT md5(concat_ws(chr(31), coalesce(origin_region, chr(0)), coalesce(destination_region, chr(0)),
+                     coalesce(service_type, chr(0)))) AS route_key,
+       origin_region, destination_region, service_type,
+       origin_region || ' → ' || destination_region AS route_name,
+       total_packages, packages_7d, packages_30d, packages_90d,
+       {_r('a', 2)} AS avg_transit_hours, med AS median_transit_hours, p90 AS p90_transit_hours,
+       {_r('sd', 2)} AS std_transit_hours, mn AS min_transit_hours, mx AS max_transit_hours,
+       on_time_count, late_count, delivered_count,
+       {_r('on_time_count::DOUBLE / nullif(delivered_count, 0)', 4)} AS on_time_rate,
+       total_exceptions,
+       {_r('total_exceptions::DOUBLE / total_packages', 4)} AS avg_exceptions_per_package,
+       {_r('total_exceptions::DOUBLE / total_packages', 4)} AS exception_rate,
+       {_mean_cents('rev', 'nc')} AS avg_shipping_cost, round(rev, 2)::DOUBLE AS total_revenue,
+       {_mean_cents('tw', 'nw')} AS avg_weight_lbs, round(tw, 2)::DOUBLE AS total_weight_lbs,
+       CASE WHEN on_time_count::DOUBLE / nullif(delivered_count, 0) >= 0.95 THEN 'excellent'
+            WHEN on_time_count::DOUBLE / nullif(delivered_count, 0) >= 0.90 THEN 'good'
+            WHEN on_time_count::DOUBLE / nullif(delivered_count, 0) >= 0.80 THEN 'average'
+            ELSE 'needs_improvement' END AS performance_tier,
+       {AS_OF_SQL} AS _computed_at
+FROM g
+"""
+
+ROUTE_TRANSIT_QUANTILES_EXACT_SQL = f"""
+WITH f AS (SELECT * FROM ({FACT_DELIVERIES_SQL}) WHERE actual_transit_hours IS NOT NULL),
+c AS (SELECT origin_region, destination_region, service_type, actual_transit_hours AS h, count(*) AS k
+      FROM f GROUP BY ALL),
+r AS (SELECT *, sum(k) OVER (PARTITION BY origin_region, destination_region, service_type ORDER BY h) AS cum,
+             sum(k) OVER (PARTITION BY origin_region, destination_region, service_type) AS n FROM c)
+SELECT origin_region, destination_region, service_type, max(n)::BIGINT AS n,
+       min(h) FILTER (WHERE cum * 2 >= n)::DOUBLE AS p50_transit_hours,
+       min(h) FILTER (WHERE cum * 10 >= n * 9)::DOUBLE AS p90_transit_hours
+FROM r GROUP BY ALL
+"""
+
+
+def _calendar_sql(d: str) -> dict:
+    inside = f"({d} BETWEEN DATE '2020-01-01' AND DATE '2030-12-31')"
+    dow = f"(dayofweek({d}) + 1)"
+    holiday = (f"((month({d}) = 1 AND day({d}) = 1) OR (month({d}) = 7 AND day({d}) = 4) OR "
+               f"(month({d}) = 12 AND day({d}) = 25) OR "
+               f"(month({d}) = 11 AND dayofweek({d}) = 4 AND day({d}) BETWEEN 22 AND 28))")
+    return {
+        "day_of_week": f"CASE WHEN {inside} THEN {dow} END::INT",
+        "is_weekend": f"CASE WHEN {inside} THEN {dow} IN (1, 7) END",
+        "is_holiday": f"CASE WHEN {inside} THEN {holiday} END",
+        "month": f"CASE WHEN {inside} THEN month({d}) END::INT",
+    }
+
+
+_CAL = _calendar_sql("f.created_date")
+
+DELIVERY_PREDICTIONS_SQL = f"""
+WITH f AS ({FACT_DELIVERIES_SQL}),
+s AS (
+  SELECT origin_region, destination_region, service_type,
+         avg(actual_transit_hours::DOUBLE) AS a_all, stddev_samp(actual_transit_hours::DOUBLE) AS s_all,
+         count(*) FILTER (WHERE is_on_time)::DOUBLE / nullif(count(is_on_time), 0) AS r_all,
+         avg(actual_transit_hours::DOUBLE) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 7 DAY) AS a7,
+         stddev_samp(actual_transit_hours::DOUBLE) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 7 DAY) AS s7,
+         count(*) FILTER (WHERE is_on_time AND created_at >= {AS_OF_SQL} - INTERVAL 7 DAY)::DOUBLE
+           / nullif(count(is_on_time) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 7 DAY), 0) AS r7,
+         count(*) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 7 DAY) AS v7,
+         avg(actual_transit_hours::DOUBLE) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 30 DAY) AS a30,
+         count(*) FILTER (WHERE is_on_time AND created_at >= {AS_OF_SQL} - INTERVAL 30 DAY)::DOUBLE
+           / nullif(count(is_on_time) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 30 DAY), 0) AS r30,
+         count(*) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 30 DAY) AS v30
+  FROM f WHERE actual_transit_hours IS NOT NULL GROUP BY ALL
+)
+SELECT f.package_id, f.created_date, f.weight_lbs, f.volume_cubic_in, f.service_type, f.signature_required,
+       f.is_fragile, f.is_hazardous, f.origin_state, f.origin_region, f.destination_state,
+       f.destination_region, f.route_type,
+       {_CAL['day_of_week']} AS day_of_week, {_CAL['is_weekend']} AS is_weekend,
+       {_CAL['is_holiday']} AS is_holiday, {_CAL['month']} AS month,
+       coalesce({_CAL['month']} IN (11, 12), false) AS is_peak_season,
+       coalesce(s.a_all, 48.0) AS route_avg_transit_hours_all,
+       coalesce(s.s_all, 12.0) AS route_std_transit_hours_all,
+       coalesce(s.r_all, 0.85) AS route_on_time_rate_all,
+       coalesce(s.a7, s.a_all, 48.0) AS route_avg_transit_hours_7d,
+       coalesce(s.s7, s.s_all, 12.0) AS route_std_transit_hours_7d,
+       coalesce(s.r7, s.r_all, 0.85) AS route_on_time_rate_7d,
+       coalesce(s.v7, 0)::BIGINT AS route_volume_7d,
+       coalesce(s.a30, s.a_all, 48.0) AS route_avg_transit_hours_30d,
+       coalesce(s.r30, s.r_all, 0.85) AS route_on_time_rate_30d,
+       coalesce(s.v30, 0)::BIGINT AS route_volume_30d,
+       f.actual_transit_hours, f.is_on_time, {AS_OF_SQL} AS _computed_at
+FROM f LEFT JOIN s ON f.origin_region = s.origin_region AND f.destination_region = s.destination_region
+                  AND f.service_type = s.service_type
+"""
+
+TRAINING_DATA_EXTRACT_SQL = f"""
+SELECT {", ".join(TRAINING_COLUMNS)} FROM ({DELIVERY_PREDICTIONS_SQL})
+WHERE created_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND actual_transit_hours IS NOT NULL AND is_on_time IS NOT NULL
+"""
+
+PREDICT_TRANSIT_TIME_SQL = f"""
+WITH p AS ({DELIVERY_PREDICTIONS_SQL}),
+m AS (SELECT origin_region, destination_region, service_type, avg(actual_transit_hours::DOUBLE) AS mean
+      FROM p WHERE actual_transit_hours IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT p.package_id,
+         CASE WHEN m.mean IS NULL OR m.mean = 0 THEN 48.0 ELSE m.mean END
+         * CASE WHEN coalesce(p.is_weekend, false) THEN 1.1 ELSE 1.0 END
+         * CASE WHEN coalesce(p.is_peak_season, false) THEN 1.2 ELSE 1.0 END
+         * CASE WHEN p.weight_lbs > 50 THEN 1.05 ELSE 1.0 END AS x
+  FROM p LEFT JOIN m ON p.origin_region = m.origin_region AND p.destination_region = m.destination_region
+                    AND p.service_type = m.service_type
+)
+SELECT package_id, {_r('x', 2)} AS predicted_transit_hours FROM b
+"""
+
+DAILY_CUSTOMER_FEATURES_SQL = f"""
+WITH f AS (SELECT *, date_diff('day', created_date, ({AS_OF_SQL} AT TIME ZONE 'UTC')::DATE) AS d
+           FROM ({FACT_DELIVERIES_SQL})),
+g AS (
+  SELECT sender_customer_id AS customer_id,
+         count(*) FILTER (WHERE d <= 30)::BIGINT AS total_packages_30d,
+         count(*) FILTER (WHERE d <= 90)::BIGINT AS total_packages_90d,
+         count(*) FILTER (WHERE d <= 365)::BIGINT AS total_packages_365d,
+         count(*)::BIGINT AS total_packages_all_time,
+         sum(CASE WHEN d <= 30 THEN shipping_cost ELSE 0 END) AS total_spend_30d,
+         sum(CASE WHEN d <= 90 THEN shipping_cost ELSE 0 END) AS total_spend_90d,
+         sum(shipping_cost) AS total_spend_all_time, avg(shipping_cost) AS avg_order_value,
+         count(*) FILTER (WHERE service_type = 'EXPRESS')::DOUBLE / count(*) AS pct_express_shipments,
+         count(*) FILTER (WHERE service_type = 'NEXT_DAY')::DOUBLE / count(*) AS pct_next_day_shipments,
+         min(d) AS dmin, max(d) AS dmax
+  FROM f GROUP BY sender_customer_id
+)
+SELECT customer_id, total_packages_30d, total_packages_90d, total_packages_365d, total_packages_all_time,
+       coalesce(total_spend_30d, 0) AS total_spend_30d, coalesce(total_spend_90d, 0) AS total_spend_90d,
+       total_spend_all_time, coalesce(avg_order_value, 0) AS avg_order_value,
+       coalesce(pct_express_shipments, 0) AS pct_express_shipments,
+       coalesce(pct_next_day_shipments, 0) AS pct_next_day_shipments,
+       coalesce(dmin, 999)::BIGINT AS days_since_last_order,
+       coalesce((dmax - dmin)::DOUBLE / nullif(total_packages_all_time - 1, 0), 0) AS avg_days_between_orders,
+       ((CASE WHEN dmin <= 30 THEN 3 WHEN dmin <= 90 THEN 2 ELSE 1 END)
+        + (CASE WHEN total_packages_365d >= 50 THEN 3 WHEN total_packages_365d >= 10 THEN 2 ELSE 1 END)
+        + (CASE WHEN total_spend_90d >= 1000 THEN 3 WHEN total_spend_90d >= 200 THEN 2 ELSE 1 END)) / 3.0::DOUBLE
+         AS customer_value_score,
+       CASE WHEN dmin > 180 THEN 0.8 WHEN dmin > 90 THEN 0.5 WHEN dmin > 60 THEN 0.3 ELSE 0.1 END::DOUBLE
+         AS churn_risk_score,
+       {AS_OF_SQL} AS _computed_at
+FROM g
+"""
+
+DAILY_ROUTE_FEATURES_SQL = f"""
+WITH f AS ({FACT_DELIVERIES_SQL})
+SELECT origin_region, destination_region, service_type,
+       count(*)::BIGINT AS total_packages,
+       count(*) FILTER (WHERE created_date >= ({AS_OF_SQL} AT TIME ZONE 'UTC')::DATE - 7)::BIGINT AS packages_7d,
+       count(*) FILTER (WHERE created_date >= ({AS_OF_SQL} AT TIME ZONE 'UTC')::DATE - 30)::BIGINT AS packages_30d,
+       avg(trunc((epoch_us(actual_delivery_date::TIMESTAMP) - epoch_us(created_at AT TIME ZONE 'UTC'))
+                 / 3600000000.0)) FILTER (WHERE actual_delivery_date IS NOT NULL) AS avg_transit_hours,
+       count(*) FILTER (WHERE actual_delivery_date <= estimated_delivery_date)::DOUBLE
+         / nullif(count(actual_delivery_date), 0) AS on_time_rate,
+       avg(shipping_cost) AS avg_shipping_cost, sum(shipping_cost) AS total_revenue,
+       count(*) FILTER (WHERE status = 'exception')::DOUBLE / count(*) AS exception_rate,
+       {AS_OF_SQL} AS _computed_at
+FROM f GROUP BY ALL
+"""
+
+DAILY_DELIVERY_FEATURES_SQL = f"""
+WITH f AS (
+  SELECT package_id, origin_state, origin_region, destination_state, destination_region, service_type,
+         created_at,
+         (dayofweek((created_at AT TIME ZONE 'UTC')::DATE) + 1)::INT AS day_of_week,
+         month((created_at AT TIME ZONE 'UTC')::DATE)::INT AS month,
+         trunc((epoch_us(coalesce(actual_delivery_date, ({AS_OF_SQL} AT TIME ZONE 'UTC')::DATE)::TIMESTAMP)
+                - epoch_us(created_at AT TIME ZONE 'UTC')) / 3600000000.0)::BIGINT AS actual_transit_hours
+  FROM ({FACT_DELIVERIES_SQL})
+),
+s AS (SELECT origin_region, destination_region, service_type, avg(actual_transit_hours::DOUBLE) AS a,
+             stddev_samp(actual_transit_hours::DOUBLE) AS sd, count(*) AS n
+      FROM f WHERE created_at >= {AS_OF_SQL} - INTERVAL 7 DAY GROUP BY ALL)
+SELECT f.package_id, f.origin_state, f.origin_region, f.destination_state, f.destination_region,
+       f.service_type, f.day_of_week, f.day_of_week IN (1, 7) AS is_weekend, f.month,
+       f.month IN (11, 12) AS is_peak_season, f.actual_transit_hours,
+       coalesce(s.a, 48.0) AS route_avg_transit_hours_7d, coalesce(s.sd, 12.0) AS route_std_transit_hours_7d,
+       coalesce(s.n, 0)::BIGINT AS route_volume_7d, {AS_OF_SQL} AS _computed_at
+FROM f LEFT JOIN s ON f.origin_region = s.origin_region AND f.destination_region = s.destination_region
+                  AND f.service_type = s.service_type
+"""

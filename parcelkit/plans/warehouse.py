@@ -485,3 +485,65 @@ def replace_package_scans(fact: DataFrame, repaired_fact_rows: DataFrame) -> Dat
     """The scan fact with every row of the repaired packages replaced by the repaired rows."""
     packages = repaired_fact_rows.select("package_id").distinct()
     return fact.join(packages, "package_id", "left_anti").unionByName(repaired_fact_rows)
+
+# ---------------------------------------------------------------- SQL statements
+
+
+def _date_key_sql(d: str) -> str:
+    return (f"CASE WHEN {d} BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}' "
+            f"THEN (year({d}) * 10000 + month({d}) * 100 + day({d}))::BIGINT END")
+
+
+DIM_CUSTOMERS_SQL = f"""
+SELECT md5(customer_id) AS customer_key, customer_id, customer_type, name, tier, is_active,
+       lifetime_packages_sent, lifetime_spend, avg_order_value, packages_sent_30d, spend_30d,
+       packages_sent_90d, spend_90d, pct_express, pct_next_day, on_time_rate, lifetime_packages_received,
+       days_since_last_order, avg_days_between_orders,
+       customer_created_at AS valid_from, TIMESTAMPTZ '9999-12-31 00:00:00+00' AS valid_to, true AS is_current
+FROM ({CUSTOMER_METRICS_SQL})
+"""
+
+DIM_DRIVERS_SQL = """
+SELECT md5(coalesce(driver_id, chr(0))) AS driver_key, driver_id, first_name || ' ' || last_name AS full_name,
+       first_name, last_name, license_number, license_state, hire_date, home_facility_id, lower(status) AS status,
+       phone, email, years_experience, certifications, coalesce(status = 'active', false) AS is_active
+FROM drivers
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY _loaded_at DESC NULLS LAST) = 1
+"""
+
+FACT_DELIVERIES_SQL = f"""
+WITH d AS ({DELIVERIES_ENRICHED_SQL}),
+c AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL),
+l AS (SELECT DISTINCT location_id FROM locations WHERE location_id IS NOT NULL),
+r AS (SELECT DISTINCT driver_id FROM drivers WHERE driver_id IS NOT NULL)
+SELECT md5(d.package_id) AS package_key, d.package_id, d.tracking_number, d.sender_customer_id,
+       d.recipient_customer_id, d.origin_location_id, d.destination_location_id,
+       md5(cs.customer_id) AS sender_customer_key, md5(cr.customer_id) AS recipient_customer_key,
+       md5(lo.location_id) AS origin_location_key, md5(ld.location_id) AS destination_location_key,
+       md5(r.driver_id) AS driver_key,
+       {_date_key_sql('d.created_date')} AS ship_date_key,
+       {_date_key_sql('d.actual_delivery_date')} AS delivery_date_key,
+       d.service_type, d.status, d.route_type, d.origin_state, d.destination_state, d.origin_region,
+       d.destination_region, d.weight_lbs, d.volume_cubic_in, d.transit_days, d.actual_transit_hours,
+       d.shipping_cost, d.declared_value, d.total_tracking_events, d.exception_count, d.days_late,
+       d.is_on_time, d.signature_required, d.is_fragile, d.is_hazardous, d.created_at, d.created_date,
+       d.estimated_delivery_date, d.actual_delivery_date, d.delivered_at, {AS_OF_SQL} AS _updated_at
+FROM d
+LEFT JOIN c cs ON d.sender_customer_id = cs.customer_id
+LEFT JOIN c cr ON d.recipient_customer_id = cr.customer_id
+LEFT JOIN l lo ON d.origin_location_id = lo.location_id
+LEFT JOIN l ld ON d.destination_location_id = ld.location_id
+LEFT JOIN r ON d.delivery_driver_id = r.driver_id
+"""
+
+FACT_TRACKING_EVENTS_SQL = f"""
+WITH e AS ({STG_TRACKING_EVENTS_SQL}), l AS ({STG_LOCATIONS_SQL}),
+r AS (SELECT DISTINCT driver_id FROM drivers WHERE driver_id IS NOT NULL)
+SELECT md5(e.event_id) AS event_key, e.event_id, e.package_id, e.location_id, e.driver_id,
+       md5(l.location_id) AS location_key, md5(r.driver_id) AS driver_key,
+       {_date_key_sql('e.event_date')} AS event_date_key,
+       e.event_type, e.event_timestamp, e.event_date, e.event_hour, l.state AS location_state,
+       l.region AS location_region, e.hours_since_last_event, e.latitude, e.longitude, e.notes,
+       {AS_OF_SQL} AS _updated_at
+FROM e LEFT JOIN l ON e.location_id = l.location_id LEFT JOIN r ON e.driver_id = r.driver_id
+"""

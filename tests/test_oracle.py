@@ -3,7 +3,7 @@
 import pytest
 
 from parcelkit import jobs
-from parcelkit.plans import operations, profiling, quality, rules, staging, warehouse
+from parcelkit.plans import features, operations, profiling, quality, rules, staging, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -40,6 +40,20 @@ CASES = {
     "promise_window": (jobs.promise_window, rules.PROMISE_WINDOW_SQL),
     "hub_daily_throughput": (jobs.hub_daily_throughput, operations.HUB_DAILY_THROUGHPUT_SQL),
     "exception_hotspots": (jobs.exception_hotspots, operations.EXCEPTION_HOTSPOTS_SQL),
+    "dim_customers": (jobs.dim_customers, warehouse.DIM_CUSTOMERS_SQL),
+    "dim_drivers": (jobs.dim_drivers, warehouse.DIM_DRIVERS_SQL),
+    "fact_deliveries": (jobs.fact_deliveries, warehouse.FACT_DELIVERIES_SQL),
+    "fact_tracking_events": (jobs.fact_tracking_events, warehouse.FACT_TRACKING_EVENTS_SQL),
+    "customer_segments": (jobs.customer_segments, features.CUSTOMER_SEGMENTS_SQL),
+    "batch_customer_features": (jobs.batch_customer_features, features.BATCH_CUSTOMER_FEATURES_SQL),
+    "route_performance": (jobs.route_performance, features.ROUTE_PERFORMANCE_SQL),
+    "route_transit_quantiles_exact": (jobs.route_transit_quantiles_exact, features.ROUTE_TRANSIT_QUANTILES_EXACT_SQL),
+    "delivery_predictions": (jobs.delivery_predictions, features.DELIVERY_PREDICTIONS_SQL),
+    "training_data_extract": (jobs.training_data_extract, features.TRAINING_DATA_EXTRACT_SQL),
+    "predict_transit_time": (jobs.predict_transit_time, features.PREDICT_TRANSIT_TIME_SQL),
+    "daily_customer_features": (jobs.daily_customer_features, features.DAILY_CUSTOMER_FEATURES_SQL),
+    "daily_route_features": (jobs.daily_route_features, features.DAILY_ROUTE_FEATURES_SQL),
+    "daily_delivery_features": (jobs.daily_delivery_features, features.DAILY_DELIVERY_FEATURES_SQL),
 }
 
 # Columns whose value may differ between equally valid results (ties in scan
@@ -47,6 +61,9 @@ CASES = {
 OPEN_COLUMNS = {
     "stg_tracking_events": {"hours_since_last_event"},
     "deliveries_enriched": {"delivery_driver_id", "delivery_vehicle_id"},
+    "fact_deliveries": {"driver_key"},
+    "fact_tracking_events": {"hours_since_last_event"},
+    "route_performance": {"median_transit_hours", "p90_transit_hours"},
 }
 
 
