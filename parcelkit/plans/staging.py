@@ -124,7 +124,7 @@ def stg_tracking_events(raw: DataFrame) -> DataFrame:
     """
     latest = latest_per_key(raw, ["event_id"])
     with_prev = previous_value(latest, "package_id", "event_timestamp", "event_timestamp",
-                               "_previous_scan_at", tie_breaks=["event_id"])
+                               "_previous_scan_at", tie_breaks=[F.col("event_id").asc_nulls_first()])
     return with_prev.filter(F.col("event_id").isNotNull()).select(
         "event_id",
         "package_id",
@@ -149,7 +149,7 @@ WITH latest AS (
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _loaded_at DESC NULLS LAST) = 1
 ), lagged AS (
   SELECT *, lag(event_timestamp) OVER (PARTITION BY package_id
-                                        ORDER BY event_timestamp ASC NULLS FIRST, event_id) AS prev_ts
+                                        ORDER BY event_timestamp ASC NULLS FIRST, event_id ASC NULLS FIRST) AS prev_ts
   FROM latest
 )
 SELECT event_id, package_id, location_id, driver_id, vehicle_id,

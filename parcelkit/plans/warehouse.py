@@ -38,15 +38,17 @@ from parcelkit.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 
 
 def scan_summary(stg_events: DataFrame) -> DataFrame:
-    """Per package: scan count, exception scans, first/last scan and the latest delivery scan."""
+    """Per package: scan count, exception scans, first/last scan and the latest delivery scan
+    (ties on time go to the greatest event id)."""
     is_exception = F.col("event_type").contains("EXCEPTION") | F.col("event_type").contains("DELAY")
-    delivered_ts = F.when(F.col("event_type") == "DELIVERED", F.col("event_timestamp"))
+    delivery_scan = F.when(F.col("event_type") == "DELIVERED",
+                           F.struct("event_timestamp", "event_id", "driver_id", "vehicle_id"))
     return stg_events.groupBy("package_id").agg(
         F.count(F.lit(1)).alias("total_tracking_events"),
         count_where(is_exception).alias("exception_count"),
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
-        F.max_by(F.struct("event_timestamp", "driver_id", "vehicle_id"), delivered_ts).alias("_delivery"),
+        F.max(delivery_scan).alias("_delivery"),
     )
 
 
@@ -103,8 +105,8 @@ s AS (
 d AS (
   SELECT package_id, event_timestamp AS delivered_at, driver_id AS delivery_driver_id,
          vehicle_id AS delivery_vehicle_id
-  FROM e WHERE event_type = 'DELIVERED' AND event_timestamp IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY package_id ORDER BY event_timestamp DESC) = 1
+  FROM e WHERE event_type = 'DELIVERED'
+  QUALIFY row_number() OVER (PARTITION BY package_id ORDER BY event_timestamp DESC NULLS LAST, event_id DESC) = 1
 )
 SELECT p.package_id, p.tracking_number, p.sender_customer_id, p.recipient_customer_id,
        p.origin_location_id, p.destination_location_id,

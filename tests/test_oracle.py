@@ -56,13 +56,9 @@ CASES = {
     "daily_delivery_features": (jobs.daily_delivery_features, features.DAILY_DELIVERY_FEATURES_SQL),
 }
 
-# Columns whose value may differ between equally valid results (ties in scan
-# order give any allowed lag; ties among delivery scans give any driver).
+# Columns whose value may differ between equally valid results: the approximate
+# lane quantiles are checked against their rank bound in the feature tests.
 OPEN_COLUMNS = {
-    "stg_tracking_events": {"hours_since_last_event"},
-    "deliveries_enriched": {"delivery_driver_id", "delivery_vehicle_id"},
-    "fact_deliveries": {"driver_key"},
-    "fact_tracking_events": {"hours_since_last_event"},
     "route_performance": {"median_transit_hours", "p90_transit_hours"},
 }
 
