@@ -99,7 +99,8 @@ def export_table(df: DataFrame, folder: str, fmt: str) -> None:
         writer.parquet(folder)
     elif fmt == "csv":
         (writer.option("header", True).option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
-         .option("escape", '"').option("nullValue", None).option("emptyValue", '""').csv(folder))
+         .option("escape", '"').option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
     else:
         writer.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("ignoreNullFields", False).json(folder)
 
@@ -113,6 +114,7 @@ def read_export(spark: SparkSession, folder: str, fmt: str, schema_of: DataFrame
     if fmt == "csv":
         return (reader.option("header", True).option("multiLine", True).option("escape", '"')
                 .option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("emptyValue", "")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(folder))
     if fmt == "json":
         return reader.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(folder)
