@@ -1,5 +1,6 @@
 """Invariants of the loads, streams and incremental builds, on files the tests write."""
 
+import math
 import os
 import tempfile
 from datetime import datetime, timezone
@@ -203,12 +204,13 @@ def test_approximate_quantiles_within_rank_bound(spark, sf_small):
         n = len(vals)
         for q, col in [(0.5, "p50_transit_hours"), (0.9, "p90_transit_hours")]:
             v = approx[lane][col]
-            # With tied values a value occupies the positions below+1 .. at_or_below;
-            # one of them must lie within the rank bound.
+            # A value occupies the positions below+1 .. at_or_below (more than one when
+            # tied); one of them must lie within 1% of n of the exact discrete rank.
             below = sum(1 for x in vals if x < v)
             at_or_below = sum(1 for x in vals if x <= v)
+            target = math.ceil(q * n - 1e-9)
             assert v in vals
-            assert below + 1 - 0.01 * n <= q * n <= at_or_below + 0.01 * n
+            assert below + 1 - 0.01 * n <= target <= at_or_below + 0.01 * n
 
 
 def test_exact_quantiles_brute_force(spark, sf_small):
