@@ -172,7 +172,7 @@ class TableStore:
             side_df.write.mode("errorifexists").parquet(f"{path}/_{sidecar}")
         fs, marker = _hadoop(self.spark, f"{self.table_dir(name)}/{_COMMITS}/{version}")
         fs.create(marker, False).close()
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Append rows to the current version (creating the table if absent)."""
