@@ -17,6 +17,7 @@ from parcelkit.plans.staging import (
     STG_PACKAGES_SQL,
     STG_TRACKING_EVENTS_SQL,
 )
+from parcelkit.plans.warehouse import FACT_DELIVERIES_SQL
 from parcelkit.settings import DEFAULT_AS_OF
 
 
@@ -431,3 +432,14 @@ def run_model_tests(models: dict[str, DataFrame], tests: dict = MODEL_TESTS) ->
         if row_checks:
             frames.append(checks.run_row_checks(df, model, row_checks))
     return checks.union_results(frames)
+
+TRANSIT_AND_SIGN_CHECKS_SQL = _suite_sql("fact_deliveries", "warn", [
+    ("transit_time", "actual_transit_hours",
+     f"SELECT count(*) FILTER (WHERE actual_transit_hours NOT BETWEEN 0 AND 720) FROM ({FACT_DELIVERIES_SQL})",
+     f"SELECT count(actual_transit_hours) FROM ({FACT_DELIVERIES_SQL})"),
+    ("non_negative", "weight_lbs", f"SELECT count(*) FILTER (WHERE weight_lbs < 0) FROM ({FACT_DELIVERIES_SQL})",
+     f"SELECT count(weight_lbs) FROM ({FACT_DELIVERIES_SQL})"),
+    ("non_negative", "shipping_cost",
+     f"SELECT count(*) FILTER (WHERE shipping_cost < 0) FROM ({FACT_DELIVERIES_SQL})",
+     f"SELECT count(shipping_cost) FROM ({FACT_DELIVERIES_SQL})"),
+])

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import count_where, date_literal, ratio
 from parcelkit.operators.relational import filter_by_keys, latest_per_key, lookup, paginate
+from parcelkit.plans.features import (
+    CUSTOMER_SEGMENTS_SQL,
+    DELIVERY_PREDICTIONS_SQL,
+    ROUTE_PERFORMANCE_SQL,
+)
+from parcelkit.plans.staging import STG_LOCATIONS_SQL, STG_PACKAGES_SQL, STG_TRACKING_EVENTS_SQL
+from parcelkit.plans.warehouse import FACT_DELIVERIES_SQL
 
 DELIVERY_COLUMNS = [
     "package_id", "tracking_number", "sender_customer_id", "recipient_customer_id",
@@ -163,3 +170,62 @@ def underperforming_routes(routes: DataFrame, threshold: float = 0.8, min_packag
 def sample_null_keys(raw: DataFrame, key: str = "package_id", limit: int = 100) -> DataFrame:
     """Up to ``limit`` raw rows without a key, for triage."""
     return raw.filter(F.col(key).isNull()).limit(limit)
+
+# ---------------------------------------------------------------- SQL statements
+
+
+GET_DELIVERY_SQL = f"""
+WITH f AS ({FACT_DELIVERIES_SQL})
+SELECT {", ".join(DELIVERY_COLUMNS)} FROM f WHERE package_id = (SELECT min(package_id) FROM f)
+"""
+
+LIST_DELIVERIES_SQL = f"""
+WITH f AS ({FACT_DELIVERIES_SQL})
+SELECT {", ".join(DELIVERY_COLUMNS)}, (SELECT count(*) FROM f)::BIGINT AS total_count
+FROM f ORDER BY created_at DESC, package_id LIMIT 100
+"""
+
+DELIVERY_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS total_packages,
+       count(*) FILTER (WHERE status = 'delivered')::BIGINT AS delivered_count,
+       count(*) FILTER (WHERE status = 'in_transit')::BIGINT AS in_transit_count,
+       count(*) FILTER (WHERE is_on_time)::DOUBLE / nullif(count(is_on_time), 0) AS on_time_rate,
+       avg(transit_days) AS avg_transit_days, sum(shipping_cost) AS total_revenue, avg(weight_lbs) AS avg_weight_lbs
+FROM ({FACT_DELIVERIES_SQL})
+"""
+
+_SCANS_WITH_PLACE = f"""
+SELECT e.event_id, e.package_id, e.event_type, e.event_timestamp, e.location_id, l.city AS location_city,
+       l.state AS location_state, e.driver_id, e.notes, e.latitude, e.longitude
+FROM ({STG_TRACKING_EVENTS_SQL}) e LEFT JOIN ({STG_LOCATIONS_SQL}) l ON e.location_id = l.location_id
+WHERE e.package_id IN (SELECT package_id FROM ({STG_PACKAGES_SQL}))
+"""
+
+TRACKING_HISTORY_SQL = _SCANS_WITH_PLACE
+
+LATEST_TRACKING_EVENT_SQL = f"""
+SELECT * FROM ({_SCANS_WITH_PLACE})
+QUALIFY row_number() OVER (PARTITION BY package_id
+                           ORDER BY event_timestamp DESC NULLS LAST, event_id ASC NULLS FIRST) = 1
+"""
+
+GET_CUSTOMER_FEATURES_SQL = f"""
+WITH s AS ({CUSTOMER_SEGMENTS_SQL})
+SELECT * FROM s WHERE customer_id = (SELECT min(customer_id) FROM s)
+"""
+
+GET_DELIVERY_FEATURES_SQL = f"""
+WITH p AS ({DELIVERY_PREDICTIONS_SQL})
+SELECT {", ".join(DELIVERY_FEATURE_COLUMNS)} FROM p WHERE package_id = (SELECT min(package_id) FROM p)
+"""
+
+BUSIEST_ROUTES_SQL = f"""
+SELECT {", ".join(LANE)}, total_packages, packages_30d, avg_transit_hours, on_time_rate, exception_rate,
+       performance_tier
+FROM ({ROUTE_PERFORMANCE_SQL}) WHERE total_packages >= 100
+"""
+
+UNDERPERFORMING_ROUTES_SQL = f"""
+SELECT {", ".join(LANE)}, total_packages, avg_transit_hours, on_time_rate, exception_rate, performance_tier
+FROM ({ROUTE_PERFORMANCE_SQL}) WHERE on_time_rate < 0.8 AND total_packages >= 100
+"""

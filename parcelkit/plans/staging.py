@@ -36,7 +36,7 @@ AS_OF_SQL = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 WS_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
-def _sql_trim(c: str) -> str:
+def sql_trim(c: str) -> str:
     return f"trim({c}, {WS_SQL})"
 
 
@@ -95,8 +95,8 @@ SELECT package_id, tracking_number, sender_customer_id, recipient_customer_id,
        coalesce(width_in, 0)::DOUBLE AS width_in,
        coalesce(height_in, 0)::DOUBLE AS height_in,
        coalesce(volume_cubic_in, length_in * width_in * height_in, 0)::DOUBLE AS volume_cubic_in,
-       upper({_sql_trim('service_type')}) AS service_type,
-       lower({_sql_trim('status')}) AS status,
+       upper({sql_trim('service_type')}) AS service_type,
+       lower({sql_trim('status')}) AS status,
        created_at,
        (created_at AT TIME ZONE 'UTC')::DATE AS created_date,
        estimated_delivery_date, actual_delivery_date,
@@ -153,7 +153,7 @@ WITH latest AS (
   FROM latest
 )
 SELECT event_id, package_id, location_id, driver_id, vehicle_id,
-       upper({_sql_trim('event_type')}) AS event_type,
+       upper({sql_trim('event_type')}) AS event_type,
        event_timestamp,
        (event_timestamp AT TIME ZONE 'UTC')::DATE AS event_date,
        hour(event_timestamp AT TIME ZONE 'UTC')::BIGINT AS event_hour,
@@ -189,19 +189,19 @@ def stg_customers(raw: DataFrame) -> DataFrame:
 
 STG_CUSTOMERS_SQL = f"""
 SELECT customer_id,
-       lower({_sql_trim('customer_type')}) AS customer_type,
-       {_sql_trim('name')} AS name,
-       lower({_sql_trim('email')}) AS email,
+       lower({sql_trim('customer_type')}) AS customer_type,
+       {sql_trim('name')} AS name,
+       lower({sql_trim('email')}) AS email,
        regexp_replace(phone, '[^0-9]', '', 'g') AS phone_normalized,
        phone AS phone_original,
-       {_sql_trim('address_street')} AS address_street,
-       {_sql_trim('address_city')} AS address_city,
-       upper({_sql_trim('address_state')}) AS address_state,
-       {_sql_trim('address_zip_code')} AS address_zip_code,
-       upper({_sql_trim("coalesce(address_country, 'US')")}) AS address_country,
+       {sql_trim('address_street')} AS address_street,
+       {sql_trim('address_city')} AS address_city,
+       upper({sql_trim('address_state')}) AS address_state,
+       {sql_trim('address_zip_code')} AS address_zip_code,
+       upper({sql_trim("coalesce(address_country, 'US')")}) AS address_country,
        created_at,
        (created_at AT TIME ZONE 'UTC')::DATE AS created_date,
-       lower({_sql_trim('tier')}) AS tier,
+       lower({sql_trim('tier')}) AS tier,
        coalesce(is_active, true) AS is_active,
        _loaded_at
 FROM customers
@@ -233,16 +233,16 @@ def stg_locations(raw: DataFrame) -> DataFrame:
 
 STG_LOCATIONS_SQL = f"""
 SELECT location_id,
-       lower({_sql_trim('location_type')}) AS location_type,
-       {_sql_trim('name')} AS name,
-       {_sql_trim('address')} AS address,
-       {_sql_trim('city')} AS city,
-       upper({_sql_trim('state')}) AS state,
-       {_sql_trim('zip_code')} AS zip_code,
-       upper({_sql_trim("coalesce(country, 'US')")}) AS country,
+       lower({sql_trim('location_type')}) AS location_type,
+       {sql_trim('name')} AS name,
+       {sql_trim('address')} AS address,
+       {sql_trim('city')} AS city,
+       upper({sql_trim('state')}) AS state,
+       {sql_trim('zip_code')} AS zip_code,
+       upper({sql_trim("coalesce(country, 'US')")}) AS country,
        latitude, longitude,
-       {_sql_trim('timezone')} AS timezone,
-       lower({_sql_trim('region')}) AS region,
+       {sql_trim('timezone')} AS timezone,
+       lower({sql_trim('region')}) AS region,
        coalesce(is_active, true) AS is_active,
        _loaded_at
 FROM locations
@@ -258,7 +258,7 @@ def stg_drivers(raw: DataFrame) -> DataFrame:
 
 
 STG_DRIVERS_SQL = f"""
-SELECT * REPLACE (lower({_sql_trim('status')}) AS status)
+SELECT * REPLACE (lower({sql_trim('status')}) AS status)
 FROM drivers
 WHERE driver_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY _loaded_at DESC NULLS LAST) = 1
@@ -272,7 +272,7 @@ def stg_vehicles(raw: DataFrame) -> DataFrame:
 
 
 STG_VEHICLES_SQL = f"""
-SELECT * REPLACE (lower({_sql_trim('status')}) AS status)
+SELECT * REPLACE (lower({sql_trim('status')}) AS status)
 FROM vehicles
 WHERE vehicle_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY _loaded_at DESC NULLS LAST) = 1
@@ -322,3 +322,40 @@ def snapshot_as_of(raw: DataFrame, key: str, ts: datetime | str) -> DataFrame:
     visible = raw.filter(F.col("_loaded_at").isNotNull() & (F.col("_loaded_at") <= cutoff)
                          & F.col(key).isNotNull())
     return latest_per_key(visible, [key])
+
+PACKAGE_SNAPSHOT_AS_OF_SQL = """
+SELECT package_id, tracking_number, sender_customer_id, recipient_customer_id, origin_location_id,
+       destination_location_id, weight_lbs, service_type, created_at, estimated_delivery_date,
+       actual_delivery_date, status, shipping_cost, _loaded_at
+FROM packages
+WHERE package_id IS NOT NULL AND _loaded_at IS NOT NULL AND _loaded_at <= TIMESTAMPTZ '2024-06-30 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY package_id ORDER BY _loaded_at DESC) = 1
+"""
+
+LOAD_RAW_PACKAGES_SQL = f"""
+SELECT * REPLACE (coalesce(_loaded_at, {AS_OF_SQL}) AS _loaded_at)
+FROM packages
+WHERE package_id IS NOT NULL AND tracking_number IS NOT NULL AND sender_customer_id IS NOT NULL
+  AND recipient_customer_id IS NOT NULL AND origin_location_id IS NOT NULL
+  AND destination_location_id IS NOT NULL AND weight_lbs IS NOT NULL AND service_type IS NOT NULL
+  AND created_at IS NOT NULL AND estimated_delivery_date IS NOT NULL AND status IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY package_id ORDER BY coalesce(_loaded_at, {AS_OF_SQL}) DESC) = 1
+"""
+
+EXPORT_STAGED_PACKAGES_SQL = STG_PACKAGES_SQL
+
+LATE_SCAN_LAG_REPAIR_SQL = f"""
+SELECT event_id, package_id, event_timestamp, hours_since_last_event FROM ({STG_TRACKING_EVENTS_SQL})
+WHERE package_id IN (SELECT package_id FROM tracking_events
+                     WHERE _loaded_at > TIMESTAMPTZ '2024-12-31 00:00:00+00')
+"""
+
+STAGE_SNAPSHOT_SQL = f"""
+SELECT 'stg_packages' AS table_name, count(*)::BIGINT AS row_count, {AS_OF_SQL} AS _transformed_at
+FROM ({STG_PACKAGES_SQL})
+UNION ALL SELECT 'stg_tracking_events', count(*)::BIGINT, {AS_OF_SQL} FROM ({STG_TRACKING_EVENTS_SQL})
+UNION ALL SELECT 'stg_customers', count(*)::BIGINT, {AS_OF_SQL} FROM ({STG_CUSTOMERS_SQL})
+UNION ALL SELECT 'stg_locations', count(*)::BIGINT, {AS_OF_SQL} FROM ({STG_LOCATIONS_SQL})
+"""
+
+LOAD_STATES_LOOKUP_SQL = "SELECT state_code, state_name, region, timezone FROM states"

@@ -69,3 +69,11 @@ def start_scan_file_load(spark: SparkSession, landing_path: str, table_path: str
 
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*schema("tracking_events").fieldNames())
+
+
+EVENT_LOAD_AUDIT_SQL = """
+SELECT count(*)::BIGINT AS total_events, count(DISTINCT package_id)::BIGINT AS unique_packages,
+       min(event_timestamp) AS earliest_event, max(event_timestamp) AS latest_event
+FROM tracking_events
+WHERE (event_timestamp AT TIME ZONE 'UTC')::DATE = DATE '2025-01-01'
+"""

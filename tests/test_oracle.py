@@ -3,7 +3,8 @@
 import pytest
 
 from parcelkit import jobs
-from parcelkit.plans import features, operations, profiling, quality, rules, staging, warehouse
+from parcelkit.plans import features, operations, profiling, quality, rules, serving, staging, warehouse
+from parcelkit.streaming import scan_files
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -54,6 +55,31 @@ CASES = {
     "daily_customer_features": (jobs.daily_customer_features, features.DAILY_CUSTOMER_FEATURES_SQL),
     "daily_route_features": (jobs.daily_route_features, features.DAILY_ROUTE_FEATURES_SQL),
     "daily_delivery_features": (jobs.daily_delivery_features, features.DAILY_DELIVERY_FEATURES_SQL),
+    "refresh_customer_features": (jobs.refresh_customer_features, features.CUSTOMER_SEGMENTS_SQL),
+    "get_delivery": (jobs.get_delivery, serving.GET_DELIVERY_SQL),
+    "list_deliveries": (jobs.list_deliveries, serving.LIST_DELIVERIES_SQL),
+    "delivery_summary": (jobs.delivery_summary, serving.DELIVERY_SUMMARY_SQL),
+    "tracking_history": (jobs.tracking_history, serving.TRACKING_HISTORY_SQL),
+    "latest_tracking_event": (jobs.latest_tracking_event, serving.LATEST_TRACKING_EVENT_SQL),
+    "get_customer_features": (jobs.get_customer_features, serving.GET_CUSTOMER_FEATURES_SQL),
+    "get_delivery_features": (jobs.get_delivery_features, serving.GET_DELIVERY_FEATURES_SQL),
+    "busiest_routes": (jobs.busiest_routes, serving.BUSIEST_ROUTES_SQL),
+    "underperforming_routes": (jobs.underperforming_routes, serving.UNDERPERFORMING_ROUTES_SQL),
+    "weather_impact": (jobs.weather_impact, rules.WEATHER_IMPACT_SQL),
+    "enrich_geography": (jobs.enrich_geography, rules.ENRICH_GEOGRAPHY_SQL),
+    "locate_events": (jobs.locate_events, rules.LOCATE_EVENTS_SQL),
+    "demand_weights": (jobs.demand_weights, rules.DEMAND_WEIGHTS_SQL),
+    "audit_scan_sequences": (jobs.audit_scan_sequences, rules.AUDIT_SCAN_SEQUENCES_SQL),
+    "driver_scorecard": (jobs.driver_scorecard, operations.DRIVER_SCORECARD_SQL),
+    "weather_on_scan_days": (jobs.weather_on_scan_days, operations.WEATHER_ON_SCAN_DAYS_SQL),
+    "transit_and_sign_checks": (jobs.transit_and_sign_checks, quality.TRANSIT_AND_SIGN_CHECKS_SQL),
+    "package_snapshot_as_of": (jobs.package_snapshot_as_of, staging.PACKAGE_SNAPSHOT_AS_OF_SQL),
+    "load_raw_packages": (jobs.load_raw_packages, staging.LOAD_RAW_PACKAGES_SQL),
+    "export_staged_packages": (jobs.export_staged_packages, staging.EXPORT_STAGED_PACKAGES_SQL),
+    "late_scan_lag_repair": (jobs.late_scan_lag_repair, staging.LATE_SCAN_LAG_REPAIR_SQL),
+    "stage_snapshot": (jobs.stage_snapshot, staging.STAGE_SNAPSHOT_SQL),
+    "load_states_lookup": (jobs.load_states_lookup, staging.LOAD_STATES_LOOKUP_SQL),
+    "event_load_audit": (jobs.event_load_audit, scan_files.EVENT_LOAD_AUDIT_SQL),
 }
 
 # Columns whose value may differ between equally valid results: the approximate
