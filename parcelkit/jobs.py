@@ -35,7 +35,13 @@ from parcelkit.plans import (
 from parcelkit.sources import landing
 from parcelkit.sources.raw import column_names, table_path
 from parcelkit.streaming import scan_files, scan_messages
-from parcelkit.settings import DEFAULT_AS_OF, TRAINING_END, TRAINING_START
+from parcelkit.settings import (
+    DEFAULT_AS_OF,
+    LATE_SCAN_CUTOFF,
+    SNAPSHOT_TIME,
+    TRAINING_END,
+    TRAINING_START,
+)
 from parcelkit.sources.raw import RawTables
 from parcelkit.sources.store import TableStore
 
@@ -147,7 +153,7 @@ def active_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def package_snapshot_as_of(spark: SparkSession, source_dir: str,
-                           ts: datetime | str = "2024-06-30 00:00:00") -> DataFrame:
+                           ts: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Packages as they stood at ``ts`` (default: mid-2024), from the uncompacted load log."""
     raw = RawTables(spark, source_dir).packages
     return staging.snapshot_as_of(raw, "package_id", ts).select(
@@ -744,7 +750,7 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: datetime
 
 
 def late_scan_lag_repair(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                         cutoff: datetime | str = "2024-12-31 00:00:00") -> DataFrame:
+                         cutoff: datetime = LATE_SCAN_CUTOFF) -> DataFrame:
     """Hours since previous scan, recomputed for every package with a scan loaded after
     ``cutoff``; when a stored scan fact exists, its rows for those packages are replaced."""
     raw = RawTables(spark, source_dir).tracking_events

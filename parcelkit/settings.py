@@ -17,3 +17,9 @@ CALENDAR_END = date(2030, 12, 31)
 # Default creation-date window for training extracts.
 TRAINING_START = date(2024, 1, 1)
 TRAINING_END = date(2024, 12, 31)
+
+# Default past instant for point-in-time package snapshots (UTC).
+SNAPSHOT_TIME = datetime(2024, 6, 30, 0, 0, 0, tzinfo=timezone.utc)
+
+# Default cutoff for the late-scan lag repair: scans loaded after it are late (UTC).
+LATE_SCAN_CUTOFF = datetime(2024, 12, 31, 0, 0, 0, tzinfo=timezone.utc)

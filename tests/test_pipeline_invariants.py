@@ -183,7 +183,7 @@ def test_incremental_fact_equals_full_build(spark, sf_small):
 
 
 def test_lag_repair_matches_full_rebuild(spark, sf_small):
-    cutoff = "2024-12-20 00:00:00"
+    cutoff = datetime(2024, 12, 20, tzinfo=timezone.utc)
     repaired = jobs.late_scan_lag_repair(spark, sf_small, cutoff=cutoff)
     raw = read_raw(spark, sf_small, "tracking_events")
     full = staging.stg_tracking_events(raw)
