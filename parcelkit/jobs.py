@@ -1,7 +1,7 @@
 """Runnable jobs: each takes ``(spark, source_dir)`` plus optional parameters.
 
 ``source_dir`` is a folder holding the raw tables as ``<table>.parquet``.
-Jobs that the data contract says must store a table write it to the
+Jobs whose output is a stored table (feature tables, dimensions, facts) write it to the
 versioned table store (see ``parcelkit.sources.store``) and return the stored
 table read back; the others return a lazy DataFrame.
 
@@ -646,6 +646,11 @@ def exception_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.exception_hotspots(m.stg_tracking_events, m.stg_locations)
 
 
+def vehicle_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShipmentModels(spark, source_dir)
+    return operations.vehicle_utilization(m.stg_tracking_events, staging.stg_vehicles(m.raw.vehicles))
+
+
 def weather_on_scan_days(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     m = ShipmentModels(spark, source_dir, as_of)
     return operations.weather_on_scan_days(rules.weather_impact(m.raw.weather), m.stg_tracking_events,

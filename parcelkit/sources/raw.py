@@ -2,7 +2,7 @@
 
 Raw tables are appended load logs.  They are read with declared schemas (no
 inference) so a drifting file fails loudly instead of silently changing
-types.  ``REQUIRED`` lists the columns the load contract marks as required;
+types.  ``REQUIRED`` lists the columns a load requires to be present;
 Spark's file readers make every column nullable, so loads check them.
 """
 

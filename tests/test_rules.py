@@ -72,7 +72,7 @@ def test_preferred_tier(spark):
     assert out == {"a": "premium", "b": "express_preferred", "c": "standard"}
 
 
-def test_daily_rfm_matches_reference_vectors(spark):
+def test_daily_rfm_known_vectors(spark):
     # (days since last order, 365-day packages, 90-day spend) -> score on the 1-3 scale.
     vectors = [(10, 60, 2000.0, 3.0), (45, 20, 500.0, 2.0), (100, 5, 50.0, 1.0)]
     rows = []
