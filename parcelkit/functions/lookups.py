@@ -171,3 +171,19 @@ WEEKEND_DEMAND = 0.6
 Q4_DEMAND = 1.5
 HOLIDAY_DEMAND = 1.8
 LATE_NOVEMBER_DEMAND = 2.0
+
+# Delivery status codes: (status_code, status_name, status_category, is_terminal, display_order).
+DELIVERY_STATUS_CODES = [
+    ("delivered", "Delivered", "completed", True, 100),
+    ("in_transit", "In Transit", "active", False, 50),
+    ("out_for_delivery", "Out for Delivery", "active", False, 75),
+    ("picked_up", "Picked Up", "active", False, 25),
+    ("label_created", "Label Created", "pending", False, 10),
+    ("order_placed", "Order Placed", "pending", False, 5),
+    ("exception", "Exception", "exception", False, 60),
+    ("weather_delay", "Weather Delay", "exception", False, 61),
+    ("address_issue", "Address Issue", "exception", False, 62),
+    ("recipient_unavailable", "Recipient Unavailable", "exception", False, 63),
+    ("returned", "Returned to Sender", "completed", True, 90),
+    ("lost", "Lost", "completed", True, 95),
+]

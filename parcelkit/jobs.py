@@ -33,7 +33,7 @@ from parcelkit.plans import (
     warehouse,
 )
 from parcelkit.sources import landing
-from parcelkit.sources.raw import column_names, table_path
+from parcelkit.sources.raw import column_names, status_codes, table_path
 from parcelkit.streaming import scan_files, scan_messages
 from parcelkit.settings import (
     DEFAULT_AS_OF,
@@ -487,6 +487,10 @@ def top_customer_states(spark: SparkSession, source_dir: str, k: int = 20) -> Da
                                 "customer_count")
 
 
+def status_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return profiling.status_summary(ShipmentModels(spark, source_dir, as_of).stg_packages, status_codes(spark))
+
+
 def last_load_times(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     names = ["packages", "tracking_events", "customers", "locations", "drivers", "vehicles", "weather"]

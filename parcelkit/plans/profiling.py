@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import count_where, ratio
+from parcelkit.functions.lookups import DELIVERY_STATUS_CODES
 from parcelkit.sources.raw import column_names
 from parcelkit.plans.staging import (
     STG_CUSTOMERS_SQL,
@@ -289,3 +290,22 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     f"count(*)::BIGINT AS total_rows, (count(*) FILTER (WHERE {c} IS NULL))::DOUBLE / count(*) AS null_share "
     f"FROM packages"
     for c in column_names("packages"))
+
+
+def status_summary(stg_packages: DataFrame, codes: DataFrame) -> DataFrame:
+    """Staged packages per status with the status's name, category and terminal flag from
+    the status code lookup (NULL for statuses the lookup does not know).  Counts are
+    aggregated first, then the 12-row lookup is broadcast onto the handful of statuses."""
+    counts = stg_packages.groupBy("status").agg(F.count(F.lit(1)).alias("package_count"))
+    return (counts.join(F.broadcast(codes), counts["status"] == codes["status_code"], "left")
+            .select("status", "status_name", "status_category", "is_terminal", "package_count"))
+
+
+STATUS_SUMMARY_SQL = f"""
+WITH c AS (SELECT * FROM (VALUES {", ".join(
+    f"('{c}', '{n}', '{k}', {str(t).lower()})" for c, n, k, t, _ in DELIVERY_STATUS_CODES)})
+           AS t(status_code, status_name, status_category, is_terminal))
+SELECT p.status, c.status_name, c.status_category, c.is_terminal, count(*)::BIGINT AS package_count
+FROM ({STG_PACKAGES_SQL}) p LEFT JOIN c ON p.status = c.status_code
+GROUP BY p.status, c.status_name, c.status_category, c.is_terminal
+"""

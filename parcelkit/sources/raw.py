@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from parcelkit.functions.lookups import DELIVERY_STATUS_CODES
+
 PACKAGES_DDL = (
     "package_id STRING, tracking_number STRING, sender_customer_id STRING, "
     "recipient_customer_id STRING, origin_location_id STRING, destination_location_id STRING, "
@@ -134,3 +136,11 @@ class RawTables:
         if table not in RAW_DDL:
             raise AttributeError(table)
         return read_raw(self.spark, self.source_dir, table)
+
+
+STATUS_CODES_DDL = "status_code STRING, status_name STRING, status_category STRING, is_terminal BOOLEAN, display_order INT"
+
+
+def status_codes(spark: SparkSession) -> DataFrame:
+    """The delivery status code lookup (12 fixed rows)."""
+    return spark.createDataFrame(DELIVERY_STATUS_CODES, STATUS_CODES_DDL)
