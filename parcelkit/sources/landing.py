@@ -51,30 +51,40 @@ def stamp_loaded_at(df: DataFrame, load_time: datetime | F.Column) -> DataFrame:
     return df.withColumn("_loaded_at", F.coalesce(F.col("_loaded_at"), ts_literal(load_time)))
 
 
-def load_raw_packages(spark: SparkSession, landing_path: str, store: TableStore, as_of: datetime,
-                      table: str = "packages") -> DataFrame:
-    """Daily package load: take landed files not loaded before, stamp, quarantine incomplete
-    rows, append, and compact the raw table to the newest load per package.
-
+def load_raw(spark: SparkSession, landing_path: str, store: TableStore, table: str, as_of: datetime,
+             target: str | None = None, compact_key: str | None = None) -> DataFrame:
+    """Load landed files of a raw table: take files not loaded before, stamp missing load
+    times, quarantine rows missing a required value, append, and (with ``compact_key``)
+    keep only the newest load per key.
+
+    The new rows, the list of files taken and the quarantined rows are
+    committed as one new version of ``target`` (default: the table's name).
     Returns the raw table after the job.
     """
-    columns = schema("packages").fieldNames()
-    landed = read_landed(spark, landing_path, "packages")
-    current = store.read(table)
-    files_path = store.sidecar_path(table, "loaded_files")
+    target = target or table
+    columns = schema(table).fieldNames()
+    landed = read_landed(spark, landing_path, table)
+    current = store.read(target)
+    files_path = store.sidecar_path(target, "loaded_files")
     if files_path is not None:
-        done = spark.read.parquet(files_path)
-        landed = landed.join(done, "_source_file", "left_anti")
-    stamped = stamp_loaded_at(landed, as_of)
-    good, bad = split_required(stamped, "packages")
-    combined = good.select(*columns) if current is None else current.select(*columns).unionByName(good.select(*columns))
-    compacted = latest_per_key(combined, ["package_id"])
-    new_files = landed.select("_source_file").distinct()
+        landed = landed.join(spark.read.parquet(files_path), "_source_file", "left_anti")
+    good, bad = split_required(stamp_loaded_at(landed, as_of), table)
+    rows = good.select(*columns)
+    if current is not None:
+        rows = current.select(*columns).unionByName(rows)
+    if compact_key:
+        rows = latest_per_key(rows, [compact_key])
+    taken = landed.select("_source_file").distinct()
     if files_path is not None:
-        new_files = new_files.unionByName(spark.read.parquet(files_path))
+        taken = taken.unionByName(spark.read.parquet(files_path))
     quarantined = bad.select(*columns, "missing_columns", "_source_file")
-    return store.replace(table, compacted, sidecars={"loaded_files": new_files,
-                                                     "quarantine": quarantined})
+    return store.replace(target, rows, sidecars={"loaded_files": taken, "quarantine": quarantined})
+
+
+def load_raw_packages(spark: SparkSession, landing_path: str, store: TableStore, as_of: datetime,
+                      table: str = "packages") -> DataFrame:
+    """Daily package load: the raw load, compacted to the newest load per package."""
+    return load_raw(spark, landing_path, store, "packages", as_of, target=table, compact_key="package_id")
 
 
 def compact_table(store: TableStore, table: str, key: str) -> DataFrame:
