@@ -199,9 +199,9 @@ def update_fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime
     rows = ShipmentModels(spark, source_dir, as_of).fact_deliveries
     existing = None if full_refresh else store.read("fact_deliveries")
     delta = warehouse.incremental_rows(rows, existing, "created_at")
-    table = warehouse.upsert(existing, delta, "package_id")
-    return store.replace("fact_deliveries", table, partition_by=["created_date"],
-                         cluster_by=["service_type", "status"]).select(*warehouse.FACT_DELIVERIES_COLUMNS)
+    return store.upsert_partitions("fact_deliveries", delta, "package_id", "created_date",
+                                   ["service_type", "status"], full_refresh=full_refresh
+                                   ).select(*warehouse.FACT_DELIVERIES_COLUMNS)
 
 
 def fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -219,9 +219,9 @@ def update_fact_tracking_events(spark: SparkSession, source_dir: str, as_of: dat
     rows = ShipmentModels(spark, source_dir, as_of).fact_tracking_events
     existing = None if full_refresh else store.read("fact_tracking_events")
     delta = warehouse.incremental_rows(rows, existing, "event_timestamp")
-    table = warehouse.upsert(existing, delta, "event_id")
-    return store.replace("fact_tracking_events", table, partition_by=["event_date"],
-                         cluster_by=["event_type", "package_id"]).select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS)
+    return store.upsert_partitions("fact_tracking_events", delta, "event_id", "event_date",
+                                   ["event_type", "package_id"], full_refresh=full_refresh
+                                   ).select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS)
 
 
 def fact_tracking_events(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -765,12 +765,10 @@ def late_scan_lag_repair(spark: SparkSession, source_dir: str, as_of: datetime =
     raw = RawTables(spark, source_dir).tracking_events
     repaired = warehouse.lag_repair(raw, cutoff)
     store = TableStore(spark)
-    fact = store.read("fact_tracking_events")
-    if fact is not None:
+    if store.exists("fact_tracking_events"):
         m = ShipmentModels(spark, source_dir, as_of)
         rows = warehouse.fact_tracking_events(repaired, m.stg_locations,
                                               m.known_ids("drivers", "driver_id"), as_of)
-        store.replace("fact_tracking_events",
-                      warehouse.replace_package_scans(fact.select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS), rows),
-                      partition_by=["event_date"], cluster_by=["event_type", "package_id"])
+        store.upsert_partitions("fact_tracking_events", rows, "event_id", "event_date",
+                                ["event_type", "package_id"])
     return repaired.select("event_id", "package_id", "event_timestamp", "hours_since_last_event")

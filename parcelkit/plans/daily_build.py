@@ -98,10 +98,8 @@ class DailyBuild:
             ("fact_tracking_events", scans, "event_timestamp", "event_id", "event_date",
              ["event_type", "package_id"]),
         ]:
-            existing = self.store.read(name)
-            delta = warehouse.incremental_rows(rows, existing, cursor)
-            out[name] = self.store.replace(name, warehouse.upsert(existing, delta, key),
-                                           partition_by=[part], cluster_by=cluster)
+            delta = warehouse.incremental_rows(rows, self.store.read(name), cursor)
+            out[name] = self.store.upsert_partitions(name, delta, key, part, cluster)
         return out
 
     def step_model_tests(self) -> dict[str, DataFrame]:

@@ -1,4 +1,4 @@
-"""Versioned Parquet tables with atomic replacement.
+"""Versioned Parquet tables with atomic replacement and partition-granular upserts.
 
 Plain Parquet has no transactions, and Delta or Iceberg may not be on the
 classpath.  Each write of a table goes to a fresh version folder; when the
@@ -7,6 +7,12 @@ newest marker, so they see either the old or the new table, never a half
 written one, and a job that dies midway leaves the current version intact.
 A job never overwrites the version it is reading.
 
+A partitioned table may instead be committed with a manifest naming, for
+every partition folder, the version that holds it.  An upsert then rewrites
+only the partitions a changed key enters or leaves and keeps referring to
+the others, so a daily merge into a large fact costs the touched days, not
+the table.  A partition that ends up empty simply leaves the manifest.
+
 Old versions are kept; removing them is left to the operator.
 
 The store lives in a shared folder: ``parcelkit.warehouse.dir`` when set,
@@ -17,13 +23,20 @@ and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMITS = "_commits"
+_MANIFESTS = "_manifests"
+_VERSION_DIR = "version="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -115,6 +128,10 @@ def write_parquet(
     writer.parquet(path)
 
 
+def _new_version() -> str:
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """Named, versioned Parquet tables under one shared root."""
 
@@ -132,16 +149,50 @@ class TableStore:
         markers = sorted(status.getPath().getName() for status in fs.listStatus(commits))
         return markers[-1] if markers else None
 
+    def _version_dir(self, name: str, version: str) -> str:
+        return f"{self.table_dir(name)}/{_VERSION_DIR}{version}"
+
+    def _manifest(self, name: str, version: str) -> dict | None:
+        fs, path = _hadoop(self.spark, f"{self.table_dir(name)}/{_MANIFESTS}/{version}.json")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _commit(self, name: str, version: str, manifest: dict | None = None) -> None:
+        if manifest is not None:
+            fs, path = _hadoop(self.spark, f"{self.table_dir(name)}/{_MANIFESTS}/{version}.json")
+            out = fs.create(path, False)
+            out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+            out.close()
+        fs, marker = _hadoop(self.spark, f"{self.table_dir(name)}/{_COMMITS}/{version}")
+        fs.create(marker, False).close()
+
     def path(self, name: str) -> str | None:
+        """Folder of the current version (for whole-table versions)."""
         version = self.current_version(name)
-        return None if version is None else f"{self.table_dir(name)}/{version}"
+        return None if version is None else self._version_dir(name, version)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        version = self.current_version(name)
+        if version is None:
+            return None
+        manifest = self._manifest(name, version)
+        if manifest is None:
+            return self.spark.read.parquet(self._version_dir(name, version))
+        struct = StructType.fromJson(json.loads(manifest["schema"]))
+        paths = [f"{self._version_dir(name, v)}/{folder}" for folder, v in sorted(manifest["partitions"].items())]
+        if not paths:
+            return self.spark.createDataFrame([], struct)
+        return (self.spark.read.schema(struct).option("basePath", self.table_dir(name))
+                .parquet(*paths).select(*struct.names))
 
     def sidecar_path(self, name: str, sidecar: str) -> str | None:
         """Path of a side table committed with the current version (None when absent)."""
@@ -165,15 +216,57 @@ class TableStore:
         inside the version folder under ``_<name>``; Spark's readers skip such
         folders, and they commit together with the data.
         """
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        version = _new_version()
+        path = self._version_dir(name, version)
         write_parquet(df, path, partition_by, cluster_by, mode="errorifexists")
         for sidecar, side_df in (sidecars or {}).items():
             side_df.write.mode("errorifexists").parquet(f"{path}/_{sidecar}")
-        fs, marker = _hadoop(self.spark, f"{self.table_dir(name)}/{_COMMITS}/{version}")
-        fs.create(marker, False).close()
+        self._commit(name, version)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def _partition_folders(self, name: str, version: str) -> list[str]:
+        fs, jpath = _hadoop(self.spark, self._version_dir(name, version))
+        return sorted(st.getPath().getName() for st in fs.listStatus(jpath)
+                      if st.isDirectory() and "=" in st.getPath().getName())
+
+    def upsert_partitions(self, name: str, delta: DataFrame, key: str, partition_col: str,
+                          cluster_by: list[str] | None = None, full_refresh: bool = False) -> DataFrame:
+        """Replace rows whose ``key`` occurs in ``delta`` and insert the rest, rewriting only
+        the partitions of ``partition_col`` that a delta row enters or an old row of a
+        changed key leaves.  With ``full_refresh`` the table becomes exactly ``delta``.
+        Returns the table after the upsert.
+
+        The touched partition values are gathered on the driver; their number is
+        bounded by the partition count of the table (days), not by its rows.
+        """
+        version = None if full_refresh else self.current_version(name)
+        manifest = None if version is None else self._manifest(name, version)
+        if version is not None and manifest is None:
+            raise ValueError(f"table {name!r} was not written with partition manifests")
+        new_version = _new_version()
+        path = self._version_dir(name, new_version)
+        if version is None:
+            rows, kept_folders = delta, {}
+        else:
+            current = self.read(name)
+            changed = delta.select(key).distinct()
+            leaving = current.select(key, partition_col).join(changed, key, "left_semi").select(partition_col)
+            touched = [r[0] for r in delta.select(partition_col).union(leaving).distinct().collect()]
+            touched_text = {_NULL_PARTITION if v is None else str(v) for v in touched}
+            in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
+            if None in touched:
+                in_touched = in_touched | F.col(partition_col).isNull()
+            survivors = current.filter(in_touched).join(changed, key, "left_anti")
+            rows = survivors.unionByName(delta.select(*current.columns))
+            kept_folders = {folder: v for folder, v in manifest["partitions"].items()
+                            if unquote(folder.split("=", 1)[1]) not in touched_text}
+        write_parquet(rows, path, [partition_col], cluster_by, mode="errorifexists")
+        folders = dict(kept_folders)
+        folders.update({folder: new_version for folder in self._partition_folders(name, new_version)})
+        self._commit(name, new_version, {"schema": rows.schema.json(), "partition_column": partition_col,
+                                         "partitions": folders})
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Append rows to the current version (creating the table if absent)."""
         path = self.path(name)

@@ -250,3 +250,35 @@ def test_daily_build_restarts(spark):
 def test_raw_column_names_match_files(spark, sf_small):
     for table in ["packages", "tracking_events", "customers", "locations"]:
         assert spark.read.parquet(f"{sf_small}/{table}.parquet").columns == column_names(table)
+
+
+def test_partition_upsert_rewrites_only_touched_days(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    schema = "k string, d date, v long"
+    first = spark.createDataFrame([("a", datetime(2024, 1, 1).date(), 1), ("b", datetime(2024, 1, 2).date(), 1),
+                                   ("c", datetime(2024, 1, 3).date(), 1), ("n", None, 1)], schema)
+    store.upsert_partitions("t", first, "k", "d")
+    v1 = store.current_version("t")
+    # "a" moves from 1 Jan to 4 Jan, "b" changes in place, "e" is new; 1 Jan becomes empty.
+    delta = spark.createDataFrame([("a", datetime(2024, 1, 4).date(), 2), ("b", datetime(2024, 1, 2).date(), 2),
+                                   ("e", datetime(2024, 1, 2).date(), 2)], schema)
+    after = store.upsert_partitions("t", delta, "k", "d")
+    rows = sorted((r.k, str(r.d), r.v) for r in after.collect())
+    assert rows == [("a", "2024-01-04", 2), ("b", "2024-01-02", 2), ("c", "2024-01-03", 1),
+                    ("e", "2024-01-02", 2), ("n", "None", 1)]
+    manifest = store._manifest("t", store.current_version("t"))
+    assert manifest["partitions"]["d=2024-01-03"] == v1
+    assert "d=2024-01-01" not in manifest["partitions"]
+    full = store.upsert_partitions("t", delta, "k", "d", full_refresh=True)
+    assert full.count() == 3
+
+
+def test_store_upserts_match_a_full_build(spark, sf_small):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = jobs.ShipmentModels(spark, sf_small, AS_OF).fact_deliveries
+    cutoff = datetime(2024, 7, 1, tzinfo=timezone.utc)
+    store.upsert_partitions("fact", rows.filter(F.col("created_at") <= F.lit(cutoff)), "package_id", "created_date")
+    delta = warehouse.incremental_rows(rows, store.read("fact"), "created_at")
+    final = store.upsert_partitions("fact", delta, "package_id", "created_date")
+    cols = warehouse.FACT_DELIVERIES_COLUMNS
+    assert _rows(final, cols) == _rows(rows, cols)
