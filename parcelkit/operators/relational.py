@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelkit.functions.columns import utc_date
+
 
 def latest_per_key(
     df: DataFrame,
@@ -89,3 +91,30 @@ def paginate(df: DataFrame, order_by: Sequence[Column], limit: int = 100, offset
     if offset < 0:
         raise ValueError("offset must be >= 0")
     return df.orderBy(*order_by).offset(offset).limit(limit)
+
+
+def previous_timestamp_by_day(df: DataFrame, key: str, ts: str, out: str, tie_break: str) -> DataFrame:
+    """Add ``out`` = ``ts`` of the previous row of the same (string) key, ordered by ``ts``
+    (NULL first) then ``tie_break`` (NULL first): the same result as one lag over the key.
+
+    A key can hold a large share of the rows, so the order is split by UTC day:
+    rows get their predecessor within (key, day), and the first row of each day
+    takes the latest time of the key's previous day, found by a lag over one
+    row per (key, day).  NULL keys and days get non-null stand-ins that keep
+    their place in the order, so the join back is a plain equi-join on the
+    window's own partitioning: only the small per-day table is shuffled again.
+    """
+    part_key, day = "_order_key", "_order_day"
+    rows = (df.withColumn(part_key, F.coalesce(F.col(key), F.lit("\u0000")))
+            .withColumn(day, F.coalesce(utc_date(ts), F.lit("0001-01-01").cast("date"))))
+    in_day = Window.partitionBy(part_key, day).orderBy(F.col(ts).asc_nulls_first(),
+                                                       F.col(tie_break).asc_nulls_first())
+    rows = (rows.withColumn("_prev_in_day", F.lag(ts).over(in_day))
+            .withColumn("_first_in_day", F.row_number().over(in_day) == 1))
+    days = rows.groupBy(part_key, day).agg(F.max(ts).alias("_day_last"))
+    by_day = Window.partitionBy(part_key).orderBy(day)
+    days = days.select(part_key, day, F.lag("_day_last").over(by_day).alias("_prev_day_last"))
+    joined = rows.join(days, [part_key, day], "left")
+    return (joined.withColumn(out, F.when(F.col("_first_in_day"), F.col("_prev_day_last"))
+                              .otherwise(F.col("_prev_in_day")))
+            .drop(part_key, day, "_prev_in_day", "_first_in_day", "_prev_day_last"))

@@ -28,7 +28,7 @@ from parcelkit.functions.columns import (
     utc_hour,
     whole_hours,
 )
-from parcelkit.operators.relational import latest_per_key, previous_value
+from parcelkit.operators.relational import latest_per_key, previous_timestamp_by_day
 from parcelkit.settings import DEFAULT_AS_OF
 
 # SQL spelling of the default clock and of the white-space set trimmed.
@@ -123,8 +123,7 @@ def stg_tracking_events(raw: DataFrame) -> DataFrame:
     dropped, so the one kept NULL-id row still counts as a predecessor.
     """
     latest = latest_per_key(raw, ["event_id"])
-    with_prev = previous_value(latest, "package_id", "event_timestamp", "event_timestamp",
-                               "_previous_scan_at", tie_breaks=[F.col("event_id").asc_nulls_first()])
+    with_prev = previous_timestamp_by_day(latest, "package_id", "event_timestamp", "_previous_scan_at", "event_id")
     return with_prev.filter(F.col("event_id").isNotNull()).select(
         "event_id",
         "package_id",

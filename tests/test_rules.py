@@ -186,3 +186,24 @@ def test_staging_folds_case_and_dedups(spark):
     assert (p2.service_type, p2.weight_lbs, p2.volume_cubic_in, p2.shipping_cost, p2.is_on_time) == \
         ("EXPRESS", 0.0, 0.0, 0.0, None)
     assert p2.transit_days == (date(2025, 1, 1) - date(2024, 6, 15)).days
+
+
+def test_day_split_lag_equals_plain_lag(spark):
+    from pyspark.sql import Window
+
+    from parcelkit.operators.relational import previous_timestamp_by_day
+
+    def ts(d, h, m=0):
+        return datetime(2024, 6, d, h, m, tzinfo=timezone.utc)
+
+    rows = [("e1", "p1", ts(1, 23, 59)), ("e2", "p1", ts(2, 0, 1)), ("e3", "p1", ts(2, 0, 1)),
+            ("e4", "p1", None), ("e5", "p1", ts(5, 12)), ("e0", "p1", ts(5, 12)), (None, "p1", ts(5, 13)),
+            ("e6", None, ts(3, 1)), ("e7", None, ts(4, 1)), ("e8", None, None), ("e9", "p2", ts(9, 9))]
+    df = spark.createDataFrame(rows, "event_id string, package_id string, event_timestamp timestamp")
+    split = previous_timestamp_by_day(df, "package_id", "event_timestamp", "prev", "event_id")
+    w = Window.partitionBy("package_id").orderBy(F.col("event_timestamp").asc_nulls_first(),
+                                                 F.col("event_id").asc_nulls_first())
+    plain = df.withColumn("prev", F.lag("event_timestamp").over(w))
+    key = ["event_id", "package_id", "event_timestamp", "prev"]
+    assert sorted(map(tuple, split.select(*key).collect()), key=repr) == \
+        sorted(map(tuple, plain.select(*key).collect()), key=repr)
