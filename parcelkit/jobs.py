@@ -360,9 +360,11 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: datetime = DEFAU
         quality.referential_integrity(m.stg_packages, m.stg_customers, m.stg_tracking_events),
         as_of,
     )
-    stored = TableStore(spark).append("quality_reports", report)
-    published = stored.filter(F.col("reported_at") == ts_literal(as_of))
-    return published.select(*report.columns).limit(1)
+    store = TableStore(spark)
+    stored = store.append("quality_reports", report)
+    this_run = stored.filter(F.col("reported_at") == ts_literal(as_of)).select(*report.columns).limit(1)
+    quality.report_json(this_run).write.mode("append").text(f"{store.root}/_published/quality_reports")
+    return this_run
 
 
 def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -46,11 +46,11 @@ KEYED_JOBS = {
     "scan_message_dead_letters": ["message_id"], "stream_merge_scan_events": None,
     "export_staged_packages": ["package_id"], "stage_snapshot": ["table_name"],
     "late_scan_lag_repair": ["event_id"], "vehicle_utilization": ["vehicle_id"],
-    "status_summary": ["status"],
+    "status_summary": ["status"], "quality_report": None,
 }
 
 ONE_ROW = {"packages_quality", "events_quality", "referential_integrity", "dataset_summary", "delivery_summary",
-           "event_load_audit"}
+           "event_load_audit", "quality_report"}
 
 
 @pytest.fixture(scope="module")
