@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.functions.columns import ts_literal
+from parcelkit.functions.columns import ts_literal, utc_date
 from parcelkit.operators.relational import latest_per_key
 from parcelkit.sources.raw import REQUIRED, schema
 from parcelkit.sources.store import TableStore
@@ -52,14 +52,18 @@ def stamp_loaded_at(df: DataFrame, load_time: datetime | F.Column) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, landing_path: str, store: TableStore, table: str, as_of: datetime,
-             target: str | None = None, compact_key: str | None = None) -> DataFrame:
+             target: str | None = None, compact_key: str | None = None,
+             partition: tuple[str, F.Column] | None = None) -> DataFrame:
     """Load landed files of a raw table: take files not loaded before, stamp missing load
     times, quarantine rows missing a required value, append, and (with ``compact_key``)
     keep only the newest load per key.
 
-    The new rows, the list of files taken and the quarantined rows are
-    committed as one new version of ``target`` (default: the table's name).
-    Returns the raw table after the job.
+    With ``partition`` (a column name and its expression) the raw table is
+    stored partitioned and a load rewrites only the partitions of the keys it
+    brings: the newest row of each such key is chosen among its stored rows
+    and the new ones.  The new rows, the list of files taken and the
+    quarantined rows commit together as one new version of ``target``
+    (default: the table's name).  Returns the raw table after the job.
     """
     target = target or table
     columns = schema(table).fieldNames()
@@ -69,22 +73,32 @@ def load_raw(spark: SparkSession, landing_path: str, store: TableStore, table: s
     if files_path is not None:
         landed = landed.join(spark.read.parquet(files_path), "_source_file", "left_anti")
     good, bad = split_required(stamp_loaded_at(landed, as_of), table)
-    rows = good.select(*columns)
-    if current is not None:
-        rows = current.select(*columns).unionByName(rows)
-    if compact_key:
-        rows = latest_per_key(rows, [compact_key])
     taken = landed.select("_source_file").distinct()
     if files_path is not None:
         taken = taken.unionByName(spark.read.parquet(files_path))
-    quarantined = bad.select(*columns, "missing_columns", "_source_file")
-    return store.replace(target, rows, sidecars={"loaded_files": taken, "quarantine": quarantined})
+    sidecars = {"loaded_files": taken,
+                "quarantine": bad.select(*columns, "missing_columns", "_source_file")}
+    new_rows = good.select(*columns)
+    if partition is not None and compact_key:
+        part_col, part_expr = partition
+        new_rows = new_rows.withColumn(part_col, part_expr)
+        if current is not None:
+            stored = current.join(new_rows.select(compact_key).distinct(), compact_key, "left_semi")
+            new_rows = stored.select(*new_rows.columns).unionByName(new_rows)
+        winners = latest_per_key(new_rows, [compact_key])
+        return store.upsert_partitions(target, winners, compact_key, part_col, sidecars=sidecars)
+    rows = new_rows if current is None else current.select(*columns).unionByName(new_rows)
+    if compact_key:
+        rows = latest_per_key(rows, [compact_key])
+    return store.replace(target, rows, sidecars=sidecars)
 
 
 def load_raw_packages(spark: SparkSession, landing_path: str, store: TableStore, as_of: datetime,
                       table: str = "packages") -> DataFrame:
-    """Daily package load: the raw load, compacted to the newest load per package."""
-    return load_raw(spark, landing_path, store, "packages", as_of, target=table, compact_key="package_id")
+    """Daily package load: the raw load, kept to the newest load per package and stored by
+    creation day, so a load rewrites only the days of the packages it brings."""
+    return load_raw(spark, landing_path, store, "packages", as_of, target=table, compact_key="package_id",
+                    partition=("_created_day", utc_date("created_at"))).select(*schema("packages").fieldNames())
 
 
 def compact_table(store: TableStore, table: str, key: str) -> DataFrame:

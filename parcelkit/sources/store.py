@@ -230,7 +230,8 @@ class TableStore:
                       if st.isDirectory() and "=" in st.getPath().getName())
 
     def upsert_partitions(self, name: str, delta: DataFrame, key: str, partition_col: str,
-                          cluster_by: list[str] | None = None, full_refresh: bool = False) -> DataFrame:
+                          cluster_by: list[str] | None = None, full_refresh: bool = False,
+                          sidecars: dict[str, DataFrame] | None = None) -> DataFrame:
         """Replace rows whose ``key`` occurs in ``delta`` and insert the rest, rewriting only
         the partitions of ``partition_col`` that a delta row enters or an old row of a
         changed key leaves.  With ``full_refresh`` the table becomes exactly ``delta``.
@@ -261,6 +262,8 @@ class TableStore:
             kept_folders = {folder: v for folder, v in manifest["partitions"].items()
                             if unquote(folder.split("=", 1)[1]) not in touched_text}
         write_parquet(rows, path, [partition_col], cluster_by, mode="errorifexists")
+        for sidecar, side_df in (sidecars or {}).items():
+            side_df.write.mode("errorifexists").parquet(f"{path}/_{sidecar}")
         folders = dict(kept_folders)
         folders.update({folder: new_version for folder in self._partition_folders(name, new_version)})
         self._commit(name, new_version, {"schema": rows.schema.json(), "partition_column": partition_col,

@@ -282,3 +282,18 @@ def test_store_upserts_match_a_full_build(spark, sf_small):
     final = store.upsert_partitions("fact", delta, "package_id", "created_date")
     cols = warehouse.FACT_DELIVERIES_COLUMNS
     assert _rows(final, cols) == _rows(rows, cols)
+
+
+def test_incremental_package_loads_equal_one_load(spark, sf_small):
+    source = tempfile.mkdtemp(prefix="packages-")
+    _split_into_files(read_raw(spark, sf_small, "packages"), source, 3)
+    landing_dir = tempfile.mkdtemp(prefix="landing-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for name in sorted(os.listdir(source)):
+        os.link(os.path.join(source, name), os.path.join(landing_dir, name))
+        landing.load_raw_packages(spark, landing_dir, store, AS_OF)
+    stepwise = store.read("packages").select(*column_names("packages"))
+    taken = spark.read.parquet(store.sidecar_path("packages", "loaded_files"))
+    assert taken.count() == 3
+    one_shot = jobs.load_raw_packages(spark, sf_small, AS_OF)
+    assert _rows(stepwise, ["package_id", "_loaded_at"]) == _rows(one_shot, ["package_id", "_loaded_at"])
