@@ -279,6 +279,10 @@ def daily_delivery_features(spark: SparkSession, source_dir: str, as_of: datetim
     return TableStore(spark).replace("daily_delivery_features", df)
 
 
+def customer_lifetime_cohorts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return features.customer_lifetime_cohorts(ShipmentModels(spark, source_dir, as_of).stg_packages)
+
+
 def route_transit_quantiles_exact(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return features.lane_transit_quantiles_exact(ShipmentModels(spark, source_dir, as_of).fact_deliveries)
 

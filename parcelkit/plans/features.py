@@ -727,3 +727,51 @@ SELECT f.package_id, f.origin_state, f.origin_region, f.destination_state, f.des
 FROM f LEFT JOIN s ON f.origin_region = s.origin_region AND f.destination_region = s.destination_region
                   AND f.service_type = s.service_type
 """
+
+
+def _month_index(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def customer_lifetime_cohorts(stg_packages: DataFrame) -> DataFrame:
+    """Senders grouped by the month of their first package, with active senders, packages
+    and spend in each month since, and the cohort's size.
+
+    Each sender's first month is a partial aggregate joined back to the
+    packages (adaptive execution splits the partition of a very large
+    sender), rather than a window over the sender's packages.
+    """
+    sent = stg_packages.filter(F.col("sender_customer_id").isNotNull()).select(
+        "sender_customer_id", "shipping_cost", _month_index(F.col("created_date")).alias("_m"))
+    first = sent.groupBy("sender_customer_id").agg(F.min("_m").alias("_first"))
+    sizes = first.groupBy("_first").agg(F.count(F.lit(1)).alias("cohort_size"))
+    activity = (sent.join(first, "sender_customer_id")
+                .groupBy("_first", (F.col("_m") - F.col("_first")).alias("months_since_first"))
+                .agg(F.count_distinct("sender_customer_id").alias("active_customers"),
+                     F.count(F.lit(1)).alias("packages"),
+                     F.sum(_exact("shipping_cost")).cast("double").alias("spend")))
+    return activity.join(sizes, "_first").select(
+        F.make_date(F.floor(F.col("_first") / 12).cast("int"), (F.col("_first") % 12 + 1).cast("int"),
+                    F.lit(1)).alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        F.col("active_customers").cast("long").alias("active_customers"),
+        F.col("packages").cast("long").alias("packages"),
+        "spend",
+    )
+
+
+CUSTOMER_LIFETIME_COHORTS_SQL = f"""
+WITH s AS (SELECT sender_customer_id, shipping_cost, year(created_date) * 12 + month(created_date) - 1 AS m
+           FROM ({STG_PACKAGES_SQL}) WHERE sender_customer_id IS NOT NULL),
+f AS (SELECT sender_customer_id, min(m) AS first_m FROM s GROUP BY sender_customer_id),
+z AS (SELECT first_m, count(*) AS cohort_size FROM f GROUP BY first_m),
+a AS (SELECT f.first_m, s.m - f.first_m AS months_since_first,
+             count(DISTINCT s.sender_customer_id) AS active_customers, count(*) AS packages,
+             sum(s.shipping_cost::DECIMAL(18, 6))::DOUBLE AS spend
+      FROM s JOIN f USING (sender_customer_id) GROUP BY ALL)
+SELECT make_date((a.first_m // 12)::INT, (a.first_m % 12 + 1)::INT, 1) AS cohort_month,
+       a.months_since_first::INT AS months_since_first, z.cohort_size::BIGINT AS cohort_size,
+       a.active_customers::BIGINT AS active_customers, a.packages::BIGINT AS packages, a.spend
+FROM a JOIN z USING (first_m)
+"""

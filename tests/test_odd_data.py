@@ -47,6 +47,7 @@ KEYED_JOBS = {
     "export_staged_packages": ["package_id"], "stage_snapshot": ["table_name"],
     "late_scan_lag_repair": ["event_id"], "vehicle_utilization": ["vehicle_id"],
     "status_summary": ["status"], "quality_report": None,
+    "customer_lifetime_cohorts": ["cohort_month", "months_since_first"],
 }
 
 ONE_ROW = {"packages_quality", "events_quality", "referential_integrity", "dataset_summary", "delivery_summary",

@@ -74,6 +74,7 @@ CASES = {
     "weather_on_scan_days": (jobs.weather_on_scan_days, operations.WEATHER_ON_SCAN_DAYS_SQL),
     "vehicle_utilization": (jobs.vehicle_utilization, operations.VEHICLE_UTILIZATION_SQL),
     "status_summary": (jobs.status_summary, profiling.STATUS_SUMMARY_SQL),
+    "customer_lifetime_cohorts": (jobs.customer_lifetime_cohorts, features.CUSTOMER_LIFETIME_COHORTS_SQL),
     "transit_and_sign_checks": (jobs.transit_and_sign_checks, quality.TRANSIT_AND_SIGN_CHECKS_SQL),
     "package_snapshot_as_of": (jobs.package_snapshot_as_of, staging.PACKAGE_SNAPSHOT_AS_OF_SQL),
     "load_raw_packages": (jobs.load_raw_packages, staging.LOAD_RAW_PACKAGES_SQL),
