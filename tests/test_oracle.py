@@ -4,7 +4,7 @@ import pytest
 
 from parcelkit import jobs
 from parcelkit.plans import features, operations, profiling, quality, rules, serving, staging, warehouse
-from parcelkit.streaming import scan_files
+from parcelkit.streaming import scan_files, scan_messages
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -75,6 +75,9 @@ CASES = {
     "vehicle_utilization": (jobs.vehicle_utilization, operations.VEHICLE_UTILIZATION_SQL),
     "status_summary": (jobs.status_summary, profiling.STATUS_SUMMARY_SQL),
     "customer_lifetime_cohorts": (jobs.customer_lifetime_cohorts, features.CUSTOMER_LIFETIME_COHORTS_SQL),
+    "stream_land_scan_messages": (jobs.stream_land_scan_messages, scan_messages.STREAM_LAND_SCAN_MESSAGES_SQL),
+    "scan_message_dead_letters": (jobs.scan_message_dead_letters, scan_messages.SCAN_MESSAGE_DEAD_LETTERS_SQL),
+    "stream_merge_scan_events": (jobs.stream_merge_scan_events, scan_messages.STREAM_MERGE_SCAN_EVENTS_SQL),
     "transit_and_sign_checks": (jobs.transit_and_sign_checks, quality.TRANSIT_AND_SIGN_CHECKS_SQL),
     "package_snapshot_as_of": (jobs.package_snapshot_as_of, staging.PACKAGE_SNAPSHOT_AS_OF_SQL),
     "load_raw_packages": (jobs.load_raw_packages, staging.LOAD_RAW_PACKAGES_SQL),
