@@ -365,8 +365,9 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: datetime = DEFAU
         as_of,
     )
     store = TableStore(spark)
-    stored = store.append("quality_reports", report)
-    this_run = stored.filter(F.col("reported_at") == ts_literal(as_of)).select(*report.columns).limit(1)
+    run_id = uuid.uuid4().hex
+    stored = store.append("quality_reports", report.withColumn("run_id", F.lit(run_id)))
+    this_run = stored.filter(F.col("run_id") == run_id).select(*report.columns)
     quality.report_json(this_run).write.mode("append").text(f"{store.root}/_published/quality_reports")
     return this_run
 

@@ -116,7 +116,7 @@ class DailyBuild:
         eq = quality.events_quality(stg_e)
         ri = quality.referential_integrity(stg_p, self.read("stg_customers"), stg_e)
         report = quality.quality_report(pq, eq, ri, self.as_of)
-        stored = self.store.append("quality_reports", report)
+        stored = self.store.append("quality_reports", report.withColumn("run_id", F.lit(self.run_id)))
         quality.report_json(report).write.mode("overwrite").text(f"{self.store.root}/_published/{self.run_id}/quality_report")
         return {"quality_reports": stored}
 

@@ -775,3 +775,17 @@ SELECT make_date((a.first_m // 12)::INT, (a.first_m % 12 + 1)::INT, 1) AS cohort
        a.active_customers::BIGINT AS active_customers, a.packages::BIGINT AS packages, a.spend
 FROM a JOIN z USING (first_m)
 """
+
+
+ASSEMBLE_CUSTOMER_FEATURES_SQL = f"""
+WITH p AS ({STG_PACKAGES_SQL}),
+e AS (SELECT sender_customer_id AS customer_id FROM p UNION SELECT recipient_customer_id FROM p),
+s AS ({CUSTOMER_SEGMENTS_SQL})
+SELECT e.customer_id,
+       coalesce(s.total_packages_30d, 0)::BIGINT AS customer_total_packages_30d,
+       coalesce(s.total_spend_30d, 0.0)::DOUBLE AS customer_total_spend_30d,
+       coalesce(s.churn_risk_score, 0.5)::DOUBLE AS customer_churn_risk,
+       coalesce(s.customer_value_score, 1.0)::DOUBLE AS customer_value_score,
+       coalesce(s.customer_segment, 'new') AS customer_segment
+FROM e LEFT JOIN s ON e.customer_id IS NOT DISTINCT FROM s.customer_id
+"""

@@ -443,3 +443,18 @@ TRANSIT_AND_SIGN_CHECKS_SQL = _suite_sql("fact_deliveries", "warn", [
      f"SELECT count(*) FILTER (WHERE shipping_cost < 0) FROM ({FACT_DELIVERIES_SQL})",
      f"SELECT count(shipping_cost) FROM ({FACT_DELIVERIES_SQL})"),
 ])
+
+QUALITY_REPORT_SQL = f"""
+WITH pq AS ({PACKAGES_QUALITY_SQL}), eq AS ({EVENTS_QUALITY_SQL}), ri AS ({REFERENTIAL_INTEGRITY_SQL}),
+g AS (
+  SELECT unnest([pq.row_count_check, pq.null_pk_check, pq.uniqueness_check, pq.weight_check,
+                 pq.service_type_check, pq.freshness_check, eq.row_count_check, eq.null_pk_check,
+                 eq.uniqueness_check, eq.timestamp_check, ri.overall_status]) AS grade
+  FROM pq, eq, ri
+)
+SELECT {AS_OF_SQL} AS reported_at, 11::BIGINT AS checks_total,
+       count(*) FILTER (WHERE grade = 'FAIL')::BIGINT AS checks_failed,
+       count(*) FILTER (WHERE grade = 'WARN')::BIGINT AS checks_warned,
+       count(*) FILTER (WHERE grade = 'FAIL') = 0 AS checks_passed, 'completed' AS status
+FROM g
+"""

@@ -78,6 +78,10 @@ CASES = {
     "stream_land_scan_messages": (jobs.stream_land_scan_messages, scan_messages.STREAM_LAND_SCAN_MESSAGES_SQL),
     "scan_message_dead_letters": (jobs.scan_message_dead_letters, scan_messages.SCAN_MESSAGE_DEAD_LETTERS_SQL),
     "stream_merge_scan_events": (jobs.stream_merge_scan_events, scan_messages.STREAM_MERGE_SCAN_EVENTS_SQL),
+    "decode_weather_range": (jobs.decode_weather_range, rules.DECODE_WEATHER_RANGE_SQL),
+    "ingest_weather_forecasts": (jobs.ingest_weather_forecasts, rules.INGEST_WEATHER_FORECASTS_SQL),
+    "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
+    "assemble_features": (jobs.assemble_features, features.ASSEMBLE_CUSTOMER_FEATURES_SQL),
     "transit_and_sign_checks": (jobs.transit_and_sign_checks, quality.TRANSIT_AND_SIGN_CHECKS_SQL),
     "package_snapshot_as_of": (jobs.package_snapshot_as_of, staging.PACKAGE_SNAPSHOT_AS_OF_SQL),
     "load_raw_packages": (jobs.load_raw_packages, staging.LOAD_RAW_PACKAGES_SQL),
