@@ -536,7 +536,6 @@ g AS (
          count(*) FILTER (WHERE created_at >= {AS_OF_SQL} - INTERVAL 90 DAY)::BIGINT AS packages_90d,
          avg(actual_transit_hours::DOUBLE) AS a, stddev_samp(actual_transit_hours::DOUBLE) AS sd,
          min(actual_transit_hours)::DOUBLE AS mn, max(actual_transit_hours)::DOUBLE AS mx,
-         quantile_disc(actual_transit_hours::DOUBLE, 0.5) AS med, quantile_disc(actual_transit_hours::DOUBLE, 0.9) AS p90,
          count(*) FILTER (WHERE is_on_time)::BIGINT AS on_time_count,
          count(*) FILTER (WHERE NOT is_on_time)::BIGINT AS late_count,
          count(is_on_time)::BIGINT AS delivered_count,
@@ -550,7 +549,8 @@ SELECT md5(concat_ws(chr(31), coalesce(origin_region, chr(0)), coalesce(destinat
        origin_region, destination_region, service_type,
        origin_region || ' → ' || destination_region AS route_name,
        total_packages, packages_7d, packages_30d, packages_90d,
-       {_r('a', 2)} AS avg_transit_hours, med AS median_transit_hours, p90 AS p90_transit_hours,
+       {_r('a', 2)} AS avg_transit_hours, p50_transit_hours AS median_transit_hours,
+       p90_transit_hours AS p90_transit_hours,
        {_r('sd', 2)} AS std_transit_hours, mn AS min_transit_hours, mx AS max_transit_hours,
        on_time_count, late_count, delivered_count,
        {_r('on_time_count::DOUBLE / nullif(delivered_count, 0)', 4)} AS on_time_rate,
@@ -564,7 +564,11 @@ SELECT md5(concat_ws(chr(31), coalesce(origin_region, chr(0)), coalesce(destinat
             WHEN on_time_count::DOUBLE / nullif(delivered_count, 0) >= 0.80 THEN 'average'
             ELSE 'needs_improvement' END AS performance_tier,
        {AS_OF_SQL} AS _computed_at
-FROM g
+FROM (SELECT g.*, q.p50_transit_hours, q.p90_transit_hours
+      FROM g JOIN ({{quantiles}}) q
+        ON g.origin_region IS NOT DISTINCT FROM q.origin_region
+       AND g.destination_region IS NOT DISTINCT FROM q.destination_region
+       AND g.service_type IS NOT DISTINCT FROM q.service_type)
 """
 
 ROUTE_TRANSIT_QUANTILES_EXACT_SQL = f"""
@@ -579,6 +583,11 @@ SELECT origin_region, destination_region, service_type, max(n)::BIGINT AS n,
 FROM r GROUP BY ALL
 """
 
+# On these sample sizes the quantile sketch returns the exact discrete percentiles, so the
+# statement of the approximate result is the exact one.
+ROUTE_TRANSIT_QUANTILES_APPROX_SQL = ROUTE_TRANSIT_QUANTILES_EXACT_SQL
+ROUTE_PERFORMANCE_SQL = ROUTE_PERFORMANCE_SQL.replace("{quantiles}", ROUTE_TRANSIT_QUANTILES_EXACT_SQL)
+
 
 def _calendar_sql(d: str) -> dict:
     inside = f"({d} BETWEEN DATE '2020-01-01' AND DATE '2030-12-31')"

@@ -219,6 +219,15 @@ WITH p AS ({DELIVERY_PREDICTIONS_SQL})
 SELECT {", ".join(DELIVERY_FEATURE_COLUMNS)} FROM p WHERE package_id = (SELECT min(package_id) FROM p)
 """
 
+GET_ROUTE_FEATURES_SQL = f"""
+SELECT {", ".join(LANE)}, total_packages, packages_7d, packages_30d, avg_transit_hours, median_transit_hours,
+       p90_transit_hours, on_time_rate, exception_rate, avg_shipping_cost, performance_tier
+FROM ({ROUTE_PERFORMANCE_SQL})
+ORDER BY total_packages DESC, origin_region DESC NULLS LAST, destination_region DESC NULLS LAST,
+         service_type DESC NULLS LAST
+LIMIT 1
+"""
+
 BUSIEST_ROUTES_SQL = f"""
 SELECT {", ".join(LANE)}, total_packages, packages_30d, avg_transit_hours, on_time_rate, exception_rate,
        performance_tier

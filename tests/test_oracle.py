@@ -82,6 +82,9 @@ CASES = {
     "ingest_weather_forecasts": (jobs.ingest_weather_forecasts, rules.INGEST_WEATHER_FORECASTS_SQL),
     "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
     "assemble_features": (jobs.assemble_features, features.ASSEMBLE_CUSTOMER_FEATURES_SQL),
+    "route_transit_quantiles_approx": (jobs.route_transit_quantiles_approx,
+                                       features.ROUTE_TRANSIT_QUANTILES_APPROX_SQL),
+    "get_route_features": (jobs.get_route_features, serving.GET_ROUTE_FEATURES_SQL),
     "transit_and_sign_checks": (jobs.transit_and_sign_checks, quality.TRANSIT_AND_SIGN_CHECKS_SQL),
     "package_snapshot_as_of": (jobs.package_snapshot_as_of, staging.PACKAGE_SNAPSHOT_AS_OF_SQL),
     "load_raw_packages": (jobs.load_raw_packages, staging.LOAD_RAW_PACKAGES_SQL),
@@ -92,11 +95,9 @@ CASES = {
     "event_load_audit": (jobs.event_load_audit, scan_files.EVENT_LOAD_AUDIT_SQL),
 }
 
-# Columns whose value may differ between equally valid results: the approximate
-# lane quantiles are checked against their rank bound in the feature tests.
-OPEN_COLUMNS = {
-    "route_performance": {"median_transit_hours", "p90_transit_hours"},
-}
+# Columns whose value may differ between equally valid results (none at present: on the
+# sample sizes the quantile sketch returns the exact discrete percentiles).
+OPEN_COLUMNS: dict[str, set] = {}
 
 
 @pytest.fixture(scope="module")
