@@ -798,3 +798,4 @@ SELECT e.customer_id,
        coalesce(s.customer_segment, 'new') AS customer_segment
 FROM e LEFT JOIN s ON e.customer_id IS NOT DISTINCT FROM s.customer_id
 """
+

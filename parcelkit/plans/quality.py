@@ -11,13 +11,25 @@ from parcelkit.functions import lookups
 from parcelkit.functions.columns import count_where, ts_literal, whole_hours
 from parcelkit.operators import checks
 from parcelkit.operators.relational import combine_scalars, orphans
+from parcelkit.plans.features import CUSTOMER_SEGMENTS_SQL, DELIVERY_PREDICTIONS_SQL, ROUTE_PERFORMANCE_SQL
 from parcelkit.plans.staging import (
     AS_OF_SQL,
     STG_CUSTOMERS_SQL,
+    STG_DRIVERS_SQL,
+    STG_LOCATIONS_SQL,
     STG_PACKAGES_SQL,
     STG_TRACKING_EVENTS_SQL,
+    STG_VEHICLES_SQL,
+)
+from parcelkit.plans.warehouse import (
+    CUSTOMER_METRICS_SQL,
+    DELIVERIES_ENRICHED_SQL,
+    DIM_CUSTOMERS_SQL,
+    DIM_DRIVERS_SQL,
+    DIM_LOCATIONS_SQL,
+    FACT_DELIVERIES_SQL,
+    FACT_TRACKING_EVENTS_SQL,
 )
-from parcelkit.plans.warehouse import FACT_DELIVERIES_SQL
 from parcelkit.settings import DEFAULT_AS_OF
 
 
@@ -458,3 +470,68 @@ SELECT {AS_OF_SQL} AS reported_at, 11::BIGINT AS checks_total,
        count(*) FILTER (WHERE grade = 'FAIL') = 0 AS checks_passed, 'completed' AS status
 FROM g
 """
+
+
+def model_tests_sql(model_sql: dict[str, str], tests: dict = MODEL_TESTS) -> str:
+    """The declared model tests as one SQL statement over the models' own statements."""
+    ctes = ", ".join(f"{name} AS ({sql})" for name, sql in model_sql.items())
+    rows = []
+    for model, declared in tests.items():
+        if model not in model_sql:
+            continue
+        for kind, column, arg in declared:
+            severity = "warn" if kind == "relationships" else "error"
+            if kind == "not_null":
+                failed = f"SELECT count(*) FILTER (WHERE {column} IS NULL) FROM {model}"
+                total = f"SELECT count(*) FROM {model}"
+                check = "not_null"
+            elif kind == "accepted_values":
+                failed = (f"SELECT count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN "
+                          f"({_sql_list(arg)})) FROM {model}")
+                total = f"SELECT count({column}) FROM {model}"
+                check = "accepted_values"
+            elif kind == "range":
+                failed = (f"SELECT count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT BETWEEN "
+                          f"{arg[0]} AND {arg[1]}) FROM {model}")
+                total = f"SELECT count({column}) FROM {model}"
+                check = "between"
+            elif kind == "unique":
+                failed, total = _unique_sql(model, column)
+                check = "unique"
+            else:
+                parent, parent_col = arg
+                failed = (f"SELECT count(*) FROM {model} WHERE {column} IS NOT NULL AND {column} NOT IN "
+                          f"(SELECT {parent_col} FROM {parent} WHERE {parent_col} IS NOT NULL)")
+                total = f"SELECT count({column}) FROM {model}"
+                check = "relationships"
+            rows.append(f"SELECT '{model}' AS table_name, '{check}' AS \"check\", '{column}' AS \"column\", "
+                        f"({failed})::BIGINT AS failed, ({total})::BIGINT AS total, '{severity}' AS severity")
+    body = "\nUNION ALL ".join(rows)
+    return (f"WITH {ctes}\nSELECT *, CASE WHEN failed = 0 THEN 'pass' ELSE 'fail' END AS status "
+            f"FROM (\n{body}\n)")
+
+
+DIM_DATE_KEYS_SQL = """
+SELECT (year(d) * 10000 + month(d) * 100 + day(d))::BIGINT AS date_key, d AS full_date
+FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS d)
+"""
+
+WAREHOUSE_MODEL_TESTS_SQL = model_tests_sql({
+    "stg_packages": STG_PACKAGES_SQL,
+    "stg_tracking_events": STG_TRACKING_EVENTS_SQL,
+    "stg_customers": STG_CUSTOMERS_SQL,
+    "stg_locations": STG_LOCATIONS_SQL,
+    "stg_drivers": STG_DRIVERS_SQL,
+    "stg_vehicles": STG_VEHICLES_SQL,
+    "int_deliveries_enriched": DELIVERIES_ENRICHED_SQL,
+    "int_customer_metrics": CUSTOMER_METRICS_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL,
+    "dim_locations": DIM_LOCATIONS_SQL,
+    "dim_drivers": DIM_DRIVERS_SQL,
+    "dim_date": DIM_DATE_KEYS_SQL,
+    "fact_deliveries": FACT_DELIVERIES_SQL,
+    "fact_tracking_events": FACT_TRACKING_EVENTS_SQL,
+    "ftr_delivery_predictions": DELIVERY_PREDICTIONS_SQL,
+    "ftr_customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "ftr_route_performance": ROUTE_PERFORMANCE_SQL,
+})
