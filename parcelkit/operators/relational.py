@@ -36,14 +36,6 @@ def latest_per_key(
     )
 
 
-def previous_value(df: DataFrame, key: str, order_col: str, value: str, out: str,
-                   tie_breaks: Sequence[Column | str] = ()) -> DataFrame:
-    """Add ``out`` = ``value`` of the previous row of the same key, ordered by ``order_col``
-    (NULL first)."""
-    window = Window.partitionBy(key).orderBy(F.col(order_col).asc_nulls_first(), *tie_breaks)
-    return df.withColumn(out, F.lag(value).over(window))
-
-
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            columns: dict[str, str]) -> DataFrame:
     """Left-join selected dimension columns (renamed ``dim_col -> out_col``).

@@ -491,11 +491,6 @@ def lag_repair(raw_events: DataFrame, cutoff) -> DataFrame:
     return restaged.join(affected, "package_id", "left_semi")
 
 
-def replace_package_scans(fact: DataFrame, repaired_fact_rows: DataFrame) -> DataFrame:
-    """The scan fact with every row of the repaired packages replaced by the repaired rows."""
-    packages = repaired_fact_rows.select("package_id").distinct()
-    return fact.join(packages, "package_id", "left_anti").unionByName(repaired_fact_rows)
-
 # ---------------------------------------------------------------- SQL statements
 
 
