@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from parcelkit.functions.columns import ts_literal, utc_date
 from parcelkit.operators.relational import latest_per_key
 from parcelkit.sources.raw import REQUIRED, schema
-from parcelkit.sources.store import TableStore
+from parcelkit.sources.store import TableStore, list_names, new_version
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
 
@@ -113,33 +113,54 @@ def compact_table(store: TableStore, table: str, key: str) -> DataFrame:
     return store.replace(table, latest_per_key(current, [key]))
 
 
-def export_table(df: DataFrame, folder: str, fmt: str) -> None:
-    """Write ``df`` to ``folder`` as Parquet, CSV with a header, or JSON Lines, replacing
-    the folder's contents.  Any other format is an error and writes nothing."""
+def export_table(df: DataFrame, folder: str, fmt: str) -> str:
+    """Write ``df`` into ``folder`` as Parquet, CSV with a header, or JSON Lines, as a new
+    export that replaces the previous one for readers; any other format is an error and
+    writes nothing.
+
+    Each export goes to its own version folder and becomes current when its
+    commit marker appears, so nothing already in ``folder`` is deleted and a
+    reader never sees a half-written export.  Returns the version folder.
+    """
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"unsupported export format {fmt!r}; use one of {EXPORT_FORMATS}")
-    writer = df.write.mode("overwrite")
+    store = TableStore(df.sparkSession, folder)
+    version = new_version()
+    path = f"{folder.rstrip('/')}/{version}"
+    writer = df.write.mode("errorifexists")
     if fmt == "parquet":
-        writer.parquet(folder)
+        writer.parquet(path)
     elif fmt == "csv":
         (writer.option("header", True).option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
          .option("escape", '"').option("emptyValue", '""')
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
-        writer.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("ignoreNullFields", False).json(folder)
+        writer.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("ignoreNullFields", False).json(path)
+    store.commit_marker(f"{folder.rstrip('/')}/_exports/{version}")
+    return path
+
+
+def current_export(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed export folder inside ``folder`` (None when there is none)."""
+    names = list_names(spark, f"{folder.rstrip('/')}/_exports")
+    return f"{folder.rstrip('/')}/{max(names)}" if names else None
 
 
 def read_export(spark: SparkSession, folder: str, fmt: str, schema_of: DataFrame | str) -> DataFrame:
-    """Read an export back under the given schema (a DataFrame's or a DDL string)."""
+    """Read the current export in ``folder`` back under the given schema (a DataFrame's or
+    a DDL string)."""
+    if fmt not in EXPORT_FORMATS:
+        raise ValueError(f"unsupported export format {fmt!r}; use one of {EXPORT_FORMATS}")
+    path = current_export(spark, folder)
+    if path is None:
+        raise ValueError(f"no export in {folder!r}")
     struct = schema_of.schema if isinstance(schema_of, DataFrame) else schema_of
     reader = spark.read.schema(struct)
     if fmt == "parquet":
-        return reader.parquet(folder)
+        return reader.parquet(path)
     if fmt == "csv":
         return (reader.option("header", True).option("multiLine", True).option("escape", '"')
                 .option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("emptyValue", "")
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .csv(folder))
-    if fmt == "json":
-        return reader.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(folder)
-    raise ValueError(f"unsupported export format {fmt!r}; use one of {EXPORT_FORMATS}")
+                .csv(path))
+    return reader.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(path)

@@ -128,10 +128,19 @@ def write_parquet(
     writer.parquet(path)
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, jpath = _hadoop(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
+
+
 class TableStore:
     """Named, versioned Parquet tables under one shared root."""
 
@@ -172,6 +181,11 @@ class TableStore:
         fs, marker = _hadoop(self.spark, f"{self.table_dir(name)}/{_COMMITS}/{version}")
         fs.create(marker, False).close()
 
+    def commit_marker(self, path: str) -> None:
+        """Create an empty marker file (creation fails if it already exists)."""
+        fs, marker = _hadoop(self.spark, path)
+        fs.create(marker, False).close()
+
     def path(self, name: str) -> str | None:
         """Folder of the current version (for whole-table versions)."""
         version = self.current_version(name)
@@ -216,7 +230,7 @@ class TableStore:
         inside the version folder under ``_<name>``; Spark's readers skip such
         folders, and they commit together with the data.
         """
-        version = _new_version()
+        version = new_version()
         path = self._version_dir(name, version)
         write_parquet(df, path, partition_by, cluster_by, mode="errorifexists")
         for sidecar, side_df in (sidecars or {}).items():
@@ -244,8 +258,8 @@ class TableStore:
         manifest = None if version is None else self._manifest(name, version)
         if version is not None and manifest is None:
             raise ValueError(f"table {name!r} was not written with partition manifests")
-        new_version = _new_version()
-        path = self._version_dir(name, new_version)
+        created = new_version()
+        path = self._version_dir(name, created)
         if version is None:
             rows, kept_folders = delta, {}
         else:
@@ -265,8 +279,8 @@ class TableStore:
         for sidecar, side_df in (sidecars or {}).items():
             side_df.write.mode("errorifexists").parquet(f"{path}/_{sidecar}")
         folders = dict(kept_folders)
-        folders.update({folder: new_version for folder in self._partition_folders(name, new_version)})
-        self._commit(name, new_version, {"schema": rows.schema.json(), "partition_column": partition_col,
+        folders.update({folder: created for folder in self._partition_folders(name, created)})
+        self._commit(name, created, {"schema": rows.schema.json(), "partition_column": partition_col,
                                          "partitions": folders})
         return self.read(name)
 
