@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelkit.plans import features, quality, staging, warehouse
 from parcelkit.sources import landing
 from parcelkit.sources.raw import read_raw, table_path
-from parcelkit.sources.store import TableStore, path_exists
+from parcelkit.sources.store import TableStore, list_names, new_version, path_exists
 
 STEPS = ["load", "stage", "dimensions", "facts", "model_tests", "quality", "features"]
 
@@ -34,12 +34,15 @@ class DailyBuild:
         self.log_dir = f"{store.root}/_runs/{run_id}"
 
     def _done(self, step: str) -> bool:
-        return path_exists(self.spark, f"{self.log_dir}/{step}/_SUCCESS")
+        return any(name.startswith(f"{step}.") and path_exists(self.spark, f"{self.log_dir}/{name}/_SUCCESS")
+                   for name in list_names(self.spark, self.log_dir))
 
     def _record(self, step: str, tables: dict[str, DataFrame]) -> None:
+        """Log a completed step in a folder of its own; an attempt that died before its
+        log was committed leaves no _SUCCESS marker and is ignored."""
         rows = [(step, name, datetime.now(timezone.utc)) for name in tables]
         log = self.spark.createDataFrame(rows, "step STRING, table_name STRING, completed_at TIMESTAMP")
-        log.coalesce(1).write.mode("overwrite").parquet(f"{self.log_dir}/{step}")
+        log.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_dir}/{step}.{new_version()}")
 
     def read(self, name: str) -> DataFrame:
         df = self.store.read(name)
@@ -51,7 +54,9 @@ class DailyBuild:
         for step in STEPS:
             if not self._done(step):
                 self._record(step, getattr(self, f"step_{step}")())
-        return self.spark.read.parquet(f"{self.log_dir}/*").orderBy("completed_at", "step", "table_name")
+        done = [f"{self.log_dir}/{name}" for name in list_names(self.spark, self.log_dir)
+                if path_exists(self.spark, f"{self.log_dir}/{name}/_SUCCESS")]
+        return self.spark.read.parquet(*done).orderBy("completed_at", "step", "table_name")
 
     # Steps --------------------------------------------------------------
 
@@ -117,7 +122,8 @@ class DailyBuild:
         ri = quality.referential_integrity(stg_p, self.read("stg_customers"), stg_e)
         report = quality.quality_report(pq, eq, ri, self.as_of)
         stored = self.store.append("quality_reports", report.withColumn("run_id", F.lit(self.run_id)))
-        quality.report_json(report).write.mode("overwrite").text(f"{self.store.root}/_published/{self.run_id}/quality_report")
+        quality.report_json(report).write.mode("errorifexists").text(
+            f"{self.store.root}/_published/{self.run_id}/quality_report.{new_version()}")
         return {"quality_reports": stored}
 
     def step_features(self) -> dict[str, DataFrame]:
