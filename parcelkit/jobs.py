@@ -662,6 +662,11 @@ def vehicle_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.vehicle_utilization(m.stg_tracking_events, staging.stg_vehicles(m.raw.vehicles))
 
 
+def delay_attribution(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return operations.delay_attribution(m.fact_deliveries, m.stg_tracking_events, rules.weather_impact(m.raw.weather))
+
+
 def weather_on_scan_days(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     m = ShipmentModels(spark, source_dir, as_of)
     return operations.weather_on_scan_days(rules.weather_impact(m.raw.weather), m.stg_tracking_events,

@@ -48,6 +48,8 @@ KEYED_JOBS = {
     "late_scan_lag_repair": ["event_id"], "vehicle_utilization": ["vehicle_id"],
     "status_summary": ["status"], "quality_report": None,
     "customer_lifetime_cohorts": ["cohort_month", "months_since_first"],
+    "delay_attribution": ["origin_region", "destination_region", "service_type", "week_start", "cause_kind",
+                          "cause"],
 }
 
 ONE_ROW = {"packages_quality", "events_quality", "referential_integrity", "dataset_summary", "delivery_summary",

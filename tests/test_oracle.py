@@ -86,6 +86,7 @@ CASES = {
                                        features.ROUTE_TRANSIT_QUANTILES_APPROX_SQL),
     "get_route_features": (jobs.get_route_features, serving.GET_ROUTE_FEATURES_SQL),
     "warehouse_model_tests": (jobs.warehouse_model_tests, quality.WAREHOUSE_MODEL_TESTS_SQL),
+    "delay_attribution": (jobs.delay_attribution, operations.DELAY_ATTRIBUTION_SQL),
     "transit_and_sign_checks": (jobs.transit_and_sign_checks, quality.TRANSIT_AND_SIGN_CHECKS_SQL),
     "package_snapshot_as_of": (jobs.package_snapshot_as_of, staging.PACKAGE_SNAPSHOT_AS_OF_SQL),
     "load_raw_packages": (jobs.load_raw_packages, staging.LOAD_RAW_PACKAGES_SQL),
