@@ -11,7 +11,9 @@ of at least 0.8.  The join is exact:
    the pigeonhole principle linked sets agree in a block, and even in one of
    each set's first blocks under a common order.  Those become join keys.
 2. Sets that share a key are compared with their neighbour in the key's list,
-   and true links are joined to components.
+   and true links are joined to components.  Bit sketches in which a shingle
+   flips one bit come first: their Hamming distance is at most the symmetric
+   difference, so pairs with a larger one are out.  The rest compare shingles.
 3. Within a key's list, only sets of different components can still add a
    link that matters.  All such pairs are compared too.  Large groups of near
    copies have become one component by then, so they never meet all to all.
@@ -25,10 +27,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from parcelkit.llm.graph import components
-from parcelkit.llm.shingles import mix, set_ids, shingle_sets, slices
+from parcelkit.llm.shingles import mix, parity_sketches, set_ids, shingle_sets, slices
 from parcelkit.llm.tables import broadcast_small, stored
 
 #: Smallest sizes of the bands' smaller sets; each band reaches half as far again.
@@ -87,7 +89,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             rows, hashes, counts = shingle_sets(part.column(1))
             ids = pa.array(set_ids(rows, hashes, counts).view(np.int64), mask=counts == 0)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), ids], names=["id", "n_shingles", "set_id"])
+            words, starts = parity_sketches(rows, hashes, counts)
+            sketches = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), ids, sketches],
+                                             names=["id", "n_shingles", "set_id", "sketch"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +132,31 @@ def _linked(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= 80 * (a + b - shared)
 
 
-def _true_links(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets with a similarity of at least 0.8."""
-    one = shingles.toDF("a", "of_a")
-    other = shingles.toDF("b", "of_b")
+def _may_be_linked(a: str, b: str) -> Column:
+    """Whether sketch_a and sketch_b differ in few enough bits for sets of n_a and n_b shingles."""
+    longer = F.size(a) > F.size(b)
+    short, long = F.when(longer, F.col(b)).otherwise(F.col(a)), F.when(longer, F.col(a)).otherwise(F.col(b))
+    differing = F.aggregate(F.transform(short, lambda word, i: F.bit_count(
+        word.bitwiseXOR(F.get(long, i)).bitwiseXOR(
+            F.when(F.size(long) > F.size(short), F.get(long, i + F.size(short))).otherwise(F.lit(0).cast("long"))))),
+        F.lit(0), lambda total, bits: total + bits)
+    return differing <= F.floor((F.col("n_a") + F.col("n_b")) / 9)
+
+
+def _true_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """The pairs (a, b) of sets with a similarity of at least 0.8, by their shingles.
+
+    Each set's shingles are read from one of the documents that have it.
+    """
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    readers = sets.join(wanted, "set_id", "left_semi").select(F.col("first_id").alias(id_col)).distinct()
+    readers = broadcast_small(stored(readers, "documents-to-compare"), max_rows=1_000_000)
+    shingles = docs.join(readers, id_col, "left_semi").select(F.col(text_col).alias("text")).mapInArrow(
+        _shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    shingles = stored(shingles, "shingles")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(one, "a").join(other, "b").where(_linked(shared, F.size("of_a"), F.size("of_b"))).select("a", "b")
+    return (pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
+            .where(_linked(shared, F.size("of_a"), F.size("of_b"))).select("a", "b"))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,44 +167,40 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     case; shorter texts are one shingle.  Texts without words are linked with
     nothing, not even each other.  Repeated rows get equal results.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    id_type = docs.schema[id_col].dataType
     described = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _describe, StructType([StructField("id", id_type), StructField("n_shingles", LongType()),
-                               StructField("set_id", LongType())])), "shingle-counts")
+        _describe, StructType([StructField("id", docs.schema[id_col].dataType), StructField("n_shingles", LongType()),
+                               StructField("set_id", LongType()), StructField("sketch", ArrayType(LongType()))])),
+        "described")
+    sets = stored(described.where("set_id is not null").groupBy("set_id").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "sets")
 
     lists = stored(
-        texts.mapInArrow(_keys, "key long, set_id long").repartition("key").sortWithinPartitions("key", "set_id")
-        .mapInArrow(_neighbours, "key long, a long, b long"), "shared-keys")
-    pairs = stored(lists.select("a", "b").distinct(), "candidates")
-
-    # the shingles of the sets that have candidates, each read from one document
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    readers = described.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias(id_col)).select(id_col)
-    readers = broadcast_small(stored(readers, "documents-to-compare"), max_rows=1_000_000)
-    shingles = stored(
-        docs.join(readers, id_col, "left_semi").select(F.col(text_col).alias("text"))
-        .mapInArrow(_shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
-    links = stored(_true_links(pairs, shingles), "links")
-    roots = components(links)
+        docs.select(F.col(text_col).alias("text")).mapInArrow(_keys, "key long, set_id long")
+        .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "key long, a long, b long"),
+        "shared-keys")
+    one, other = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+                  for x in "ab")
+    pairs = stored(lists.select("a", "b").distinct().join(one, "a").join(other, "b").where(
+        _may_be_linked("sketch_a", "sketch_b")).select("a", "b"), "candidates")
+    roots = components(_true_links(docs, sets, pairs, text_col, id_col))
 
     # pairs under one key that are still in different components
     members = lists.select("key", F.col("a").alias("set_id")).union(lists.select("key", "b")).distinct()
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "set_id", F.coalesce("root", "set_id").alias("root"))
-    sizes = shingles.select("set_id", F.size("shingles").alias("n"))
     divided = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low <> high").select("key")
-    placed = stored(placed.join(divided, "key").join(sizes, "set_id").select("key", "set_id", "root", "n"), "divided-lists")
-    left, right = placed.toDF("key", "a", "root_a", "n_a"), placed.toDF("key", "b", "root_b", "n_b")
-    across = left.join(right, "key").where("root_a < root_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").select(
+    placed = stored(placed.join(divided, "key").join(sets, "set_id").select("key", "set_id", "root", "n", "sketch"),
+                    "divided-lists")
+    left, right = placed.toDF("key", "a", "root_a", "n_a", "sketch_a"), placed.toDF("key", "b", "root_b", "n_b", "sketch_b")
+    near = F.expr("root_a < root_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a") & _may_be_linked("sketch_a", "sketch_b")
+    across = left.join(right, (left["key"] == right["key"]) & near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _true_links(across.join(pairs, ["a", "b"], "left_anti"), shingles)
-    more = stored(more, "late-links")
-    if more.head(1):
-        roots = components(roots.toDF("a", "b").union(more))
+    across = stored(across.join(pairs, ["a", "b"], "left_anti"), "late-candidates")
+    if across.head(1):
+        roots = components(roots.toDF("a", "b").union(_true_links(docs, sets, across, text_col, id_col)))
 
-    firsts = described.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("first")).join(
+    firsts = sets.select("set_id", F.col("first_id").alias("first")).join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     firsts = stored(firsts, "set-components")
     smallest = firsts.groupBy("root").agg(F.min("first").alias("component_id"))

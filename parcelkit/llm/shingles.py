@@ -91,7 +91,8 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found_rows.append(short)
         found.append(sum((words[firsts[short] + k] * powers[k] for k in range(size)), np.full(len(short), size, np.uint64)))
     keys = np.concatenate(found_rows).astype(np.uint64) << HASH_BITS | mix(np.concatenate(found)) >> np.uint64(ROW_BITS)
-    keys = np.unique(keys)
+    keys.sort()
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
     rows = (keys >> HASH_BITS).astype(np.int64)
     return rows, keys & np.uint64((1 << int(HASH_BITS)) - 1), np.bincount(rows, minlength=len(texts))
 
@@ -101,3 +102,19 @@ def set_ids(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndar
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes, 1), dtype=np.uint64)])
     ends = np.cumsum(counts)
     return np.where(counts > 0, mix(total[ends] - total[ends - counts] + counts.astype(np.uint64), 2), np.uint64(0))
+
+
+def parity_sketches(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bit sketches of each row's set as 64-bit words, and where each sketch begins.
+
+    Every shingle flips one bit, so two sketches differ in at most as many bits
+    as the sets have shingles that are not in both.  A sketch has a power of two
+    of words and about as many bits as the set has shingles; halves of a longer
+    one, taken by exclusive or, are the set's sketch of half the length.
+    """
+    sizes = 1 << np.ceil(np.log2(np.maximum(counts / 64, 1))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    spread = mix(hashes, 7)
+    word = (spread >> np.uint64(6)).astype(np.int64) & (sizes[rows] - 1)
+    flips = np.bincount((starts[rows] + word) * 64 + (spread & np.uint64(63)).astype(np.int64), minlength=64 * int(starts[-1]))
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").view(np.int64), starts
