@@ -107,15 +107,15 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each two different sets that follow each other under one key, from rows sorted by key and set."""
+    """Each two different sets that follow each other under one key; equal sets lie together."""
     last_key, last_set = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
         keys = np.concatenate([last_key, batch.column(0).to_numpy()])
         sets = np.concatenate([last_set, batch.column(1).to_numpy()])
         at = np.flatnonzero((keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1]))
         if len(at):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(sets[at]), pa.array(sets[at + 1])],
-                                             names=["key", "a", "b"])
+            a, b = np.minimum(sets[at], sets[at + 1]), np.maximum(sets[at], sets[at + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(a), pa.array(b)], names=["key", "a", "b"])
         last_key, last_set = keys[-1:], sets[-1:]
 
 
@@ -174,9 +174,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = stored(described.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "sets")
 
+    # every key has an order of its own, so a set meets other neighbours under each of its keys
     lists = stored(
         docs.select(F.col(text_col).alias("text")).mapInArrow(_keys, "key long, set_id long")
-        .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "key long, a long, b long"),
+        .repartition("key").sortWithinPartitions("key", F.xxhash64("set_id", "key"), "set_id").mapInArrow(_neighbours, "key long, a long, b long"),
         "shared-keys")
     one, other = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
                   for x in "ab")

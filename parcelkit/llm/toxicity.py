@@ -90,15 +90,22 @@ def kernel_sums(words: list[str], weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def spectrum(word: str) -> np.ndarray:
-    """The word in the space of all triples; kernel(a, b) is the product of two spectra."""
-    out = np.zeros(CLASSES**3)
-    for _, letters in word_classes([word]):
+def spectra(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The triples that the words have, and each word's weights of them.
+
+    kernel(a, b) is the product of two rows.
+    """
+    found = [np.empty((3, 0))]
+    for rows, letters in word_classes(words):
+        scale = scaled_lengths(letters)
         for codes, weight in triples(letters):
-            np.add.at(out, codes.ravel(), weight)
-        out /= scaled_lengths(letters)[0]
-    out[0] = 0
-    return out
+            row, column = np.nonzero(codes)
+            found.append(np.stack([rows[row], codes[row, column], weight / scale[row]]))
+    row, code, weight = np.concatenate(found, axis=1)
+    known, place = np.unique(code.astype(np.int64), return_inverse=True)
+    out = np.zeros((len(words), len(known)))
+    np.add.at(out, (row.astype(np.int64), place), weight)
+    return known, out
 
 
 def spaced_out(texts: list[str | None]) -> list[str | None]:
@@ -219,22 +226,24 @@ def fit_toxic_words(
     suspects = np.flatnonzero((in_toxic > 0) & (in_clean == 0))
     suspects = suspects[np.argsort(-in_toxic[suspects], kind="stable")][:words_per_side]
     chosen = np.unique(np.concatenate([suspects[:landmarks // 2], draw(clean, landmarks - landmarks // 2)]))
-    spectra = np.stack([spectrum(words[i]) for i in chosen]).astype(np.float32)
-    values, vectors = np.linalg.eigh((spectra @ spectra.T).astype(np.float64))
+    known, of_landmarks = spectra([words[i] for i in chosen])
+    place = np.full(CLASSES**3, -1)
+    place[known] = np.arange(len(known))
+    values, vectors = np.linalg.eigh(of_landmarks @ of_landmarks.T)
     sound = values > 1e-6 * values[-1]
     whiten = vectors[:, sound] / np.sqrt(values[sound])
-    basis = (whiten.T @ spectra).astype(np.float32)
+    basis = np.ascontiguousarray((whiten.T @ of_landmarks).T.astype(np.float32))  # one row a triple
 
     def features(which: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(which), len(basis)))
+        out = np.zeros((len(which), basis.shape[1]))
         for rows, letters in word_classes([words[i] for i in which]):
             for at in range(0, len(rows), 500):
                 part = letters[at:at + 500]
                 for codes, weight in triples(part):
-                    row, column = np.nonzero(codes)
+                    row, column = np.nonzero(place[codes] >= 0)
                     if len(row):
                         starts = np.flatnonzero(np.diff(row, prepend=-1))
-                        gathered = np.add.reduceat(basis.T[codes[row, column]], starts, axis=0)
+                        gathered = np.add.reduceat(basis[place[codes[row, column]]], starts, axis=0)
                         out[rows[at + row[starts]]] += weight * gathered
                 out[rows[at:at + 500]] /= scaled_lengths(part)[:, None]
         return out
@@ -248,8 +257,8 @@ def fit_toxic_words(
         signs = np.repeat([-1.0, 1.0], [len(clean), len(for_toxic)])
         costs = cost * np.concatenate([np.full(len(clean), 1 / len(clean)), importance / importance.sum()])
         direction, bias = _fit_linear(inputs, signs, costs)
-        weights = direction @ basis
-        weights[0] = 0
+        weights = np.zeros(CLASSES**3)
+        weights[known] = basis @ direction
         scores = kernel_sums(words, weights) + bias
         # words of clean texts that still look toxic are learned from as well
         hard = np.flatnonzero(in_clean > 0)
