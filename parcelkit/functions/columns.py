@@ -130,3 +130,15 @@ def map_lookup(mapping: dict, key: Column, default=None) -> Column:
 
 def in_set(c: Column, values: Iterable) -> Column:
     return c.isin(list(values))
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether a text is exactly one JSON object: nothing after it, no single-quoted names."""
+    text = F.col(text) if isinstance(text, str) else text
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def days_before(instant: Column, days: int) -> Column:
+    """The instant that many times 24 hours earlier, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(instant) - days * 86_400_000_000)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from parcelkit.functions import lookups
 from parcelkit.functions.columns import (
     count_where,
+    days_before,
     days_between,
     ladder,
     ratio,
@@ -37,7 +38,7 @@ LANE = ["origin_region", "destination_region", "service_type"]
 
 
 def _since(ts_col: str, days: int, as_of) -> Column:
-    return F.col(ts_col) >= ts_literal(as_of) - F.expr(f"INTERVAL {days} DAYS")
+    return F.col(ts_col) >= days_before(ts_literal(as_of), days)
 
 
 def _lane_join(rows: DataFrame, stats: DataFrame) -> DataFrame:

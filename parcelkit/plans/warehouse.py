@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import (
     count_where,
+    days_before,
     days_between,
     ratio,
     surrogate_key,
@@ -145,7 +146,7 @@ LEFT JOIN l t ON p.destination_location_id = t.location_id
 
 
 def _since(days: int, as_of) -> Column:
-    return F.col("created_at") >= ts_literal(as_of) - F.expr(f"INTERVAL {days} DAYS")
+    return F.col("created_at") >= days_before(ts_literal(as_of), days)
 
 
 def customer_metrics(stg_customers: DataFrame, stg_packages: DataFrame,

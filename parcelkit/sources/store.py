@@ -260,6 +260,10 @@ class TableStore:
             raise ValueError(f"table {name!r} was not written with partition manifests")
         created = new_version()
         path = self._version_dir(name, created)
+        # the delta is computed once: the partitions it touches and the rows written must agree
+        delta_path = scratch_dir(self.spark, "delta")
+        delta.write.parquet(delta_path)
+        delta = self.spark.read.schema(delta.schema).parquet(delta_path)
         if version is None:
             rows, kept_folders = delta, {}
         else:
@@ -278,8 +282,10 @@ class TableStore:
         write_parquet(rows, path, [partition_col], cluster_by, mode="errorifexists")
         for sidecar, side_df in (sidecars or {}).items():
             side_df.write.mode("errorifexists").parquet(f"{path}/_{sidecar}")
-        folders = dict(kept_folders)
-        folders.update({folder: created for folder in self._partition_folders(name, created)})
+        written = self._partition_folders(name, created)
+        if lost := sorted(set(written) & set(kept_folders)):
+            raise RuntimeError(f"table {name!r}: the upsert would drop stored rows of {lost[:5]}")
+        folders = kept_folders | {folder: created for folder in written}
         self._commit(name, created, {"schema": rows.schema.json(), "partition_column": partition_col,
                                          "partitions": folders})
         return self.read(name)
@@ -289,5 +295,7 @@ class TableStore:
         path = self.path(name)
         if path is None:
             return self.replace(name, df, partition_by)
+        if self._manifest(name, self.current_version(name)) is not None:
+            raise ValueError(f"table {name!r} is kept by partition: add rows with upsert_partitions")
         write_parquet(df, path, partition_by, mode="append")
         return self.spark.read.parquet(path)
