@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from parcelkit.llm.graph import components
-from parcelkit.llm.shingles import mix, parity_sketches, set_ids, shingle_sets, slices
+from parcelkit.llm.shingles import LEAST_WORDS, mix, parity_sketches, set_ids, shingle_sets, slices
 from parcelkit.llm.tables import broadcast_small, stored
 
 #: Smallest sizes of the bands' smaller sets; each band reaches half as far again.
@@ -43,6 +43,9 @@ BAND_ENDS = (BANDS[1:] - 1) * 5 // 4
 #: One more than the shingles that linked sets of a band can differ in.
 BLOCKS = (BANDS[1:] - 1 + BAND_ENDS) // 9 + 1
 
+#: Every sketch's shortest form: of the same length for all sets, so lists can hold it for each member.
+SHORT_SKETCH = StructType([StructField(f"word_{k}", LongType()) for k in range(LEAST_WORDS)])
+
 
 def _as_long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))
@@ -91,8 +94,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = pa.array(set_ids(rows, hashes, counts).view(np.int64), mask=counts == 0)
             words, starts = parity_sketches(rows, hashes, counts)
             sketches = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), ids, sketches],
-                                             names=["id", "n_shingles", "set_id", "sketch"])
+            folded = np.bitwise_xor.reduceat(words.reshape(-1, LEAST_WORDS), starts[:-1] // LEAST_WORDS, axis=0)
+            short = pa.StructArray.from_arrays([pa.array(column) for column in folded.T], SHORT_SKETCH.names)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), ids, sketches, short],
+                                             names=["id", "n_shingles", "set_id", "sketch", "short"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +137,11 @@ def _linked(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= 80 * (a + b - shared)
 
 
+def _most_differing() -> Column:
+    """The shingles that linked sets of n_a and n_b shingles differ in at most."""
+    return F.floor((F.col("n_a") + F.col("n_b")) / 9)
+
+
 def _may_be_linked(a: str, b: str) -> Column:
     """Whether sketch_a and sketch_b differ in few enough bits for sets of n_a and n_b shingles."""
     longer = F.size(a) > F.size(b)
@@ -140,7 +150,14 @@ def _may_be_linked(a: str, b: str) -> Column:
         word.bitwiseXOR(F.get(long, i)).bitwiseXOR(
             F.when(F.size(long) > F.size(short), F.get(long, i + F.size(short))).otherwise(F.lit(0).cast("long"))))),
         F.lit(0), lambda total, bits: total + bits)
-    return differing <= F.floor((F.col("n_a") + F.col("n_b")) / 9)
+    return differing <= _most_differing()
+
+
+def _sketched_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be linked by their sets' whole sketches."""
+    one, other = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+                  for x in "ab")
+    return pairs.join(one, "a").join(other, "b").where(_may_be_linked("sketch_a", "sketch_b")).select("a", "b")
 
 
 def _true_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text_col: str, id_col: str) -> DataFrame:
@@ -169,20 +186,19 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     described = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _describe, StructType([StructField("id", docs.schema[id_col].dataType), StructField("n_shingles", LongType()),
-                               StructField("set_id", LongType()), StructField("sketch", ArrayType(LongType()))])),
+                               StructField("set_id", LongType()), StructField("sketch", ArrayType(LongType())),
+                               StructField("short", SHORT_SKETCH)])),
         "described")
     sets = stored(described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "sets")
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
+        F.first("short").alias("short")), "sets")
 
     # every key has an order of its own, so a set meets other neighbours under each of its keys
     lists = stored(
         docs.select(F.col(text_col).alias("text")).mapInArrow(_keys, "key long, set_id long")
         .repartition("key").sortWithinPartitions("key", F.xxhash64("set_id", "key"), "set_id").mapInArrow(_neighbours, "key long, a long, b long"),
         "shared-keys")
-    one, other = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-                  for x in "ab")
-    pairs = stored(lists.select("a", "b").distinct().join(one, "a").join(other, "b").where(
-        _may_be_linked("sketch_a", "sketch_b")).select("a", "b"), "candidates")
+    pairs = stored(_sketched_pairs(lists.select("a", "b").distinct(), sets), "candidates")
     roots = components(_true_links(docs, sets, pairs, text_col, id_col))
 
     # pairs under one key that are still in different components
@@ -191,13 +207,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "key", "set_id", F.coalesce("root", "set_id").alias("root"))
     divided = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low <> high").select("key")
-    placed = stored(placed.join(divided, "key").join(sets, "set_id").select("key", "set_id", "root", "n", "sketch"),
+    placed = stored(placed.join(divided, "key").join(sets, "set_id").select("key", "set_id", "root", "n", "short"),
                     "divided-lists")
-    left, right = placed.toDF("key", "a", "root_a", "n_a", "sketch_a"), placed.toDF("key", "b", "root_b", "n_b", "sketch_b")
-    near = F.expr("root_a < root_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a") & _may_be_linked("sketch_a", "sketch_b")
+    left, right = placed.toDF("key", "a", "root_a", "n_a", "short_a"), placed.toDF("key", "b", "root_b", "n_b", "short_b")
+    differing = sum((F.bit_count(F.col("short_a")[word].bitwiseXOR(F.col("short_b")[word])) for word in SHORT_SKETCH.names), F.lit(0))
+    near = F.expr("root_a < root_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a") & (differing <= _most_differing())
     across = left.join(right, (left["key"] == right["key"]) & near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = stored(across.join(pairs, ["a", "b"], "left_anti"), "late-candidates")
+    across = stored(_sketched_pairs(across.join(pairs, ["a", "b"], "left_anti"), sets), "late-candidates")
     if across.head(1):
         roots = components(roots.toDF("a", "b").union(_true_links(docs, sets, across, text_col, id_col)))
 

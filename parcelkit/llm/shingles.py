@@ -17,6 +17,9 @@ HASH_BITS = np.uint64(64 - ROW_BITS)
 #: Longer words are hashed one by one.
 SHORT_WORD = 64
 
+#: Words of 64 bits in the shortest parity sketches.
+LEAST_WORDS = 16
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint64)
@@ -109,10 +112,11 @@ def parity_sketches(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray) ->
 
     Every shingle flips one bit, so two sketches differ in at most as many bits
     as the sets have shingles that are not in both.  A sketch has a power of two
-    of words and about as many bits as the set has shingles; halves of a longer
-    one, taken by exclusive or, are the set's sketch of half the length.
+    of words, LEAST_WORDS or more, and at least four bits for each shingle, so
+    that few flips cancel out.  Halves of a longer one, taken by exclusive or,
+    are the set's sketch of half the length.
     """
-    sizes = 1 << np.ceil(np.log2(np.maximum(counts / 64, 1))).astype(np.int64)
+    sizes = LEAST_WORDS << np.ceil(np.log2(np.maximum(counts * 4 / (64 * LEAST_WORDS), 1))).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     spread = mix(hashes, 7)
     word = (spread >> np.uint64(6)).astype(np.int64) & (sizes[rows] - 1)

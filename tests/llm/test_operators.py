@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 
 from parcelkit.llm import (
-    bpe, extraction, language, mixing, near_duplicates, outliers, sharding, token_counts, top_k, toxicity,
+    bpe, extraction, language, mixing, near_duplicates, outliers, sharding, shingles, token_counts, top_k, toxicity,
 )
 from parcelkit.llm.vocabulary import SPLIT_PATTERN, read_pieces, read_ranks, tokenizer_file
 
@@ -71,6 +71,20 @@ def test_block_keys_meet_for_every_linked_pair():
         assert not changed or set(keys[rows == 0]) & set(keys[rows == 1])
 
 
+def test_sketches_never_differ_more_than_sets():
+    rng = np.random.default_rng(3)
+    for size, changed in [(1, 0), (7, 1), (250, 30), (257, 40), (5000, 700)]:
+        one = rng.integers(0, 2**54, size, dtype=np.uint64)
+        other = np.concatenate([one[changed:], rng.integers(0, 2**54, changed, dtype=np.uint64)])
+        sketches, starts = shingles.parity_sketches(np.repeat([0, 1], size), np.concatenate([one, other]), np.array([size, size]))
+        pair = [sketches[starts[k]:starts[k + 1]] for k in (0, 1)]
+        whole = int(np.bitwise_count((pair[0] ^ pair[1]).view(np.uint64)).sum())
+        folded = [np.bitwise_xor.reduce(words.reshape(-1, shingles.LEAST_WORDS)) for words in pair]
+        short = int(np.bitwise_count((folded[0] ^ folded[1]).view(np.uint64)).sum())
+        assert short <= whole <= 2 * changed
+        assert whole > changed or not changed
+
+
 def test_tree_encoding_equals_plain_encoding(docs, rows, monkeypatch):
     content = open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb").read()
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(content), special_tokens={})
