@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Each label's ids are ranked in so many parts first.
+PARTS = 64
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, per_label: int, max_chars: int
@@ -15,10 +18,15 @@ def labelled_sample(
     are not used, nor are texts of over max_chars characters, so the sample
     fits the memory of one process whatever the corpus holds.
     """
-    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    order = [F.xxhash64("id"), F.col("id")]
+    # the first of a label are among the first of its parts, so no task sorts a whole label
+    first_of_part = Window.partitionBy("label", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS))).orderBy(*order)
+    first = Window.partitionBy("label").orderBy(*order)
     chosen = (
         labels.where("id is not null and label is not null").dropDuplicates(["id"])
         .join(docs.where(F.length(text_col).between(1, max_chars)).select(F.col(id_col).alias("id")).distinct(), "id")
+        .withColumn("place", F.row_number().over(first_of_part))
+        .where(F.col("place") <= per_label)
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= per_label)
         .select("id", "label")
