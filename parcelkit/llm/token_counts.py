@@ -1,14 +1,18 @@
 """Token counts of whole texts under a unigram model of a public vocabulary.
 
-A text's pre-tokens are its words with a leading "▁".  The distinct ones of a
-slice of texts form a trie, and the best segmentation's score is computed once
-for every trie node: it depends only on the path above, so all words with a
-common prefix share the work.  A word's last node holds its number of pieces.
+Every character counts: a text is taken in its own case, with one space before
+it and "▁" for each space.  It is cut into pre-tokens where no piece of the
+vocabulary can lie across the cut, so their best segmentations together are the
+text's.  The distinct ones of a slice of texts form a trie, and the best
+segmentation's score is computed once for every trie node: it depends only on
+the path above, so all pre-tokens with a common prefix share the work.  A
+pre-token's last node holds its number of pieces.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -21,6 +25,8 @@ from parcelkit.llm.words import letter_matrices, map_texts, number_words, sums
 
 #: A letter that is no piece is spelt in UTF-8 bytes, each at this score.
 BYTE_SCORE = -18.0
+#: Fills letter matrices after a pre-token's end; no character has this code.
+END = 0xFFFFFFFF
 
 
 def zipf_scores(pieces: Iterable[str]) -> dict[str, float]:
@@ -39,14 +45,24 @@ class TokenCounter:
         self.table = PieceTable(list(scores))
         self.scores = np.array([*scores.values(), -np.inf])
         self.longest = max(map(len, scores), default=1)
+        if across := [piece for piece in scores if re.search("[^▁]▁", piece)]:
+            raise ValueError(f"pieces that go on after a word's end: {across[:5]}")
+        # line breaks, tabs and zeros are cut off unless the vocabulary has pieces with them
+        alone = "".join(x for x in "\n\t\0" if not any(x in piece for piece in scores))
+        self.pattern = re.compile(f"▁*[^▁{alone}]+|▁+" + (f"|[{alone}]+" if alone else ""))
+
+    def pre_tokens(self, text: str) -> list[str]:
+        """The text in parts: spaces with the letters after them, and runs of line breaks, tabs and zeros."""
+        return self.pattern.findall("▁" + text.replace(" ", "▁"))
 
     def count(self, words: list[str]) -> np.ndarray:
-        """The number of pieces in each word's best segmentation.
+        """The number of pieces in each pre-token's best segmentation.
 
         Of equal scores, the one with the shorter last piece wins.
         """
         out = np.zeros(len(words), np.int64)
-        for rows, lengths, letters in letter_matrices(["▁" + word for word in words]):
+        for rows, lengths, letters in letter_matrices(words):
+            letters = np.where(np.arange(letters.shape[1]) < lengths[:, None], letters, np.uint32(END))
             order = np.lexsort(letters.T[::-1])
             out[rows[order]] = self._walk(letters[order], lengths[order])
         return out
@@ -101,13 +117,14 @@ def count_tokens(
 ) -> DataFrame:
     """The kept columns, n_words and n_tokens (long) of every whole text.
 
-    Texts are lower-cased; words are what white space separates.  A null or
-    empty text has 0 of both; repeated rows are counted alike.
+    Words are what white space separates; tokens cover every character, white
+    space too.  A null or empty text has 0 of both; repeated rows are counted alike.
     """
     counter = TokenCounter(zipf_scores(pieces))
 
     def count(texts: list[str | None]) -> list[pa.Array]:
-        words, numbers, ends = number_words(texts)
-        return [pa.array(np.diff(ends, prepend=0)), pa.array(sums(counter.count(words)[numbers], ends))]
+        parts, numbers, ends = number_words(texts, counter.pre_tokens)
+        n_words = [len(text.split()) if text else 0 for text in texts]
+        return [pa.array(n_words, pa.int64()), pa.array(sums(counter.count(parts)[numbers], ends))]
 
     return map_texts(docs, text_col, keep, [StructField("n_words", LongType()), StructField("n_tokens", LongType())], count)

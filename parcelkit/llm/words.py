@@ -51,14 +51,18 @@ def map_texts(
     return docs.select(*kept, F.col(text_col).alias("_text_to_map")).mapInArrow(run, schema)
 
 
-def number_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct lower-case words, the word numbers of all texts in a row, and where each text ends.
+def lower_words(text: str) -> list[str]:
+    """What white space separates, in lower case."""
+    return text.lower().split()
 
-    Words are what white space separates.
-    """
+
+def number_words(
+    texts: list[str | None], split: Callable[[str], list[str]] = lower_words
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words, the word numbers of all texts in a row, and where each text ends."""
     numbers: dict[str, int] = defaultdict(count().__next__)
     number = numbers.__getitem__
-    found = [np.array(list(map(number, text.lower().split())), np.int64) if text else np.empty(0, np.int64)
+    found = [np.array(list(map(number, split(text))), np.int64) if text else np.empty(0, np.int64)
              for text in texts]
     ends = np.cumsum([len(x) for x in found], dtype=np.int64)
     return list(numbers), np.concatenate(found), ends

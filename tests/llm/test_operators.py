@@ -119,7 +119,32 @@ def test_token_counts_equal_best_segmentation():
 
     rng = random.Random(3)
     tried = ["".join(rng.choice("abé") for _ in range(rng.randrange(12))) for _ in range(300)]
-    assert counter.count(tried).tolist() == [best("▁" + word) for word in tried]
+    assert counter.count(["▁" + word for word in tried]).tolist() == [best("▁" + word) for word in tried]
+
+
+def test_token_counts_cover_case_and_white_space(spark):
+    pieces = read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    scores = token_counts.zipf_scores(pieces)
+
+    def best(text):
+        text = "▁" + text.replace(" ", "▁")
+        ends = [(0.0, 0)]
+        for end in range(1, len(text) + 1):
+            size = len(text[end - 1].encode())
+            options = [(ends[start][0] + scores[text[start:end]], ends[start][1] + 1)
+                       for start in range(max(0, end - 16), end) if text[start:end] in scores]
+            if text[end - 1] not in scores:
+                options.append((ends[-1][0] + size * token_counts.BYTE_SCORE, ends[-1][1] + size))
+            ends.append(max(options, key=lambda option: option[0]))
+        return ends[-1][1]
+
+    # made-up texts, some with odd white space and zeros
+    texts = ["THE ANNUAL REPORT WAS PUBLISHED", "the annual report was published", "def f(x):\n\n\tif x:\r\n        return  X  \n",
+             " ", "a\0b \0\0 a\0", "a", "Straße \u3000 中文 ①"]
+    rows = [(i, text) for i, text in enumerate([*texts, "", None])]
+    found = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), pieces).collect()
+    assert {row["doc_id"]: row["n_tokens"] for row in found} == dict(enumerate([*map(best, texts), 0, 0]))
+    assert {row["doc_id"]: row["n_words"] for row in found} == {i: len((text or "").split()) for i, text in rows}
 
 
 def test_language_scores_sum_all_segmentations():
