@@ -2,8 +2,10 @@
 
 Every text gets a vector of transformed statistics.  For each language and
 source, the minimum covariance determinant estimator finds the centre and
-shape of the most concentrated three quarters of its texts, and texts too far
-from the centre (Mahalanobis distance) are rejected.  Everything runs as
+shape of the most concentrated half of its texts, so that junk cannot shape the
+estimate until it is nearly half of a source.  The texts near that centre give
+the final estimate, and texts too far from it (Mahalanobis distance) are
+rejected.  Everything runs as
 DataFrame aggregations: one step of the estimator groups rows by their
 distance in fine bins, so the closest part of a group is a running sum over
 its bins and no group is ever sorted or held in one place.
@@ -26,8 +28,10 @@ VECTOR = ["x0", "x1", "x2", "x3", "x4"]
 #: The least standard deviation of each statistic: many texts of a group can have the same value.
 LEAST_SPREAD = [0.3, 0.1, 0.5, 0.5, 0.5]
 PAIRS = list(combinations_with_replacement(range(len(VECTOR)), 2))
-#: Median of the squared distance for five normal statistics (chi-squared).
-MEDIAN_DISTANCE = 4.35
+#: Squared distances that 97.5 % and 99.9 % of texts keep to if the five statistics are normal (chi-squared).
+NEAR, FAR = 12.83, 20.52
+#: Covariance of normal statistics over that of their closest half, and of those up to NEAR.
+HALF_FACTOR, NEAR_FACTOR = 1.91, 1.06
 #: Bins of squared distance for each factor of e.
 BINS = 16
 
@@ -82,15 +86,16 @@ def _vector() -> list[Column]:
     ]
 
 
-def _whitening(moments: DataFrame) -> DataFrame:
+def _whitening(moments: DataFrame, factor: float) -> DataFrame:
     """From each group's sums, its centre m0.. and the rows w00, w10, w11.. that turn offsets into unit spheres.
 
-    The rows are the inverse of the Cholesky factor of the covariance.
+    The rows are the inverse of the Cholesky factor of the covariance, which is
+    factor times that of the summed rows.
     """
     count, size = F.col("n"), len(VECTOR)
     out = moments.withColumns({f"m{i}": F.col(f"s{i}") / count for i in range(size)})
     out = out.withColumns({
-        f"c{j}{i}": F.col(f"s{i}{j}") / count - F.col(f"m{i}") * F.col(f"m{j}")
+        f"c{j}{i}": factor * (F.col(f"s{i}{j}") / count - F.col(f"m{i}") * F.col(f"m{j}"))
         + (F.lit(LEAST_SPREAD[i] ** 2) if i == j else F.lit(0.0)) for i, j in PAIRS})
     for j in range(size):
         done = reduce(lambda a, b: a + b, [F.col(f"l{j}{k}") ** 2 for k in range(j)], F.lit(0.0))
@@ -113,19 +118,28 @@ def _distance() -> Column:
 
 
 def _first_estimate(rows: DataFrame) -> DataFrame:
-    """Medians, and spreads from the quartiles, as if the statistics were unrelated."""
-    quartiles = rows.groupBy("_group").agg(*[
-        F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(VECTOR)])
-    spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(LEAST_SPREAD[i])) for i in range(len(VECTOR))]
-    return quartiles.select(
-        "_group", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(VECTOR))],
+    """Centre and spread of the shortest range with half of the values, as if the statistics were unrelated."""
+    steps = 50
+    found = rows.groupBy("_group").agg(*[
+        F.percentile_approx(x, [k / steps for k in range(steps + 1)], 1000).alias(f"q{i}") for i, x in enumerate(VECTOR)])
+    halves = [F.array_min(F.array(*[
+        F.struct((F.col(f"q{i}")[k + steps // 2] - F.col(f"q{i}")[k]).alias("width"),
+                 ((F.col(f"q{i}")[k + steps // 2] + F.col(f"q{i}")[k]) / 2).alias("centre"))
+        for k in range(steps // 2 + 1)])).alias(f"h{i}") for i in range(len(VECTOR))]
+    spread = [F.greatest(F.col(f"h{i}.width") / 1.35, F.lit(LEAST_SPREAD[i])) for i in range(len(VECTOR))]
+    return found.select("_group", *halves).select(
+        "_group", *[F.col(f"h{i}.centre").alias(f"m{i}") for i in range(len(VECTOR))],
         *[(1 / spread[i] if i == j else F.lit(0.0)).alias(f"w{j}{i}") for i, j in PAIRS])
 
 
-def _closest_part(rows: DataFrame, estimate: DataFrame, share: float) -> DataFrame:
-    """Sums over the closest share of each group: one step towards the least determinant."""
-    sums = {"n": F.count("*"), **{f"s{i}": F.sum(x) for i, x in enumerate(VECTOR)},
+def _sums() -> dict[str, Column]:
+    return {"n": F.count("*"), **{f"s{i}": F.sum(x) for i, x in enumerate(VECTOR)},
             **{f"s{i}{j}": F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])) for i, j in PAIRS}}
+
+
+def _closest_half(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Sums over the closest half of each group: one step towards the least determinant."""
+    sums = _sums()
     binned = (
         rows.join(estimate, "_group")
         .groupBy("_group", F.floor(BINS * F.log(_distance() + 1e-6)).alias("bin"))
@@ -135,20 +149,18 @@ def _closest_part(rows: DataFrame, estimate: DataFrame, share: float) -> DataFra
     running = binned.select(
         "_group", "bin", F.sum("n").over(Window.partitionBy("_group")).alias("whole"),
         *[F.sum(name).over(nearer).alias(name) for name in sums])
-    first = Window.partitionBy("_group").orderBy("bin")
-    return (running.where(F.col("n") >= share * F.col("whole"))
-            .withColumn("place", F.row_number().over(first)).where("place = 1"))
+    return (running.where(2 * F.col("n") >= F.col("whole") + len(VECTOR) + 1)
+            .withColumn("place", F.row_number().over(nearer)).where("place = 1"))
 
 
-def concentrated_estimates(rows: DataFrame, share: float = 0.75, steps: int = 3) -> DataFrame:
-    """Centre, whitening rows and distance scale of every group of rows (_group, x0 .. x4)."""
+def concentrated_estimates(rows: DataFrame, steps: int = 4) -> DataFrame:
+    """Centre and whitening rows of every group of rows (_group, x0 .. x4)."""
     estimate = broadcast_small(stored(_first_estimate(rows), "first-estimates"))
     for _ in range(steps):
-        estimate = broadcast_small(stored(_whitening(_closest_part(rows, estimate, share)), "estimates"))
-    # the closest part looks too narrow: distances are scaled so that their median is a normal one
-    median = _closest_part(rows, estimate, 0.5).select(
-        "_group", (F.exp((F.col("bin") + 1) / BINS) / MEDIAN_DISTANCE).alias("scale"))
-    return broadcast_small(stored(estimate.join(median, "_group"), "scaled-estimates"))
+        estimate = broadcast_small(stored(_whitening(_closest_half(rows, estimate), HALF_FACTOR), "estimates"))
+    near = rows.join(estimate, "_group").where(_distance() <= NEAR).groupBy("_group").agg(
+        *[value.alias(name) for name, value in _sums().items()])
+    return broadcast_small(stored(_whitening(near, NEAR_FACTOR), "final-estimates"))
 
 
 def reject_outliers(
@@ -156,7 +168,7 @@ def reject_outliers(
     id_col: str = "doc_id",
     text_col: str = "text",
     group_cols: tuple[str, str] = ("lang", "source"),
-    cutoff: float = 120.0,
+    cutoff: float = FAR,
     least_rows: int = 100,
     least_words: int = 50,
     most_repeated: int = 50,
@@ -188,7 +200,7 @@ def reject_outliers(
     estimates = concentrated_estimates(rows.where("not base_failed"))
     enough = broadcast_small(stored(
         rows.where("not base_failed").groupBy("_group").agg((F.count("*") >= least_rows).alias("enough")), "group-checks"))
-    distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
+    distance = F.when(~F.col("base_failed"), _distance())
     return (
         rows.join(estimates, "_group", "left").join(enough, "_group", "left")
         .withColumn("distance", distance)

@@ -191,6 +191,15 @@ def test_text_statistics_and_outliers(spark, docs, rows):
     assert rejected == [300]
 
 
+def test_junk_is_found_where_it_is_common(spark):
+    # made-up texts: a "#" after every word stands for junk
+    rng = random.Random(7)
+    texts = [words(rng, rng.randrange(80, 200)) for _ in range(300)]
+    rows = [(i, text.replace(" ", "# " if i % 5 < 2 else " "), "en", "a", "") for i, text in enumerate(texts)]
+    found = outliers.reject_outliers(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {row["doc_id"] for row in found if not row["kept"]} == {i for i in range(300) if i % 5 < 2}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(5)
     rows = [(i, "x" * rng.randrange(400), "en", "hot" if i % 3 else "cold", "") for i in range(1500)]
