@@ -32,6 +32,8 @@ PAIRS = list(combinations_with_replacement(range(len(VECTOR)), 2))
 NEAR, FAR = 12.83, 20.52
 #: Covariance of normal statistics over that of their closest half, and of those up to NEAR.
 HALF_FACTOR, NEAR_FACTOR = 1.91, 1.06
+#: Two texts for each statistic: half of fewer have no covariance of full rank.
+LEAST_LEARNED = 2 * len(VECTOR)
 #: Bins of squared distance for each factor of e.
 BINS = 16
 
@@ -179,8 +181,10 @@ def reject_outliers(
     the words in repeated windows; such texts are not kept and not learned from.
     The others are kept if their squared distance is at most cutoff.  Sources
     with fewer than least_rows texts in a language are taken together, by
-    language and if still too few all in one; with fewer than that in all,
-    every text is kept.  A null language or source is a value of its own.
+    language and if still too few all in one; if even these are fewer, they are
+    judged by an estimate over all texts.  Only a table with fewer than
+    LEAST_LEARNED texts to learn from has no estimate, and keeps them.  A null
+    language or source is a value of its own.
     """
     counted = with_text_statistics(docs.select(
         F.col(id_col), F.col(text_col).alias("_text"), *[F.col(x).alias(f"_by{i}") for i, x in enumerate(group_cols)]),
@@ -189,22 +193,24 @@ def reject_outliers(
     counted = stored(counted.withColumn("base_failed", failed).withColumns(dict(zip(VECTOR, _vector()))), "text-statistics")
 
     sizes = stored(counted.where("not base_failed").groupBy("_by0", "_by1").agg(F.count("*").alias("rows")), "group-sizes")
+    least_rows = max(least_rows, LEAST_LEARNED)
     own = F.col("rows") >= least_rows
     pooled = F.sum(F.when(own, 0).otherwise(F.col("rows"))).over(Window.partitionBy("_by0"))
     groups = broadcast_small(stored(sizes.select(
-        F.col("_by0").alias("_key0"), F.col("_by1").alias("_key1"),
+        F.col("_by0").alias("_key0"), F.col("_by1").alias("_key1"), F.col("rows").alias("_rows"),
         F.when(own, F.to_json(F.struct("_by0", "_by1")))
         .when(pooled >= least_rows, F.to_json(F.struct("_by0"))).otherwise("rest").alias("_group")), "groups"))
     rows = counted.join(groups, F.col("_by0").eqNullSafe(F.col("_key0")) & F.col("_by1").eqNullSafe(F.col("_key1")), "left")
 
-    estimates = concentrated_estimates(rows.where("not base_failed"))
-    enough = broadcast_small(stored(
-        rows.where("not base_failed").groupBy("_group").agg((F.count("*") >= least_rows).alias("enough")), "group-checks"))
+    learned = rows.where("not base_failed").select("_group", *VECTOR)
+    total, rest = sizes.agg(F.sum("rows")).first()[0] or 0, groups.where("_group = 'rest'").agg(F.sum("_rows")).first()[0] or 0
+    if 0 < rest < least_rows:
+        learned = learned.where("_group != 'rest'").unionByName(learned.withColumn("_group", F.lit("rest")))
     distance = F.when(~F.col("base_failed"), _distance())
     return (
-        rows.join(estimates, "_group", "left").join(enough, "_group", "left")
+        rows.join(concentrated_estimates(learned), "_group", "left")
         .withColumn("distance", distance)
         .select(
             id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
-            (~F.col("base_failed") & (~F.col("enough") | (F.col("distance") <= cutoff))).alias("kept"))
+            (~F.col("base_failed") & (F.lit(total < LEAST_LEARNED) | (F.col("distance") <= cutoff))).alias("kept"))
     )

@@ -200,6 +200,17 @@ def test_junk_is_found_where_it_is_common(spark):
     assert {row["doc_id"] for row in found if not row["kept"]} == {i for i in range(300) if i % 5 < 2}
 
 
+def test_texts_of_rare_languages_are_judged(spark):
+    # made-up texts: "###" after every word stands for junk
+    rng = random.Random(9)
+    texts = [words(rng, rng.randrange(80, 200)) for _ in range(160)]
+    rows = [(i, text.replace(" ", "### " if i in (5, 155) else " "), "en" if i < 150 else "is", "a", "")
+            for i, text in enumerate(texts)]
+    for part in (rows, rows[100:]):  # beside a large language, and in a small table
+        found = outliers.reject_outliers(spark.createDataFrame(part, COLUMNS)).collect()
+        assert {row["doc_id"] for row in found if not row["kept"]} == {row[0] for row in part} & {5, 155}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(5)
     rows = [(i, "x" * rng.randrange(400), "en", "hot" if i % 3 else "cold", "") for i in range(1500)]
