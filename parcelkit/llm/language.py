@@ -25,8 +25,6 @@ from parcelkit.llm.words import letter_matrices, map_texts, number_words, sums
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
-#: Longest piece looked up, in characters with the word mark.
-PIECE_CHARS = 6
 #: Keeps forward scores near 1: about how many letters a text could have at a place.
 LEVEL = 12.0
 
@@ -39,7 +37,7 @@ def piece_lattice(table: PieceTable, letters: np.ndarray) -> list[np.ndarray]:
     """
     letters = letters.astype(np.uint64)
     keys, found = letters, [table.find(letters, table.size)]
-    for length in range(2, min(PIECE_CHARS, letters.shape[1]) + 1):
+    for length in range(2, min(table.longest, letters.shape[1]) + 1):
         keys = keys[:, :-1] * STEP + letters[:, length - 1:]
         found.append(table.find(keys, table.size + 1))
     return found
@@ -123,8 +121,7 @@ class LanguageModel:
 
 def fit_languages(sample: list[tuple[str, str]], pieces: list[str], rounds: int = 3, word_chars: int = 40) -> LanguageModel:
     """Fit piece probabilities on (text, language) pairs; words of over word_chars letters are not learned from."""
-    pieces = [piece for piece in dict.fromkeys(pieces) if len(piece) <= PIECE_CHARS]
-    table = PieceTable(pieces)
+    table = PieceTable(list(dict.fromkeys(pieces)))
     languages = sorted({language for _, language in sample})
     chances = np.zeros((table.size + 2, len(languages)))
     for column, language in enumerate(languages):

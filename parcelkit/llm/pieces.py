@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Binary logarithm of the slots a table starts with.
 SLOTS = 18
 FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 #: The key of letters a, b, c is (a * STEP + b) * STEP + c.
@@ -15,25 +16,42 @@ class PieceTable:
 
     def __init__(self, pieces: list[str]):
         self.size = len(pieces)
-        self.keys = np.zeros(1 << SLOTS, np.uint64)
-        self.numbers = np.full(1 << SLOTS, -1, np.int32)
-        for number, piece in enumerate(pieces):
-            key = np.zeros(1, np.uint64)
+        self.longest = max(map(len, pieces), default=1)
+        keys = []
+        for piece in pieces:
+            key = 0
             for letter in piece:
-                key = key * STEP + np.uint64(ord(letter))
+                key = (key * int(STEP) + ord(letter)) % 2**64
+            keys.append(key)
+        if len(set(keys)) < len(keys):
+            raise ValueError("two pieces are equal or have the same hash")
+        self.slots = SLOTS
+        while not self._fill(keys):
+            self.slots += 1
+
+    def _fill(self, keys: list[int]) -> bool:
+        """Give every piece one of its two slots; False if one finds none."""
+        self.keys = np.zeros(1 << self.slots, np.uint64)
+        self.numbers = np.full(1 << self.slots, -1, np.int32)
+        for number, key in enumerate(keys):
             for _ in range(500):
-                slots = [int((key * f)[0] >> np.uint64(64 - SLOTS)) for f in FACTORS]
+                slots = [(key * int(f) % 2**64) >> (64 - self.slots) for f in FACTORS]
                 slot = next((s for s in slots if self.numbers[s] < 0), slots[number & 1])
-                self.keys[slot], key[0], self.numbers[slot], number = key[0], self.keys[slot], number, self.numbers[slot]
+                before = int(self.keys[slot]), int(self.numbers[slot])
+                self.keys[slot], self.numbers[slot] = key, number
+                key, number = before
                 if number < 0:
                     break
+            else:
+                return False
+        return True
 
     def find(self, keys: np.ndarray, missing: int) -> np.ndarray:
-        slots = (keys * FACTORS[0]) >> np.uint64(64 - SLOTS)
+        slots = (keys * FACTORS[0]) >> np.uint64(64 - self.slots)
         out = self.numbers[slots]
         elsewhere = np.nonzero((self.keys[slots] != keys) & (out >= 0))  # a piece may lie at its second slot
         out[out < 0] = missing
         keys = keys[elsewhere]
-        slots = (keys * FACTORS[1]) >> np.uint64(64 - SLOTS)
+        slots = (keys * FACTORS[1]) >> np.uint64(64 - self.slots)
         out[elsewhere] = np.where((self.keys[slots] == keys) & (self.numbers[slots] >= 0), self.numbers[slots], missing)
         return out

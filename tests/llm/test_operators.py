@@ -10,6 +10,7 @@ import tiktoken
 from parcelkit.llm import (
     bpe, extraction, language, mixing, near_duplicates, outliers, sharding, shingles, token_counts, top_k, toxicity,
 )
+from parcelkit.llm.pieces import PieceTable
 from parcelkit.llm.vocabulary import SPLIT_PATTERN, read_pieces, read_ranks, tokenizer_file
 
 COLUMNS = "doc_id long, text string, lang string, source string, extra string"
@@ -163,6 +164,18 @@ def test_language_scores_sum_all_segmentations():
     assert model.identify([None, "123 !", "ab aab"])[0] == ["und", "und", "x"]
 
 
+def test_language_scores_use_the_longest_pieces():
+    pieces = ["▁", *"railwyst", "▁railwaystation"]
+    model = language.fit_languages([("railwaystation " * 9, "x"), ("rail way " * 9, "y")], pieces)
+    assert model.chances[pieces.index("▁railwaystation"), 0] > 0.5
+
+
+def test_piece_tables_grow_until_every_piece_has_a_slot(monkeypatch):
+    monkeypatch.setattr("parcelkit.llm.pieces.SLOTS", 4)
+    table = PieceTable([chr(code) for code in range(100, 400)])
+    assert table.find(np.arange(100, 400, dtype=np.uint64), -1).tolist() == list(range(300))
+
+
 def test_toxic_words_are_found_in_new_forms():
     # made-up texts: "grobnik" stands for an insult
     rng = random.Random(8)
