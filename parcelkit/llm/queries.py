@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.llm import (
-    bpe, extraction, language, mixing, near_duplicates, outliers, sharding, token_counts, top_k, toxicity,
+    bpe, extraction, language, mixing, near_duplicates, outliers, permutation_index, sharding, token_counts, top_k,
+    toxicity, whitening,
 )
 from parcelkit.llm.tables import read_table
 from parcelkit.llm.vocabulary import read_pieces, tokenizer_file
@@ -99,3 +100,17 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, n_shingles and the smallest doc_id of its group of near duplicates for every document."""
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest components of every vector, decorrelated and scaled to a variance of one."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"), "vec_id", "embedding", components=16)
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").cast("long").alias("deviation"),
+                        "whitened", "explained", "identity_error")
+
+
+def indexed_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors that the permutation index finds for every hundredth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = permutation_index.permutation_neighbours(vectors.where("vec_id % 100 = 0"), vectors, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
