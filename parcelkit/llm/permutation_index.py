@@ -127,12 +127,15 @@ def permutation_neighbours(
     known = choose_pivots(indexed, pivots)
     query_blocks = _blocks(asked, known, places, QUERY_ROWS).select(
         F.col("width").alias("query_width"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = _blocks(indexed, known, places, block_rows).crossJoin(query_blocks).where("width = query_width")
+    # every block of queries meets every block of the index; a join on the width would send all to one task
+    pairs = _blocks(indexed, known, places, block_rows).crossJoin(query_blocks)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                width, ids, vectors, starts, posted, at, _, query_ids, asked_for = (c[row].as_py() for c in batch.columns)
+                width, ids, vectors, starts, posted, at, query_width, query_ids, asked_for = (c[row].as_py() for c in batch.columns)
+                if width != query_width:
+                    continue
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
                 vectors = np.frombuffer(vectors).reshape(-1, width)
                 asked_for = np.frombuffer(asked_for).reshape(-1, width)
