@@ -19,40 +19,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.functions import lookups
-from parcelkit.functions.columns import ts_literal
+from parcelkit.functions.columns import ts_literal, utc_midnight
 from parcelkit.operators import checks
 from parcelkit.plans import (
     daily_build,
     features,
+    lane_history,
     operations,
     profiling,
     quality,
     rules,
     serving,
     staging,
+    transit_model,
     warehouse,
 )
 from parcelkit.sources import landing
 from parcelkit.sources.raw import column_names, status_codes, table_path
 from parcelkit.streaming import scan_files, scan_messages
 from parcelkit.settings import (
+    BACKFILL_END,
+    BACKFILL_START,
     DEFAULT_AS_OF,
+    FIRST_BUILD,
     LATE_SCAN_CUTOFF,
+    MODEL_SPLIT,
     SNAPSHOT_TIME,
     TRAINING_END,
     TRAINING_START,
 )
 from parcelkit.sources.raw import RawTables
+from parcelkit.sources.day_tables import DayTable
 from parcelkit.sources.store import TableStore
 
 
 class ShipmentModels:
     """Lazily built staging and warehouse models over one raw source folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                 loaded_by: datetime | None = None):
         self.spark = spark
         self.as_of = as_of
-        self.raw = RawTables(spark, source_dir)
+        self.raw = RawTables(spark, source_dir, loaded_by)
 
     @cached_property
     def stg_packages(self) -> DataFrame:
@@ -96,10 +104,26 @@ class ShipmentModels:
         raw = getattr(self.raw, table)
         return raw.select(key).filter(F.col(key).isNotNull()).distinct()
 
+    def deliveries_of(self, packages: DataFrame) -> DataFrame:
+        """Delivery fact rows of the given packages (a frame of distinct ``package_id``) alone:
+        packages and scans are chosen before anything is staged or joined."""
+        staged = staging.stg_packages(self.raw.packages.join(packages, "package_id", "left_semi"), self.as_of)
+        scans = warehouse.scans_of_packages(self.raw.tracking_events, packages)
+        return self._deliveries(warehouse.deliveries_enriched(staged, scans, self.stg_locations))
+
+    def scans_of(self, packages: DataFrame) -> DataFrame:
+        """Scan fact rows of the given packages alone."""
+        return warehouse.fact_tracking_events(
+            warehouse.scans_of_packages(self.raw.tracking_events, packages), self.stg_locations,
+            self.known_ids("drivers", "driver_id"), self.as_of)
+
     @cached_property
     def fact_deliveries(self) -> DataFrame:
+        return self._deliveries(self.deliveries_enriched)
+
+    def _deliveries(self, enriched: DataFrame) -> DataFrame:
         return warehouse.fact_deliveries(
-            self.deliveries_enriched,
+            enriched,
             self.known_ids("customers", "customer_id"),
             self.known_ids("locations", "location_id"),
             self.known_ids("drivers", "driver_id"),
@@ -191,17 +215,65 @@ def dim_date(spark: SparkSession, source_dir: str | None = None) -> DataFrame:
     return warehouse.dim_date(spark)
 
 
+def _deliveries_table(spark: SparkSession, source_dir: str, first_build: datetime, folder: str | None) -> DayTable:
+    """The stored delivery fact in ``folder``, built from what was loaded by ``first_build`` if
+    the folder holds none (by default a new folder)."""
+    table = DayTable(spark, folder or _private_root(spark, "fact_deliveries"), "package_id", "created_date",
+                     ["service_type", "status"])
+    if not table.exists():
+        table.create(ShipmentModels(spark, source_dir, first_build, loaded_by=first_build).fact_deliveries)
+    return table
+
+
+def _scans_table(spark: SparkSession, source_dir: str, first_build: datetime, folder: str | None) -> DayTable:
+    """The stored scan fact in ``folder``, built like the stored delivery fact."""
+    table = DayTable(spark, folder or _private_root(spark, "fact_tracking_events"), "event_id", "event_date",
+                     ["event_type", "package_id"])
+    if not table.exists():
+        table.create(ShipmentModels(spark, source_dir, first_build, loaded_by=first_build).fact_tracking_events)
+    return table
+
+
 def update_fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                           full_refresh: bool = False) -> DataFrame:
-    """Build the delivery fact into the store: incremental on ``created_at`` (strict cursor)
-    and upserted by package, or rebuilt entirely with ``full_refresh``."""
-    store = TableStore(spark)
-    rows = ShipmentModels(spark, source_dir, as_of).fact_deliveries
-    existing = None if full_refresh else store.read("fact_deliveries")
-    delta = warehouse.incremental_rows(rows, existing, "created_at")
-    return store.upsert_partitions("fact_deliveries", delta, "package_id", "created_date",
-                                   ["service_type", "status"], full_refresh=full_refresh
-                                   ).select(*warehouse.FACT_DELIVERIES_COLUMNS)
+                           first_build: datetime = FIRST_BUILD, folder: str | None = None) -> DataFrame:
+    """Add the packages created since the last run to the stored delivery fact.
+
+    The newest ``created_at`` of the stored fact is the cursor: packages created
+    after it are chosen first, and only they and their scans are joined.  All other
+    stored rows stay as they are, so a repeated run changes nothing.
+    """
+    table = _deliveries_table(spark, source_dir, first_build, folder)
+    models = ShipmentModels(spark, source_dir, as_of)
+    cursor = table.read().agg(F.max("created_at")).head()[0]
+    if cursor is None:
+        table.upsert(models.fact_deliveries)
+    else:
+        new = F.col("created_at") > F.lit(cursor)
+        table.upsert(models.deliveries_of(models.raw.packages.where(new).select("package_id").distinct()).where(new))
+    return table.read().select(*warehouse.FACT_DELIVERIES_COLUMNS)
+
+
+def backfill_fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                             first_build: datetime = FIRST_BUILD, start_date: date = BACKFILL_START,
+                             end_date: date = BACKFILL_END, folder: str | None = None) -> DataFrame:
+    """Rebuild the packages of a range of days (both included) in the stored delivery fact.
+
+    A package counts if its creation date lies in the range as stored or as
+    loaded by now; it gets its present row even if that belongs to a day
+    outside the range.  All other rows stay as they are.
+    """
+    table = _deliveries_table(spark, source_dir, first_build, folder)
+    models = ShipmentModels(spark, source_dir, as_of)
+    in_range = F.col("created_date").between(F.lit(start_date), F.lit(end_date))
+    stored = table.read().where(in_range).select("package_id")
+    created = F.col("created_at")
+    loaded = models.raw.packages.where(
+        (created >= utc_midnight(F.lit(start_date))) & (created < utc_midnight(F.date_add(F.lit(end_date), 1)))
+    ).select("package_id").where("package_id is not null")
+    rows = models.deliveries_of(stored.union(loaded).distinct())
+    was_in_range = stored.withColumn("_stored", F.lit(True))
+    table.upsert(rows.join(was_in_range, "package_id", "left").where(in_range | F.col("_stored")).drop("_stored"))
+    return table.read().select(*warehouse.FACT_DELIVERIES_COLUMNS)
 
 
 def fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -213,15 +285,21 @@ def fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
 
 
 def update_fact_tracking_events(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                                full_refresh: bool = False) -> DataFrame:
-    """Build the scan fact into the store: incremental on ``event_timestamp`` and upserted by event."""
-    store = TableStore(spark)
-    rows = ShipmentModels(spark, source_dir, as_of).fact_tracking_events
-    existing = None if full_refresh else store.read("fact_tracking_events")
-    delta = warehouse.incremental_rows(rows, existing, "event_timestamp")
-    return store.upsert_partitions("fact_tracking_events", delta, "event_id", "event_date",
-                                   ["event_type", "package_id"], full_refresh=full_refresh
-                                   ).select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS)
+                                first_build: datetime = FIRST_BUILD, folder: str | None = None) -> DataFrame:
+    """Add the scans made since the last run to the stored scan fact.
+
+    Only packages with a scan after the newest stored one are staged, with all
+    their scans, so that the hours since the previous scan go on across runs.
+    """
+    table = _scans_table(spark, source_dir, first_build, folder)
+    models = ShipmentModels(spark, source_dir, as_of)
+    cursor = table.read().agg(F.max("event_timestamp")).head()[0]
+    if cursor is None:
+        table.upsert(models.fact_tracking_events)
+    else:
+        new = F.col("event_timestamp") > F.lit(cursor)
+        table.upsert(models.scans_of(models.raw.tracking_events.where(new).select("package_id").distinct()).where(new))
+    return table.read().select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS)
 
 
 def fact_tracking_events(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -291,6 +369,31 @@ def route_transit_quantiles_approx(spark: SparkSession, source_dir: str, as_of:
     return features.lane_transit_quantiles_approx(ShipmentModels(spark, source_dir, as_of).fact_deliveries)
 
 
+def _stored_deliveries(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
+    """The delivery fact, written once for jobs that read it several times."""
+    path = f"{_private_root(spark, 'deliveries')}/fact"
+    rows = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def point_in_time_training_set(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Delivered packages with their lane's history as it was known when each was created."""
+    return lane_history.point_in_time_training_set(_stored_deliveries(spark, source_dir, as_of))
+
+
+def train_transit_model(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        split: datetime = MODEL_SPLIT, model_dir: str | None = None) -> DataFrame:
+    """Fit a transit-time model to packages created and delivered before ``split``, store it in
+    ``model_dir`` (by default a new folder) and predict every package created from ``split`` on."""
+    deliveries = _stored_deliveries(spark, source_dir, as_of)
+    known = (F.col("created_at") < F.lit(split)) & (F.col("delivered_at") < F.lit(split))
+    past, upcoming = deliveries.where(known), deliveries.where(F.col("created_at") >= F.lit(split))
+    model_dir = model_dir or f"{_private_root(spark, 'transit_model')}/model"
+    transit_model.fit(past, model_dir)
+    return transit_model.compare(upcoming, past, model_dir)
+
+
 def predict_transit_time(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predict transit hours for every delivery-feature row, treated as a shipment request."""
     preds = ShipmentModels(spark, source_dir, as_of).delivery_predictions
@@ -771,16 +874,12 @@ def daily_warehouse_build(spark: SparkSession, source_dir: str, as_of: datetime
 
 
 def late_scan_lag_repair(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                         cutoff: datetime = LATE_SCAN_CUTOFF) -> DataFrame:
-    """Hours since previous scan, recomputed for every package with a scan loaded after
-    ``cutoff``; when a stored scan fact exists, its rows for those packages are replaced."""
-    raw = RawTables(spark, source_dir).tracking_events
-    repaired = warehouse.lag_repair(raw, cutoff)
-    store = TableStore(spark)
-    if store.exists("fact_tracking_events"):
-        m = ShipmentModels(spark, source_dir, as_of)
-        rows = warehouse.fact_tracking_events(repaired, m.stg_locations,
-                                              m.known_ids("drivers", "driver_id"), as_of)
-        store.upsert_partitions("fact_tracking_events", rows, "event_id", "event_date",
-                                ["event_type", "package_id"])
-    return repaired.select("event_id", "package_id", "event_timestamp", "hours_since_last_event")
+                         cutoff: datetime = LATE_SCAN_CUTOFF, folder: str | None = None) -> DataFrame:
+    """Recompute the hours since the previous scan for every package with a scan loaded after
+    ``cutoff`` and replace its rows in the stored scan fact; returns the new rows."""
+    table = _scans_table(spark, source_dir, cutoff, folder)
+    models = ShipmentModels(spark, source_dir, as_of)
+    late = warehouse.affected_packages(models.raw.tracking_events, cutoff)
+    table.upsert(models.scans_of(late))
+    return table.read().join(late, "package_id", "left_semi").select(
+        "event_id", "package_id", "event_timestamp", "hours_since_last_event")

@@ -473,23 +473,21 @@ def affected_packages(raw_events: DataFrame, cutoff) -> DataFrame:
             .select("package_id").filter(F.col("package_id").isNotNull()).distinct())
 
 
-def lag_repair(raw_events: DataFrame, cutoff) -> DataFrame:
-    """Staged scans of every package that received a late or re-sent scan, with hours since
+def scans_of_packages(raw_events: DataFrame, packages: DataFrame) -> DataFrame:
+    """Staged scans of the given packages (a frame of distinct ``package_id``), with hours since
     the previous scan computed exactly as a full staging rebuild would.
 
-    Only the loads of events that ever belonged to an affected package are
+    Only the loads of events that ever belonged to such a package are
     deduplicated (plus NULL-id rows, which stage as one group), so the work
-    follows the size of the late data rather than the whole history.
+    follows the number of packages rather than the whole history.
     """
     from parcelkit.plans.staging import stg_tracking_events
 
-    affected = affected_packages(raw_events, cutoff)
-    touched_events = (raw_events.join(affected, "package_id", "left_semi")
+    touched_events = (raw_events.join(packages, "package_id", "left_semi")
                       .select("event_id").filter(F.col("event_id").isNotNull()).distinct())
     candidates = raw_events.join(touched_events, "event_id", "left_semi").unionByName(
         raw_events.filter(F.col("event_id").isNull()))
-    restaged = stg_tracking_events(candidates)
-    return restaged.join(affected, "package_id", "left_semi")
+    return stg_tracking_events(candidates).join(packages, "package_id", "left_semi")
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -23,3 +23,13 @@ SNAPSHOT_TIME = datetime(2024, 6, 30, 0, 0, 0, tzinfo=timezone.utc)
 
 # Default cutoff for the late-scan lag repair: scans loaded after it are late (UTC).
 LATE_SCAN_CUTOFF = datetime(2024, 12, 31, 0, 0, 0, tzinfo=timezone.utc)
+
+# First build of the stored facts: it knows what was loaded by then (UTC).
+FIRST_BUILD = datetime(2024, 10, 1, 0, 0, 0, tzinfo=timezone.utc)
+
+# Default days of a backfill, both included.
+BACKFILL_START = date(2024, 9, 1)
+BACKFILL_END = date(2024, 9, 30)
+
+# Shipments created from this instant on are predicted, earlier ones are learned from (UTC).
+MODEL_SPLIT = datetime(2024, 10, 1, 0, 0, 0, tzinfo=timezone.utc)

@@ -8,7 +8,10 @@ Spark's file readers make every column nullable, so loads check them.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelkit.functions.lookups import DELIVERY_STATUS_CODES
@@ -126,16 +129,19 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessor for the raw tables of one source folder."""
+    """Lazy accessor for the raw tables of one source folder, optionally as they were at
+    ``loaded_by``: without rows that were loaded later or at an unknown time."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, loaded_by: datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.loaded_by = loaded_by
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in RAW_DDL:
             raise AttributeError(table)
-        return read_raw(self.spark, self.source_dir, table)
+        rows = read_raw(self.spark, self.source_dir, table)
+        return rows if self.loaded_by is None else rows.where(F.col("_loaded_at") <= F.lit(self.loaded_by))
 
 
 STATUS_CODES_DDL = "status_code STRING, status_name STRING, status_category STRING, is_terminal BOOLEAN, display_order INT"

@@ -107,8 +107,10 @@ def write_parquet(
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
     mode: str = "overwrite",
+    only_partitions: bool = False,
 ) -> None:
-    """Write Parquet, partitioned and clustered.
+    """Write Parquet, partitioned and clustered; with ``only_partitions`` overwriting leaves
+    partitions without new rows as they are.
 
     Partitioned writes ask adaptive execution to rebalance on the partition
     columns, so each partition value is written by few tasks while a hot
@@ -125,6 +127,8 @@ def write_parquet(
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if only_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -141,6 +145,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it already exists."""
+    fs, marker = _hadoop(spark, path)
+    fs.create(marker, False).close()
+
+
 class TableStore:
     """Named, versioned Parquet tables under one shared root."""
 
@@ -183,8 +193,7 @@ class TableStore:
 
     def commit_marker(self, path: str) -> None:
         """Create an empty marker file (creation fails if it already exists)."""
-        fs, marker = _hadoop(self.spark, path)
-        fs.create(marker, False).close()
+        create_marker(self.spark, path)
 
     def path(self, name: str) -> str | None:
         """Folder of the current version (for whole-table versions)."""

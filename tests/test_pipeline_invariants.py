@@ -297,21 +297,3 @@ def test_incremental_package_loads_equal_one_load(spark, sf_small):
     assert taken.count() == 3
     one_shot = jobs.load_raw_packages(spark, sf_small, AS_OF)
     assert _rows(stepwise, ["package_id", "_loaded_at"]) == _rows(one_shot, ["package_id", "_loaded_at"])
-
-
-def test_incremental_fact_job_reruns_touch_nothing(spark, sf_small):
-    root = tempfile.mkdtemp(prefix="wh-")
-    spark.conf.set("parcelkit.warehouse.dir", root)
-    try:
-        first = jobs.update_fact_deliveries(spark, sf_small, AS_OF)
-        first_rows = _rows(first, ["package_id", "created_date"])
-        store = TableStore(spark)
-        v1 = store.current_version("fact_deliveries")
-        second = jobs.update_fact_deliveries(spark, sf_small, AS_OF)
-        manifest = store._manifest("fact_deliveries", store.current_version("fact_deliveries"))
-        assert set(manifest["partitions"].values()) == {v1}
-        assert _rows(second, ["package_id", "created_date"]) == first_rows
-        rebuilt = jobs.update_fact_deliveries(spark, sf_small, AS_OF, full_refresh=True)
-        assert _rows(rebuilt, ["package_id", "created_date"]) == first_rows
-    finally:
-        spark.conf.unset("parcelkit.warehouse.dir")
