@@ -133,10 +133,18 @@ def in_set(c: Column, values: Iterable) -> Column:
 
 
 def is_json_object(text: str | Column) -> Column:
-    """Whether a text is exactly one JSON object: nothing after it, no single-quoted names."""
+    """Whether a text is exactly one JSON object: nothing after it, no single-quoted names.
+
+    Spark's parser stops at the end of the first value, so the text becomes the
+    first element of an array that ends with the text's own hash: only if the
+    text neither closes the array nor adds elements is the hash the second one.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(), F.lit(False))
+    end = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.lit(',{"end":"'), end, F.lit('"}]'))
+    inside = F.from_json(framed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    closed = (F.size(inside) == 2) & (F.try_element_at(F.get(inside, F.lit(1)), F.lit("end")) == end)
+    return F.coalesce(closed & F.get(inside, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def days_before(instant: Column, days: int) -> Column:

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from parcelkit.functions import lookups
 from parcelkit.functions.columns import ts_literal, utc_midnight
 from parcelkit.operators import checks
+from parcelkit.plans import customer_history as customers_over_time
 from parcelkit.plans import (
     daily_build,
     features,
     lane_history,
+    network,
     operations,
     profiling,
+    publishing,
     quality,
     rules,
     serving,
@@ -203,6 +206,26 @@ def dim_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
     return TableStore(spark).replace("dim_customers", dim, cluster_by=["customer_id"])
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the versions of every customer (clustered by customer id)."""
+    history = customers_over_time.customer_history(RawTables(spark, source_dir).customers)
+    return TableStore(spark).replace("customer_history", history, cluster_by=["customer_id"])
+
+
+def publish_tested_warehouse(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                             folder: str | None = None) -> DataFrame:
+    """Build the star schema, test it and publish it in ``folder`` (by default a new one) if no
+    error-level test fails; returns the test results."""
+    models = ShipmentModels(spark, source_dir, as_of)
+    return publishing.publish(spark, folder or _private_root(spark, "warehouse"), {
+        "dim_customers": warehouse.dim_customers(models.customer_metrics),
+        "dim_locations": models.dim_locations,
+        "dim_drivers": models.dim_drivers,
+        "fact_deliveries": models.fact_deliveries,
+        "fact_tracking_events": models.fact_tracking_events,
+    })
+
+
 def dim_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return ShipmentModels(spark, source_dir).dim_locations
 
@@ -755,6 +778,10 @@ def hub_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.hub_daily_throughput(m.stg_tracking_events, m.stg_locations)
 
 
+def network_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.network_legs(RawTables(spark, source_dir).tracking_events)
+
+
 def exception_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     m = ShipmentModels(spark, source_dir)
     return operations.exception_hotspots(m.stg_tracking_events, m.stg_locations)
@@ -824,14 +851,15 @@ def scan_message_dead_letters(spark: SparkSession, source_dir: str, work_dir: st
 
 
 def stream_merge_scan_events(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the scan message stream into the raw scan table by event id and store the
-    merged table as a new version; returns it."""
+    """Merge the scan message stream, batch by batch, into the raw scan table kept in
+    ``work_dir`` (by default a new copy of the source's table) and return that table."""
     work = work_dir or _private_root(spark, "scan_merge")
+    table = DayTable(spark, f"{work}/tracking_events", "event_id", "event_date", ["event_id"])
+    if not table.exists():
+        table.create(scan_messages.mergeable(RawTables(spark, source_dir).tracking_events, streamed=False))
     messages = scan_messages.read_messages_stream(spark, table_path(source_dir, "scan_messages"))
-    scan_messages.start_merge(messages, f"{work}/overlay", f"{work}/checkpoint").awaitTermination()
-    overlay = spark.read.parquet(f"{work}/overlay")
-    merged = scan_messages.merged_scans(RawTables(spark, source_dir).tracking_events, overlay)
-    return TableStore(spark, f"{work}/tables").replace("tracking_events", merged)
+    scan_messages.start_merge(messages, table, f"{work}/checkpoint").awaitTermination()
+    return table.read().select(*column_names("tracking_events"))
 
 
 def export_staged_packages(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,

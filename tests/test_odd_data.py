@@ -8,6 +8,10 @@ from parcelkit import jobs
 
 # Job name -> key columns of its result (None: no key).
 KEYED_JOBS = {
+    "customer_history": ["customer_id", "valid_from"], "network_legs": ["from_location_id", "to_location_id"],
+    "point_in_time_training_set": ["package_id"], "train_transit_model": ["package_id"],
+    "publish_tested_warehouse": ["model", "column_name", "test"], "update_fact_deliveries": ["package_id"],
+    "backfill_fact_deliveries": ["package_id"], "update_fact_tracking_events": ["event_id"],
     "stg_packages": ["package_id"], "stg_tracking_events": ["event_id"], "stg_customers": ["customer_id"],
     "stg_locations": ["location_id"], "stg_drivers": ["driver_id"], "stg_vehicles": ["vehicle_id"],
     "active_facilities": ["location_id"], "package_snapshot_as_of": ["package_id"],

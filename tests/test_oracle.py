@@ -3,11 +3,28 @@
 import pytest
 
 from parcelkit import jobs
-from parcelkit.plans import features, operations, profiling, quality, rules, serving, staging, warehouse
+from parcelkit.plans import (
+    customer_history,
+    features,
+    lane_history,
+    network,
+    operations,
+    profiling,
+    publishing,
+    quality,
+    rules,
+    serving,
+    staging,
+    warehouse,
+)
 from parcelkit.streaming import scan_files, scan_messages
 from tests.oracle import assert_same, duck
 
 CASES = {
+    "customer_history": (jobs.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
+    "network_legs": (jobs.network_legs, network.NETWORK_LEGS_SQL),
+    "point_in_time_training_set": (jobs.point_in_time_training_set, lane_history.POINT_IN_TIME_TRAINING_SET_SQL),
+    "publish_tested_warehouse": (jobs.publish_tested_warehouse, publishing.PUBLISH_TESTED_WAREHOUSE_SQL),
     "stg_packages": (jobs.stg_packages, staging.STG_PACKAGES_SQL),
     "stg_tracking_events": (jobs.stg_tracking_events, staging.STG_TRACKING_EVENTS_SQL),
     "stg_customers": (jobs.stg_customers, staging.STG_CUSTOMERS_SQL),

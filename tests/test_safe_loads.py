@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelkit.plans.warehouse import _since
+from parcelkit.sources.day_tables import DayTable
+from parcelkit.sources.raw import schema
 from parcelkit.sources.store import TableStore
 from parcelkit.streaming import scan_messages
 
@@ -33,6 +35,10 @@ PAYLOADS = {
     GOOD: None,
     GOOD + " tail": "malformed_json",
     GOOD + GOOD: "malformed_json",
+    GOOD + "]": "malformed_json",
+    GOOD + "] junk": "malformed_json",
+    GOOD + ",null]": "malformed_json",
+    GOOD + ',{"end":"x"}]': "malformed_json",
     GOOD.replace('"', "'"): "malformed_json",
     "[1]": "malformed_json",
     GOOD.replace("2024-12-01T10:00:00Z", "T12:30"): "missing_required",
@@ -72,3 +78,36 @@ def test_day_windows_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found[0] == found[1] == (True, False)
+
+
+@pytest.fixture
+def scans(spark, tmp_path):
+    """A raw scan table with two loads of one event, one of another and a row without an id."""
+    rows = [("E1", "old", 1), ("E1", "older", 1), ("E2", "kept", 2), (None, "no id", 3)]
+    frame = spark.createDataFrame(rows, "event_id string, notes string, day int").select(
+        *[F.col(c) if c in ("event_id", "notes") else F.lit(None).cast(schema("tracking_events")[c].dataType).alias(c)
+          for c in scan_messages.RAW_SCAN_COLUMNS if c not in ("event_timestamp", "_loaded_at")],
+        F.make_timestamp(F.lit(2024), F.lit(12), F.col("day"), F.lit(1), F.lit(0), F.lit(0)).alias("event_timestamp"),
+        F.lit("2030-01-01").cast("timestamp").alias("_loaded_at"))
+    table = DayTable(spark, str(tmp_path), "event_id", "event_date", [])
+    table.create(scan_messages.mergeable(frame, streamed=False))
+    return table
+
+
+def batch(spark, notes, minute):
+    payload = GOOD.replace("{", f'{{"notes": "{notes}", ', 1)
+    return messages(spark, [payload]).withColumn("publish_time", F.lit(f"2024-12-01 10:{minute}:00").cast("timestamp"))
+
+
+def test_each_batch_is_merged_and_the_newest_message_stays(spark, scans):
+    def notes():
+        return sorted(row["notes"] for row in scans.read().collect())
+
+    first, second = batch(spark, "first", 10), batch(spark, "second", 20)
+    scan_messages.merge_batch(first, scans)
+    assert notes() == ["first", "kept", "no id"]
+    for replayed in (second, first, second):
+        scan_messages.merge_batch(replayed, scans)
+        assert notes() == ["kept", "no id", "second"]
+    scan_messages.merge_batch(messages(spark, ["{"]), scans)
+    assert notes() == ["kept", "no id", "second"]
