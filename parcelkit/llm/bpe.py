@@ -28,7 +28,7 @@ from parcelkit.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from parcelkit.llm.words import map_texts
 
 #: Characters, bytes of a pre-token, and tokens that one leaf of a tree holds.
-LEAF_CHARS = 4096
+LEAF_CHARS = 512
 LEAF_BYTES = 512
 LEAF_TOKENS = 8192
 
@@ -114,7 +114,7 @@ def _starts_token(text: str, place: int) -> bool:
     return place > 0 and text[place] in " \n" and not text[place - 1].isspace() if place < len(text) else False
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(ranks_file: bytes) -> TreeCodec:
     """One codec for each worker and vocabulary."""
     return TreeCodec(read_ranks(ranks_file))

@@ -27,8 +27,8 @@ from pyspark.sql.types import StringType, StructField
 from parcelkit.llm.words import map_texts
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|object)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^<>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that stay within a block.
@@ -155,6 +155,26 @@ def leaf_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
+def example_pages(count: int = 12, seed: int = 1) -> list[str]:
+    """Made-up pages with an article, so that there is always something to learn from."""
+    rng = random.Random(seed)
+    words = "harbour rain window letter north market slow paper green stone early bridge answer field river night".split()
+
+    def text(most: int) -> str:
+        return " ".join(rng.choices(words, k=rng.randint(most // 3 + 1, most))).capitalize()
+
+    def links(tag: str) -> str:
+        return f"<{tag}><ul>" + "".join(f'<li><a href="/{n}">{text(3)}</a></li>' for n in range(rng.randint(2, 7))) + f"</ul></{tag}>"
+
+    def article() -> str:
+        parts = [f"<p>{text(60)}.</p>" for _ in range(rng.randint(2, 8))]
+        parts.insert(1, rng.choice([f"<h2>{text(5)}</h2>", f"<ul><li>{text(12)}</li><li>{text(12)}.</li></ul>", f"<blockquote>{text(20)}.</blockquote>"]))
+        return f"<article><h1>{text(8)}</h1>{''.join(parts)}</article>"
+
+    return [f"<html><head><title>{text(6)}</title></head><body><header><p>{text(4)}</p></header>{links('nav')}{article()}"
+            f"<aside><h3>{text(3)}</h3><p>{text(25)}.</p></aside>{links('footer')}</body></html>" for _ in range(count)]
+
+
 def label_articles(pages: list[str], seed: int = 3) -> list[str]:
     """Labelled pages from pages with an <article>, each as it is and in another layout.
 
@@ -277,7 +297,7 @@ def extract_main_text(
     """The kept columns and text, the main text of every whole page: its blocks in order, one a line.
 
     labelled are pages with data-main marks to learn from.  A null or empty
-    page, and one without main text, gives an empty text.
+    page, and one without main text, gives an empty text; repeated rows get equal ones.
     """
     model = fit_field(labelled)
     return map_texts(pages, html_col, keep, [StructField("text", StringType())],

@@ -29,6 +29,13 @@ UNDETERMINED = "und"
 LEVEL = 12.0
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters; signs such as ½ that only count as word characters separate them."""
+    runs = [text] if text.isalpha() else LETTERS.findall(text)
+    return [part for run in runs for part in
+            ([run] if run.isalpha() else "".join(x if x.isalpha() else " " for x in run).split())]
+
+
 def piece_lattice(table: PieceTable, letters: np.ndarray) -> list[np.ndarray]:
     """For each length, the numbers of the pieces that start at each letter.
 
@@ -98,7 +105,7 @@ class LanguageModel:
         """One row a word: the log-probabilities of its runs of letters; 0 where it has none."""
         runs, owners = [], []
         for number, word in enumerate(words):
-            for run in (word,) if word.isalpha() else LETTERS.findall(word):
+            for run in letter_runs(word):
                 runs.append("▁" + run)
                 owners.append(number)
         out = np.zeros((len(words), len(self.languages)))
@@ -125,7 +132,7 @@ def fit_languages(sample: list[tuple[str, str]], pieces: list[str], rounds: int
     languages = sorted({language for _, language in sample})
     chances = np.zeros((table.size + 2, len(languages)))
     for column, language in enumerate(languages):
-        counts = Counter(word for text, own in sample if own == language for word in LETTERS.findall(text.lower()))
+        counts = Counter(word for text, own in sample if own == language for word in letter_runs(text.lower()))
         words = ["▁" + word for word in counts if len(word) <= word_chars]
         weights = np.array([counts[word[1:]] for word in words], np.float64)
         blocks = [(rows, lengths, piece_lattice(table, letters)) for rows, lengths, letters in letter_matrices(words)]
@@ -149,19 +156,20 @@ def identify_languages(
     text_col: str = "text",
     per_language: int = 500,
     max_chars: int = 20_000,
+    names: tuple[str, str] = ("lang_pred", "lang_score"),
 ) -> DataFrame:
-    """The kept columns, lang_pred and lang_score (0 to 1) of every whole text.
+    """The kept columns, lang_pred and lang_score (0 to 1) of every whole text, under the given names.
 
     labels (id, label) says what is learned: up to per_language texts of at
     most max_chars characters of each language.  Nothing but the text is used
     to predict.  A null text or one without a letter is "und" with score 0, as
-    is every text if nothing is labelled.
+    is every text if nothing is labelled.  Repeated rows get equal results.
     """
     model = fit_languages(labelled_sample(docs, labels, id_col, text_col, per_language, max_chars), pieces)
 
     def identify(texts: list[str | None]) -> list[pa.Array]:
-        names, sure = model.identify(texts)
-        return [pa.array(names, pa.string()), pa.array(sure)]
+        found, sure = model.identify(texts)
+        return [pa.array(found, pa.string()), pa.array(sure)]
 
-    fields = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
+    fields = [StructField(name, kind) for name, kind in zip(names, (StringType(), DoubleType()))]
     return map_texts(docs, text_col, keep, fields, identify)

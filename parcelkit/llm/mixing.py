@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.llm.tables import broadcast_small, stored
+from parcelkit.llm.tables import broadcast_small, free_name, stored
 
 
 def _poisson_steps(rate: Column) -> Column:
@@ -65,10 +65,12 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat documents so that sources reach their target weights, in random order.
 
-    Returns the columns of docs and ``mix_copy`` (from 1).  Rows that repeat an
+    Returns the columns of docs and ``mix_copy`` (from 1; ``mix_copy_`` if docs has
+    a column of that name).  Rows that repeat an
     id and text are repeated alike.  A null text counts as empty, a null source
     is a source of its own, and an empty table stays empty.
     """
+    copy = free_name("mix_copy", docs.columns)
     rates = repetition_rates(docs, source_col, text_col, targets, temperature)
     steps = broadcast_small(stored(
         rates.select(F.col("source").alias("_mix_source"), _poisson_steps(F.col("rate")).alias("_mix_steps")),
@@ -82,9 +84,9 @@ def mix_sources(
         .withColumn("_mix_chance", chance)
         .withColumn("_mix_copies", copies)
         .where("_mix_copies > 0")
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-        .withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), F.col("mix_copy"), *identity))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
+        .withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), F.col(copy), *identity))
         .repartition("_mix_order")
         .sortWithinPartitions("_mix_order")
-        .select(*docs.columns, "mix_copy")
+        .select(*docs.columns, copy)
     )

@@ -43,8 +43,9 @@ BAND_ENDS = (BANDS[1:] - 1) * 5 // 4
 #: One more than the shingles that linked sets of a band can differ in.
 BLOCKS = (BANDS[1:] - 1 + BAND_ENDS) // 9 + 1
 
-#: Every sketch's shortest form: of the same length for all sets, so lists can hold it for each member.
-SHORT_SKETCH = StructType([StructField(f"word_{k}", LongType()) for k in range(LEAST_WORDS)])
+#: Every sketch folded to so many words: of the same length for all sets, so lists and pairs can hold it.
+SHORT_WORDS = LEAST_WORDS // 2
+SHORT_SKETCH = StructType([StructField(f"word_{k}", LongType()) for k in range(SHORT_WORDS)])
 
 
 def _as_long(values: np.ndarray) -> pa.Array:
@@ -94,7 +95,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = pa.array(set_ids(rows, hashes, counts).view(np.int64), mask=counts == 0)
             words, starts = parity_sketches(rows, hashes, counts)
             sketches = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words))
-            folded = np.bitwise_xor.reduceat(words.reshape(-1, LEAST_WORDS), starts[:-1] // LEAST_WORDS, axis=0)
+            folded = np.bitwise_xor.reduceat(words.reshape(-1, SHORT_WORDS), starts[:-1] // SHORT_WORDS, axis=0)
             short = pa.StructArray.from_arrays([pa.array(column) for column in folded.T], SHORT_SKETCH.names)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), ids, sketches, short],
                                              names=["id", "n_shingles", "set_id", "sketch", "short"])
@@ -153,11 +154,21 @@ def _may_be_linked(a: str, b: str) -> Column:
     return differing <= _most_differing()
 
 
+def _short_sketches_near() -> Column:
+    """The same for short_a and short_b, and whether the sizes can belong to linked sets at all."""
+    differing = sum((F.bit_count(F.col("short_a")[word].bitwiseXOR(F.col("short_b")[word])) for word in SHORT_SKETCH.names), F.lit(0))
+    return F.expr("5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a") & (differing <= _most_differing())
+
+
 def _sketched_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that may be linked by their sets' whole sketches."""
-    one, other = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-                  for x in "ab")
-    return pairs.join(one, "a").join(other, "b").where(_may_be_linked("sketch_a", "sketch_b")).select("a", "b")
+    """The pairs (a, b) that may be linked by their sets' sketches: short ones first, so that
+    few pairs carry a whole one."""
+    def of(side: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+
+    near = pairs.join(of("a", "n", "short"), "a").join(of("b", "n", "short"), "b").where(_short_sketches_near())
+    whole = near.select("a", "b", "n_a", "n_b").join(of("a", "sketch"), "a").join(of("b", "sketch"), "b")
+    return whole.where(_may_be_linked("sketch_a", "sketch_b")).select("a", "b")
 
 
 def _true_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text_col: str, id_col: str) -> DataFrame:
@@ -210,8 +221,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = stored(placed.join(divided, "key").join(sets, "set_id").select("key", "set_id", "root", "n", "short"),
                     "divided-lists")
     left, right = placed.toDF("key", "a", "root_a", "n_a", "short_a"), placed.toDF("key", "b", "root_b", "n_b", "short_b")
-    differing = sum((F.bit_count(F.col("short_a")[word].bitwiseXOR(F.col("short_b")[word])) for word in SHORT_SKETCH.names), F.lit(0))
-    near = F.expr("root_a < root_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a") & (differing <= _most_differing())
+    near = F.expr("root_a < root_b") & _short_sketches_near()
     across = left.join(right, (left["key"] == right["key"]) & near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     across = stored(_sketched_pairs(across.join(pairs, ["a", "b"], "left_anti"), sets), "late-candidates")

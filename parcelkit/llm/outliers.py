@@ -184,7 +184,7 @@ def reject_outliers(
     language and if still too few all in one; if even these are fewer, they are
     judged by an estimate over all texts.  Only a table with fewer than
     LEAST_LEARNED texts to learn from has no estimate, and keeps them.  A null
-    language or source is a value of its own.
+    language or source is a value of its own.  Repeated rows each count and get equal results.
     """
     counted = with_text_statistics(docs.select(
         F.col(id_col), F.col(text_col).alias("_text"), *[F.col(x).alias(f"_by{i}") for i, x in enumerate(group_cols)]),
@@ -194,12 +194,12 @@ def reject_outliers(
 
     sizes = stored(counted.where("not base_failed").groupBy("_by0", "_by1").agg(F.count("*").alias("rows")), "group-sizes")
     least_rows = max(least_rows, LEAST_LEARNED)
-    own = F.col("rows") >= least_rows
+    own, with_nulls = F.col("rows") >= least_rows, {"ignoreNullFields": "false"}
     pooled = F.sum(F.when(own, 0).otherwise(F.col("rows"))).over(Window.partitionBy("_by0"))
     groups = broadcast_small(stored(sizes.select(
         F.col("_by0").alias("_key0"), F.col("_by1").alias("_key1"), F.col("rows").alias("_rows"),
-        F.when(own, F.to_json(F.struct("_by0", "_by1")))
-        .when(pooled >= least_rows, F.to_json(F.struct("_by0"))).otherwise("rest").alias("_group")), "groups"))
+        F.when(own, F.to_json(F.struct("_by0", "_by1"), with_nulls))
+        .when(pooled >= least_rows, F.to_json(F.struct("_by0"), with_nulls)).otherwise("rest").alias("_group")), "groups"))
     rows = counted.join(groups, F.col("_by0").eqNullSafe(F.col("_key0")) & F.col("_by1").eqNullSafe(F.col("_key1")), "left")
 
     learned = rows.where("not base_failed").select("_group", *VECTOR)

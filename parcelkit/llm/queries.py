@@ -67,7 +67,7 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document in 24 shards of near equal bytes."""
     dealt = sharding.shard_documents(read_table(spark, folder, "documents"), shards=SHARDS)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
 
 
@@ -81,7 +81,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """page_id, url, main text and its length for every web page."""
     pages = read_table(spark, folder, "pages")
-    labelled = extraction.label_articles(extraction.sample_pages(pages, "html", most=80, max_chars=50_000))
+    marked = extraction.sample_pages(pages, "html", most=80, max_chars=50_000)
+    labelled = extraction.label_articles(marked + extraction.example_pages())
     texts = extraction.extract_main_text(pages, labelled)
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 

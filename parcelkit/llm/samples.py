@@ -33,6 +33,6 @@ def labelled_sample(
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         F.length("text").between(1, max_chars))
-    # at most per_label rows a label: small however large the corpus
-    rows = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").collect()
+    # at most per_label rows a label, one for each id: small however large the corpus
+    rows = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).orderBy("id").collect()
     return [(row["text"], row["label"]) for row in rows]

@@ -33,5 +33,12 @@ def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """The name, lengthened by underscores until no taken one equals it in any case."""
+    while name.lower() in {other.lower() for other in taken}:
+        name += "_"
+    return name
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

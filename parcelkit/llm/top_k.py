@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE_ROWS = 4096
+#: Fewer queries a tile, so that the scores of a pair of tiles stay small.
+QUERY_ROWS = 512
 TILES = "ids binary, vectors binary, width int"
 SCORES = "query_id long, id long, score long"
 
@@ -91,7 +93,7 @@ def exact_top_k(
     each count.  Empty tables and tables without usable vectors give no rows.
     """
     one_each = queries.groupBy(F.col(id_col)).agg(F.min(F.col(vector_col)).alias(vector_col))
-    query_tiles = tiles(one_each, id_col, vector_col, scale).toDF("query_ids", "queries", "query_width")
+    query_tiles = tiles(one_each, id_col, vector_col, scale, QUERY_ROWS).toDF("query_ids", "queries", "query_width")
     pairs = tiles(candidates, id_col, vector_col, scale).crossJoin(query_tiles)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

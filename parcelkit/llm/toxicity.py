@@ -284,8 +284,9 @@ def score_toxicity(
     text_col: str = "text",
     per_label: int = 2000,
     max_chars: int = 20_000,
+    name: str = "toxicity",
 ) -> DataFrame:
-    """The kept columns and toxicity (0 to 1, higher: likelier toxic) of every whole text.
+    """The kept columns and, under the given name, toxicity (0 to 1, higher: likelier toxic) of every whole text.
 
     labels (id, label 0 or 1) says what is learned: up to per_label texts of
     each label, of at most max_chars characters.  Only the text is used to
@@ -293,5 +294,5 @@ def score_toxicity(
     and repeated rows get equal scores.
     """
     model = fit_toxic_words(labelled_sample(docs, labels, id_col, text_col, per_label, max_chars))
-    return map_texts(docs, text_col, keep, [StructField("toxicity", DoubleType())],
+    return map_texts(docs, text_col, keep, [StructField(name, DoubleType())],
                      lambda texts: [pa.array(model.score(spaced_out(texts)))])

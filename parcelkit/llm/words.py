@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text looked at together: enough for words to repeat, little enough for a worker's memory.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 3_000_000
 
 #: Cells of a letter matrix.
-MATRIX_CELLS = 1_500_000
+MATRIX_CELLS = 200_000
 
 
 def map_texts(
@@ -47,6 +47,8 @@ def map_texts(
                 made = work(part.column(part.num_columns - 1).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
                 start = end
+        # workers live on: what this task no longer needs goes back to the system
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*kept, F.col(text_col).alias("_text_to_map")).mapInArrow(run, schema)
 
