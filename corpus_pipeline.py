@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelkit.llm import bpe, language, mixing, near_duplicates, toxicity
 from parcelkit.llm.queries import TOXIC_SCORE
-from parcelkit.llm.tables import read_table, stored
+from parcelkit.llm.tables import free_name, read_table, stored
 from parcelkit.llm.vocabulary import read_pieces, tokenizer_file
 
 #: The least probability of a document's most likely language.
@@ -25,15 +25,18 @@ LANGUAGE_SCORE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not taken for toxic, learned from the labels table."""
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    scored = toxicity.score_toxicity(docs, labels, keep=docs.columns)
-    return scored.where(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
+    score = free_name("toxicity", docs.columns)
+    scored = toxicity.score_toxicity(docs, labels, keep=docs.columns, name=score)
+    return scored.where(F.col(score) < TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the corpus's languages, learned from their lang column."""
     labels = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
-    found = language.identify_languages(docs, labels, read_pieces(tokenizer_file("piece_bpe_32k.model")), keep=docs.columns)
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LANGUAGE_SCORE)
+    name, score = free_name("lang_pred", docs.columns), free_name("lang_score", docs.columns)
+    pieces = read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    found = language.identify_languages(docs, labels, pieces, keep=docs.columns, names=(name, score))
+    known = (F.col(name) != language.UNDETERMINED) & (F.col(score) >= LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 
 
