@@ -187,3 +187,26 @@ DELIVERY_STATUS_CODES = [
     ("returned", "Returned to Sender", "completed", True, 90),
     ("lost", "Lost", "completed", True, 95),
 ]
+
+# The first three digits of each state's ZIP codes (from, to) and the state's rough centre.
+STATE_ZIP_CODES = [
+    ("AL", "350", "369", 32.8, -86.8), ("AK", "995", "999", 64.0, -152.0), ("AZ", "850", "869", 34.3, -111.7),
+    ("AR", "716", "729", 34.8, -92.4), ("CA", "900", "966", 37.2, -119.5), ("CO", "800", "816", 39.0, -105.5),
+    ("CT", "060", "069", 41.6, -72.7), ("DE", "197", "199", 39.0, -75.5), ("FL", "320", "349", 28.5, -82.4),
+    ("GA", "300", "319", 32.6, -83.4), ("HI", "967", "968", 20.3, -156.4), ("ID", "832", "838", 44.4, -114.6),
+    ("IL", "600", "629", 40.0, -89.2), ("IN", "460", "479", 39.9, -86.3), ("IA", "500", "528", 42.1, -93.5),
+    ("KS", "660", "679", 38.5, -98.4), ("KY", "400", "427", 37.5, -85.3), ("LA", "700", "714", 31.1, -92.0),
+    ("ME", "039", "049", 45.4, -69.2), ("MD", "206", "219", 39.0, -76.8), ("MA", "010", "027", 42.3, -71.8),
+    ("MI", "480", "499", 44.3, -85.4), ("MN", "550", "567", 46.3, -94.3), ("MS", "386", "397", 32.7, -89.7),
+    ("MO", "630", "658", 38.4, -92.5), ("MT", "590", "599", 47.0, -109.6), ("NE", "680", "693", 41.5, -99.8),
+    ("NV", "889", "898", 39.3, -116.6), ("NH", "030", "038", 43.7, -71.6), ("NJ", "070", "089", 40.2, -74.7),
+    ("NM", "870", "884", 34.4, -106.1), ("NY", "100", "149", 42.9, -75.5), ("NC", "270", "289", 35.6, -79.4),
+    ("ND", "580", "588", 47.4, -100.5), ("OH", "430", "459", 40.3, -82.8), ("OK", "730", "749", 35.6, -97.5),
+    ("OR", "970", "979", 43.9, -120.6), ("PA", "150", "196", 40.9, -77.8), ("RI", "028", "029", 41.7, -71.6),
+    ("SC", "290", "299", 33.9, -80.9), ("SD", "570", "577", 44.4, -100.2), ("TN", "370", "385", 35.9, -86.4),
+    ("TX", "750", "799", 31.5, -99.3), ("UT", "840", "847", 39.3, -111.7), ("VT", "050", "059", 44.1, -72.7),
+    ("VA", "220", "246", 37.5, -78.9), ("WA", "980", "994", 47.4, -120.4), ("WV", "247", "268", 38.6, -80.6),
+    ("WI", "530", "549", 44.6, -90.0), ("WY", "820", "831", 43.0, -107.6),
+]
+# Centre of the country, for addresses without a known state.
+COUNTRY_CENTRE = (39.8, -98.6)

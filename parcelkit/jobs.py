@@ -23,6 +23,7 @@ from parcelkit.functions.columns import ts_literal, utc_midnight
 from parcelkit.operators import checks
 from parcelkit.plans import customer_history as customers_over_time
 from parcelkit.plans import (
+    customer_service,
     daily_build,
     features,
     lane_history,
@@ -754,6 +755,15 @@ def enrich_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.enrich_geography(m.stg_customers, m.raw.states)
 
 
+def address_zip_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_service.address_zip_check(ShipmentModels(spark, source_dir).stg_customers)
+
+
+def overdue_packages(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    m = ShipmentModels(spark, source_dir, as_of)
+    return customer_service.overdue_packages(m.stg_packages, m.stg_tracking_events, as_of)
+
+
 def load_states_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return RawTables(spark, source_dir).states
 

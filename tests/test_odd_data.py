@@ -8,6 +8,7 @@ from parcelkit import jobs
 
 # Job name -> key columns of its result (None: no key).
 KEYED_JOBS = {
+    "address_zip_check": ["customer_id"], "overdue_packages": ["package_id"],
     "customer_history": ["customer_id", "valid_from"], "network_legs": ["from_location_id", "to_location_id"],
     "point_in_time_training_set": ["package_id"], "train_transit_model": ["package_id"],
     "publish_tested_warehouse": ["model", "column_name", "test"], "update_fact_deliveries": ["package_id"],

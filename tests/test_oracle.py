@@ -5,6 +5,7 @@ import pytest
 from parcelkit import jobs
 from parcelkit.plans import (
     customer_history,
+    customer_service,
     features,
     lane_history,
     network,
@@ -21,6 +22,8 @@ from parcelkit.streaming import scan_files, scan_messages
 from tests.oracle import assert_same, duck
 
 CASES = {
+    "address_zip_check": (jobs.address_zip_check, customer_service.ADDRESS_ZIP_CHECK_SQL),
+    "overdue_packages": (jobs.overdue_packages, customer_service.OVERDUE_PACKAGES_SQL),
     "customer_history": (jobs.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     "network_legs": (jobs.network_legs, network.NETWORK_LEGS_SQL),
     "point_in_time_training_set": (jobs.point_in_time_training_set, lane_history.POINT_IN_TIME_TRAINING_SET_SQL),
