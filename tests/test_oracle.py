@@ -23,7 +23,6 @@ from tests.oracle import assert_same, duck
 
 CASES = {
     "address_zip_check": (jobs.address_zip_check, customer_service.ADDRESS_ZIP_CHECK_SQL),
-    "overdue_packages": (jobs.overdue_packages, customer_service.OVERDUE_PACKAGES_SQL),
     "customer_history": (jobs.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     "network_legs": (jobs.network_legs, network.NETWORK_LEGS_SQL),
     "point_in_time_training_set": (jobs.point_in_time_training_set, lane_history.POINT_IN_TIME_TRAINING_SET_SQL),
@@ -133,3 +132,15 @@ def test_matches_sql(spark, sf_small, con, name):
     df = job(spark, sf_small)
     columns = [c for c in df.columns if c not in OPEN_COLUMNS.get(name, set())]
     assert_same(df, con, sql, columns)
+
+
+def test_overdue_packages_match_sql(spark, sf_small):
+    """Packages whose newest loads are tied with different states may count as open or not, so they are left out."""
+    con = duck(sf_small)
+    tied = [row[0] for row in con.sql("""
+        SELECT package_id FROM packages WHERE package_id IS NOT NULL
+        QUALIFY _loaded_at IS NOT DISTINCT FROM max(_loaded_at) OVER (PARTITION BY package_id)
+          AND count(DISTINCT lower(status)) OVER (PARTITION BY package_id, _loaded_at) > 1""").fetchall()]
+    listed = ", ".join(map(repr, ["", *tied]))
+    assert_same(jobs.overdue_packages(spark, sf_small).where(f"package_id not in ({listed})"), con,
+                f"SELECT * FROM ({customer_service.OVERDUE_PACKAGES_SQL}) WHERE package_id NOT IN ({listed})")
