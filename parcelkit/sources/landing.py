@@ -161,6 +161,7 @@ def read_export(spark: SparkSession, folder: str, fmt: str, schema_of: DataFrame
     if fmt == "csv":
         return (reader.option("header", True).option("multiLine", True).option("escape", '"')
                 .option("timestampFormat", TIMESTAMP_TEXT_FORMAT).option("emptyValue", "")
+                .option("nullValue", "\u0000")  # a field without quotes is null, a quoted empty one is a text
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     return reader.option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelkit.plans.warehouse import _since
+from parcelkit.sources import landing
 from parcelkit.sources.day_tables import DayTable
 from parcelkit.sources.raw import schema
 from parcelkit.sources.store import TableStore
@@ -111,3 +112,12 @@ def test_each_batch_is_merged_and_the_newest_message_stays(spark, scans):
         assert notes() == ["kept", "no id", "second"]
     scan_messages.merge_batch(messages(spark, ["{"]), scans)
     assert notes() == ["kept", "no id", "second"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_exports_keep_empty_texts_and_nulls_apart(spark, tmp_path, fmt):
+    rows = [("a", 1.5, None), ("", None, "x"), (None, 2.0, ""), (' "quoted", ', 0.0, "two\nlines")]
+    frame = spark.createDataFrame(rows, "s string, d double, t string")
+    landing.export_table(frame, str(tmp_path), fmt)
+    back = landing.read_export(spark, str(tmp_path), fmt, frame).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
