@@ -268,11 +268,11 @@ def update_fact_deliveries(spark: SparkSession, source_dir: str, as_of: datetime
     """
     table = _deliveries_table(spark, source_dir, first_build, folder)
     models = ShipmentModels(spark, source_dir, as_of)
-    cursor = table.read().agg(F.max("created_at")).head()[0]
+    cursor = table.read().agg(F.unix_micros(F.max("created_at"))).head()[0]
     if cursor is None:
         table.upsert(models.fact_deliveries)
     else:
-        new = F.col("created_at") > F.lit(cursor)
+        new = F.col("created_at") > F.timestamp_micros(F.lit(cursor))
         table.upsert(models.deliveries_of(models.raw.packages.where(new).select("package_id").distinct()).where(new))
     return table.read().select(*warehouse.FACT_DELIVERIES_COLUMNS)
 
@@ -317,11 +317,11 @@ def update_fact_tracking_events(spark: SparkSession, source_dir: str, as_of: dat
     """
     table = _scans_table(spark, source_dir, first_build, folder)
     models = ShipmentModels(spark, source_dir, as_of)
-    cursor = table.read().agg(F.max("event_timestamp")).head()[0]
+    cursor = table.read().agg(F.unix_micros(F.max("event_timestamp"))).head()[0]
     if cursor is None:
         table.upsert(models.fact_tracking_events)
     else:
-        new = F.col("event_timestamp") > F.lit(cursor)
+        new = F.col("event_timestamp") > F.timestamp_micros(F.lit(cursor))
         table.upsert(models.scans_of(models.raw.tracking_events.where(new).select("package_id").distinct()).where(new))
     return table.read().select(*warehouse.FACT_TRACKING_EVENTS_COLUMNS)
 
