@@ -12,6 +12,7 @@ so a job only plans what it reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import cached_property
 
@@ -54,7 +55,7 @@ from parcelkit.settings import (
 )
 from parcelkit.sources.raw import RawTables
 from parcelkit.sources.day_tables import DayTable
-from parcelkit.sources.store import TableStore
+from parcelkit.sources.store import TableStore, files_state, warehouse_root
 
 
 class ShipmentModels:
@@ -149,6 +150,57 @@ class ShipmentModels:
         return features.route_performance(self.fact_deliveries, self.as_of)
 
 
+class ServingTables:
+    """The tables that lookups read.
+
+    The first lookup after a change of the raw tables builds what it needs; later ones only
+    read it. Each table is range-partitioned and sorted by its lookup key, so the minimum and
+    maximum kept in every Parquet file let a lookup skip nearly all of them.
+    """
+
+    SOURCES = ["packages", "tracking_events", "customers", "locations", "drivers"]
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF):
+        self.models = ShipmentModels(spark, source_dir, as_of)
+        state = files_state(spark, [table_path(source_dir, table) for table in self.SOURCES])
+        self.store = TableStore(spark, f"{warehouse_root(spark)}/serving/{as_of:%Y%m%dT%H%M%S.%f%z}-{state}")
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], *keys: str) -> DataFrame:
+        stored = self.store.read(name)
+        if stored is None:
+            stored = self.store.replace(name, build().repartitionByRange(*keys), cluster_by=list(keys))
+        return stored
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return self._stored("deliveries", lambda: self.models.fact_deliveries, "package_id")
+
+    @property
+    def deliveries_by_date(self) -> DataFrame:
+        """The same rows in order of creation, for pages and summaries of a period."""
+        return self._stored("deliveries_by_date", lambda: self.deliveries, "created_date", "package_id")
+
+    @property
+    def scans(self) -> DataFrame:
+        return self._stored(
+            "scans", lambda: serving.located_scans(self.models.stg_tracking_events, self.models.stg_locations),
+            "package_id", "event_timestamp")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._stored("customers", lambda: self.models.customer_segments, "customer_id")
+
+    @property
+    def delivery_features(self) -> DataFrame:
+        return self._stored("delivery_features", lambda: _with_lane_history(self.deliveries, self.models.as_of),
+                            "package_id")
+
+    @property
+    def routes(self) -> DataFrame:
+        return self._stored("routes", lambda: features.route_performance(self.deliveries, self.models.as_of),
+                            *features.LANE)
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -361,7 +413,7 @@ def route_performance(spark: SparkSession, source_dir: str, as_of: datetime = DE
 
 def delivery_predictions(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Compute and store the delivery feature table, partitioned by creation date."""
-    preds = ShipmentModels(spark, source_dir, as_of).delivery_predictions
+    preds = _with_lane_history(_stored_deliveries(spark, source_dir, as_of), as_of)
     return TableStore(spark).replace("delivery_predictions", preds, partition_by=["created_date"],
                                      cluster_by=["package_id"])
 
@@ -377,7 +429,9 @@ def daily_route_features(spark: SparkSession, source_dir: str, as_of: datetime =
 
 
 def daily_delivery_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    df = features.daily_delivery_features(ShipmentModels(spark, source_dir, as_of).fact_deliveries, as_of)
+    deliveries = _stored_deliveries(spark, source_dir, as_of)
+    lanes = _write_and_read(features.daily_lane_stats(deliveries, as_of), "lanes")
+    df = features.daily_delivery_features(deliveries, as_of, lanes)
     return TableStore(spark).replace("daily_delivery_features", df)
 
 
@@ -395,10 +449,20 @@ def route_transit_quantiles_approx(spark: SparkSession, source_dir: str, as_of:
 
 def _stored_deliveries(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
     """The delivery fact, written once for jobs that read it several times."""
-    path = f"{_private_root(spark, 'deliveries')}/fact"
-    rows = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    return _write_and_read(ShipmentModels(spark, source_dir, as_of).fact_deliveries, "deliveries")
+
+
+def _write_and_read(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as a stored table, whose size Spark knows when it plans joins."""
+    path = f"{_private_root(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_lane_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
+    """Delivery features of a stored fact; only the small lane table moves."""
+    lanes = _write_and_read(features.lane_transit_stats(deliveries, as_of), "lanes")
+    return features.delivery_predictions(deliveries, as_of, lanes)
 
 
 def point_in_time_training_set(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -420,9 +484,9 @@ def train_transit_model(spark: SparkSession, source_dir: str, as_of: datetime =
 
 def predict_transit_time(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predict transit hours for every delivery-feature row, treated as a shipment request."""
-    preds = ShipmentModels(spark, source_dir, as_of).delivery_predictions
-    requests = preds.select("package_id", "weight_lbs", *features.LANE, "is_weekend", "is_peak_season")
-    return features.predict_transit_time(requests, preds)
+    deliveries = _stored_deliveries(spark, source_dir, as_of)
+    means = _write_and_read(features.lane_means(deliveries), "lanes")
+    return features.predict_transit_time(features.transit_requests(deliveries), means)
 
 
 def training_data_extract(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
@@ -647,47 +711,47 @@ def _first_key(df: DataFrame, *columns: str) -> DataFrame:
 def get_delivery(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                  package_id=None) -> DataFrame:
     """One delivery; by default the package with the smallest id."""
-    fact = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    fact = ServingTables(spark, source_dir, as_of).deliveries
     return serving.get_delivery(fact, package_id if package_id is not None else _first_key(fact, "package_id"))
 
 
 def list_deliveries(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                     limit: int = 100, offset: int = 0, **filters) -> DataFrame:
-    fact = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    fact = ServingTables(spark, source_dir, as_of).deliveries_by_date
     return serving.list_deliveries(fact, limit, offset, **filters)
 
 
 def delivery_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                      start_date=None, end_date=None) -> DataFrame:
-    fact = ShipmentModels(spark, source_dir, as_of).fact_deliveries
+    fact = ServingTables(spark, source_dir, as_of).deliveries_by_date
     return serving.delivery_summary(fact, start_date, end_date)
 
 
 def tracking_history(spark: SparkSession, source_dir: str, package_ids=None) -> DataFrame:
     """Scan history of the given packages; by default of every staged package."""
-    m = ShipmentModels(spark, source_dir)
-    ids = package_ids if package_ids is not None else m.stg_packages.select("package_id")
-    return serving.tracking_history(m.stg_tracking_events, m.stg_locations, ids)
+    tables = ServingTables(spark, source_dir)
+    ids = package_ids if package_ids is not None else tables.models.stg_packages.select("package_id")
+    return serving.tracking_history(tables.scans, ids)
 
 
 def latest_tracking_event(spark: SparkSession, source_dir: str, package_ids=None) -> DataFrame:
     """Latest scan of the given packages; by default of every staged package."""
-    m = ShipmentModels(spark, source_dir)
-    ids = package_ids if package_ids is not None else m.stg_packages.select("package_id")
-    return serving.latest_tracking_event(m.stg_tracking_events, m.stg_locations, ids)
+    tables = ServingTables(spark, source_dir)
+    ids = package_ids if package_ids is not None else tables.models.stg_packages.select("package_id")
+    return serving.latest_tracking_event(tables.scans, ids)
 
 
 def get_customer_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                           customer_id=None) -> DataFrame:
     """One customer's feature row; by default the customer with the smallest id."""
-    segments = ShipmentModels(spark, source_dir, as_of).customer_segments
+    segments = ServingTables(spark, source_dir, as_of).customers
     key = customer_id if customer_id is not None else _first_key(segments, "customer_id")
     return serving.get_customer_features(segments, key)
 
 
 def get_delivery_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                           package_id=None) -> DataFrame:
-    preds = ShipmentModels(spark, source_dir, as_of).delivery_predictions
+    preds = ServingTables(spark, source_dir, as_of).delivery_features
     key = package_id if package_id is not None else _first_key(preds, "package_id")
     return serving.get_delivery_features(preds, key)
 
@@ -695,7 +759,7 @@ def get_delivery_features(spark: SparkSession, source_dir: str, as_of: datetime
 def get_route_features(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                        origin_region=None, destination_region=None, service_type=None) -> DataFrame:
     """One lane's scorecard; by default the busiest lane (ties by lane)."""
-    routes = ShipmentModels(spark, source_dir, as_of).route_performance
+    routes = ServingTables(spark, source_dir, as_of).routes
     if origin_region is None and destination_region is None and service_type is None:
         busiest = routes.select(F.max(F.struct("total_packages", *features.LANE)).alias("_b"))
         lane = busiest.select(*[F.col(f"_b.{c}").alias(c) for c in features.LANE])
@@ -705,12 +769,12 @@ def get_route_features(spark: SparkSession, source_dir: str, as_of: datetime = D
 
 def busiest_routes(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                    min_packages: int = 100) -> DataFrame:
-    return serving.busiest_routes(ShipmentModels(spark, source_dir, as_of).route_performance, min_packages)
+    return serving.busiest_routes(ServingTables(spark, source_dir, as_of).routes, min_packages)
 
 
 def underperforming_routes(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                            threshold: float = 0.8) -> DataFrame:
-    return serving.underperforming_routes(ShipmentModels(spark, source_dir, as_of).route_performance, threshold)
+    return serving.underperforming_routes(ServingTables(spark, source_dir, as_of).routes, threshold)
 
 
 def sample_null_keys(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:

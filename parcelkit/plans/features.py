@@ -274,17 +274,12 @@ def daily_route_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Da
 # ---------------------------------------------------------------- deliveries
 
 
-def delivery_predictions(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per-package features with calendar fields and lane history (all time, 7 and 30 days)
-    with fallbacks, plus the transit-hours and on-time labels.
-
-    The lane statistics include the row's own label; the table serves
-    descriptive and serving use, not leakage-free training.
-    """
+def lane_transit_stats(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Transit hours, on-time rate and volume of each lane: all time, last 7 and last 30 days."""
     h = F.col("actual_transit_hours").cast("double")
     last7, last30 = _since("created_at", 7, as_of), _since("created_at", 30, as_of)
     on_time = F.col("is_on_time")
-    stats = fact.filter(F.col("actual_transit_hours").isNotNull()).groupBy(*LANE).agg(
+    return fact.filter(F.col("actual_transit_hours").isNotNull()).groupBy(*LANE).agg(
         F.avg(h).alias("_avg_all"),
         F.stddev_samp(h).alias("_std_all"),
         ratio(count_where(on_time), F.count(on_time)).alias("_rate_all"),
@@ -296,7 +291,20 @@ def delivery_predictions(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Da
         ratio(count_where(last30 & on_time), F.count(F.when(last30, on_time))).alias("_rate_30"),
         count_where(last30).alias("_vol_30"),
     )
-    joined = _lane_join(fact, stats)
+
+
+def delivery_predictions(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                         lanes: DataFrame | None = None) -> DataFrame:
+    """Per-package features with calendar fields and lane history (all time, 7 and 30 days)
+    with fallbacks, plus the transit-hours and on-time labels.
+
+    ``lanes`` are the stored ``lane_transit_stats`` of the fact: Spark knows the size of a
+    stored table and broadcasts a small one, where it would otherwise shuffle the fact by lane.
+
+    The lane statistics include the row's own label; the table serves
+    descriptive and serving use, not leakage-free training.
+    """
+    joined = _lane_join(fact, lane_transit_stats(fact, as_of) if lanes is None else lanes)
     cal = calendar_features(F.col("created_date"))
     mean_default = F.lit(lookups.DEFAULT_TRANSIT_HOURS)
     std_default = F.lit(lookups.DEFAULT_TRANSIT_STD)
@@ -325,12 +333,10 @@ def delivery_predictions(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Da
     )
 
 
-def daily_delivery_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Daily batch package features: calendar fields from creation time and 7-day lane
-    statistics with fixed defaults."""
+def _daily_delivery_rows(fact: DataFrame, as_of: datetime) -> DataFrame:
     as_of_date = utc_date(ts_literal(as_of))
     created_day = utc_date("created_at")
-    rows = fact.select(
+    return fact.select(
         "package_id", "origin_state", "origin_region", "destination_state", "destination_region",
         "service_type", "created_at",
         F.dayofweek(created_day).alias("day_of_week"),
@@ -338,10 +344,21 @@ def daily_delivery_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
         whole_hours("created_at", utc_midnight(F.coalesce(F.col("actual_delivery_date"), as_of_date)))
         .alias("actual_transit_hours"),
     )
+
+
+def daily_lane_stats(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Transit hours and volume of each lane over the last 7 days, open deliveries up to now."""
     h = F.col("actual_transit_hours").cast("double")
-    stats = rows.filter(_since("created_at", 7, as_of)).groupBy(*LANE).agg(
+    return _daily_delivery_rows(fact, as_of).filter(_since("created_at", 7, as_of)).groupBy(*LANE).agg(
         F.avg(h).alias("_avg"), F.stddev_samp(h).alias("_std"), F.count(F.lit(1)).alias("_n"))
-    joined = _lane_join(rows, stats)
+
+
+def daily_delivery_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                            lanes: DataFrame | None = None) -> DataFrame:
+    """Daily batch package features: calendar fields from creation time and 7-day lane
+    statistics with fixed defaults. ``lanes`` are the stored ``daily_lane_stats`` of the fact."""
+    joined = _lane_join(_daily_delivery_rows(fact, as_of),
+                        daily_lane_stats(fact, as_of) if lanes is None else lanes)
     return joined.select(
         "package_id", "origin_state", "origin_region", "destination_state", "destination_region",
         "service_type", "day_of_week",
@@ -356,11 +373,22 @@ def daily_delivery_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
     )
 
 
-def predict_transit_time(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Predicted transit hours per request: the lane's mean transit hours (48 when missing
+def lane_means(history: DataFrame) -> DataFrame:
+    """Mean transit hours of each lane's finished deliveries."""
+    return (history.filter(F.col("actual_transit_hours").isNotNull())
+            .groupBy(*LANE).agg(F.avg(F.col("actual_transit_hours").cast("double")).alias("_mean")))
+
+
+def transit_requests(fact: DataFrame) -> DataFrame:
+    """Every delivery as a request for a transit-time prediction."""
+    cal = calendar_features(F.col("created_date"))
+    return fact.select("package_id", "weight_lbs", *LANE, cal["is_weekend"].alias("is_weekend"),
+                       F.coalesce(cal["month"].isin(11, 12), F.lit(False)).alias("is_peak_season"))
+
+
+def predict_transit_time(requests: DataFrame, means: DataFrame) -> DataFrame:
+    """Predicted transit hours per request: its lane's mean of ``lane_means`` (48 when missing
     or zero) times 1.1 on weekends, 1.2 in peak season and 1.05 above 50 lb."""
-    means = (history.filter(F.col("actual_transit_hours").isNotNull())
-             .groupBy(*LANE).agg(F.avg(F.col("actual_transit_hours").cast("double")).alias("_mean")))
     joined = _lane_join(requests, means)
     base = F.when(F.col("_mean").isNull() | (F.col("_mean") == 0), F.lit(lookups.DEFAULT_TRANSIT_HOURS)) \
         .otherwise(F.col("_mean"))

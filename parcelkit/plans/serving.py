@@ -110,23 +110,22 @@ def delivery_summary(fact: DataFrame, start_date=None, end_date=None) -> DataFra
     )
 
 
-def _with_location(scans: DataFrame, stg_locations: DataFrame) -> DataFrame:
-    return lookup(scans, stg_locations, "location_id", "location_id",
-                  {"city": "location_city", "state": "location_state"})
+def located_scans(stg_events: DataFrame, stg_locations: DataFrame) -> DataFrame:
+    """All staged scans with the city and state of their location, as the scan lookups read them."""
+    return lookup(stg_events, stg_locations, "location_id", "location_id",
+                  {"city": "location_city", "state": "location_state"}).select(*SCAN_COLUMNS)
 
 
-def tracking_history(stg_events: DataFrame, stg_locations: DataFrame, package_ids) -> DataFrame:
-    """Scans of the given packages, oldest first per package, with city and state."""
-    scans = filter_by_keys(stg_events, "package_id", package_ids)
-    return (_with_location(scans, stg_locations).select(*SCAN_COLUMNS)
+def tracking_history(scans: DataFrame, package_ids) -> DataFrame:
+    """Located scans of the given packages, oldest first per package."""
+    return (filter_by_keys(scans, "package_id", package_ids)
             .orderBy("package_id", F.col("event_timestamp").asc_nulls_first(), "event_id"))
 
 
-def latest_tracking_event(stg_events: DataFrame, stg_locations: DataFrame, package_ids) -> DataFrame:
-    """The most recent scan of each given package (NULL timestamps lose)."""
-    scans = filter_by_keys(stg_events, "package_id", package_ids)
-    latest = latest_per_key(scans, ["package_id"], "event_timestamp", [F.col("event_id")])
-    return _with_location(latest, stg_locations).select(*SCAN_COLUMNS)
+def latest_tracking_event(scans: DataFrame, package_ids) -> DataFrame:
+    """The most recent located scan of each given package (NULL timestamps lose)."""
+    wanted = filter_by_keys(scans, "package_id", package_ids)
+    return latest_per_key(wanted, ["package_id"], "event_timestamp", [F.col("event_id")]).select(*SCAN_COLUMNS)
 
 
 def get_customer_features(segments: DataFrame, customer_id) -> DataFrame:

@@ -145,6 +145,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file under one of the paths is added, removed or rewritten.
+
+    Spark lists the files; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.xxhash64("path", "modificationTime", "length")
+    count, marks = files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first()
+    return f"{count}-{(marks or 0) & (2**64 - 1):016x}"
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it already exists."""
     fs, marker = _hadoop(spark, path)

@@ -1,5 +1,6 @@
 """Physical plans: no Python in the hot path, partial top-1 before shuffles, pruned scans."""
 
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -43,6 +44,42 @@ def test_hub_report_aggregates_before_lookup(spark, sf_small):
     assert optimized.index("Join") < optimized.rindex("Aggregate")
 
 
+def test_lookups_scan_one_stored_table_by_key(spark, sf_small):
+    """A lookup by key is one filtered scan, with neither a join nor a shuffle."""
+    first = jobs.get_delivery(spark, sf_small).first()
+    lookups = {
+        "package_id": [jobs.get_delivery(spark, sf_small, package_id=first["package_id"]),
+                       jobs.get_delivery_features(spark, sf_small, package_id=first["package_id"])],
+        "customer_id": [jobs.get_customer_features(spark, sf_small, customer_id=first["sender_customer_id"])],
+    }
+    for key, frames in lookups.items():
+        for df in frames:
+            plan = _plan(df)
+            assert plan.count("FileScan") == 1 and f"EqualTo({key}," in plan
+            assert "Join" not in plan and "hashpartitioning" not in plan
+            assert df.count() == 1
+    history = jobs.tracking_history(spark, sf_small, [first["package_id"]])
+    assert _plan(history).count("FileScan") == 1 and "Join" not in _plan(history)
+
+
+def test_lookups_follow_the_raw_tables(spark, sf_small, tmp_path):
+    """Stored lookup tables are reused until a raw table changes."""
+    for table in jobs.ServingTables.SOURCES:
+        shutil.copy(f"{sf_small}/{table}.parquet", tmp_path)
+    before = jobs.delivery_summary(spark, str(tmp_path))
+    assert jobs.delivery_summary(spark, str(tmp_path)).inputFiles() == before.inputFiles()
+    packages = spark.read.parquet(f"{sf_small}/packages.parquet")
+    packages.where("service_type = 'ground'").write.mode("overwrite").parquet(f"{tmp_path}/packages.parquet")
+    after = jobs.delivery_summary(spark, str(tmp_path))
+    assert 0 < after.first()["total_packages"] < before.first()["total_packages"]
+
+
+def test_lane_statistics_are_broadcast(spark, sf_small):
+    """Lane statistics go to the deliveries; the deliveries are not shuffled by lane."""
+    plan = _plan(jobs.predict_transit_time(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_date_filter_prunes_fact_partitions(spark, sf_small):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     fact = store.replace("fact", jobs.ShipmentModels(spark, sf_small).fact_deliveries,
