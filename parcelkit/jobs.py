@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.functions import lookups
-from parcelkit.functions.columns import ts_literal, utc_midnight
+from parcelkit.functions.columns import ts_literal, utc_date, utc_midnight
 from parcelkit.operators import checks
 from parcelkit.plans import customer_history as customers_over_time
 from parcelkit.plans import (
@@ -254,9 +254,12 @@ def customer_metrics(spark: SparkSession, source_dir: str, as_of: datetime = DEF
 
 
 def dim_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build and store the customer dimension (clustered by customer id)."""
+    """Build and store the customer dimension, partitioned by the month from which a row is
+    valid and clustered by customer id."""
     dim = warehouse.dim_customers(ShipmentModels(spark, source_dir, as_of).customer_metrics)
-    return TableStore(spark).replace("dim_customers", dim, cluster_by=["customer_id"])
+    by_month = dim.withColumn("valid_month", F.trunc(utc_date("valid_from"), "month"))
+    return TableStore(spark).replace("dim_customers", by_month, partition_by=["valid_month"],
+                                     cluster_by=["customer_id"]).select(*dim.columns)
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -154,7 +154,7 @@ def daily_customer_features(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
 def _exact(column: str) -> Column:
     """Money and weights are summed as decimals, so totals and means do not depend on the
     order rows are added in, and rounding of exact halves is stable."""
-    return F.col(column).cast("decimal(18,6)")
+    return F.col(column).cast("decimal(28,6)")
 
 
 def _round_exact(column: str, digits: int) -> Column:

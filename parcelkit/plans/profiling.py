@@ -8,13 +8,15 @@ as broadcast scalars.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelkit.functions.columns import count_where, ratio
 from parcelkit.functions.lookups import DELIVERY_STATUS_CODES
+from parcelkit.operators.relational import combine_scalars
 from parcelkit.sources.raw import column_names
 from parcelkit.plans.staging import (
     STG_CUSTOMERS_SQL,
@@ -111,20 +113,47 @@ SCANS_PER_PACKAGE_HISTOGRAM_SQL = _histogram_sql(
     f"SELECT count(*) AS scan_count FROM ({STG_TRACKING_EVENTS_SQL}) GROUP BY package_id", "scan_count", 30)
 
 
-def describe(values: DataFrame, column: str, measure: str) -> DataFrame:
-    """Count, mean, sample deviation, min, linearly interpolated quartiles and max.
+# Ranges of values that are ranked apart from each other for exact percentiles.
+VALUE_RANGES = 200
+
+
+def exact_percentiles(values: DataFrame, column: str, fractions: dict[str, float]) -> DataFrame:
+    """One row of linearly interpolated percentiles, named by the keys of ``fractions``.
 
-    The quartiles use the exact ``percentile`` aggregate, whose partial state
-    is a map of distinct values to counts: its size follows the number of
-    distinct values, not the number of rows.
+    Equal values are counted first. The distinct ones are then ranked in ranges of about equal
+    length, each starting at the number of rows in the ranges before it, so no task sees them all.
     """
+    counted = (values.select(F.col(column).cast("double").alias("x")).where("x is not null")
+               .groupBy("x").agg(F.count(F.lit(1)).alias("n")))
+    steps = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    bounds = sorted(set(counted.agg(F.percentile_approx("x", steps, 10 * VALUE_RANGES)).first()[0] or []))
+    part = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound < F.col("x")))
+    counted = counted.withColumn("part", part)
+    rows_in = dict(counted.groupBy("part").agg(F.sum("n")).collect())  # at most VALUE_RANGES rows
+    starts = [sum(n for other, n in rows_in.items() if other < i) for i in range(VALUE_RANGES)]
+    last = max(sum(rows_in.values()) - 1, 0)
+    upto = F.get(F.lit(starts), F.col("part")) + F.sum("n").over(Window.partitionBy("part").orderBy("x"))
+    ranked = counted.select("x", upto.alias("upto"))
+
+    def value_at(position: int) -> Column:
+        return F.min(F.when(F.col("upto") > position, F.col("x")))
+
+    picks = []
+    for name, fraction in fractions.items():
+        position = fraction * last
+        low, high = value_at(math.floor(position)), value_at(math.ceil(position))
+        picks.append((low + (high - low) * (position % 1)).alias(name))
+    return ranked.agg(*picks)
+
+
+def describe(values: DataFrame, column: str, measure: str) -> DataFrame:
+    """Count, mean, sample deviation, min, linearly interpolated quartiles and max."""
     x = F.col(column).cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return values.agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"),
-    ).select(F.lit(measure).alias("measure"), "count", "mean", "std", "min",
-             F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    moments = values.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                         F.min(x).alias("min"), F.max(x).alias("max"))
+    quartiles = exact_percentiles(values, column, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return combine_scalars(moments, quartiles).select(
+        F.lit(measure).alias("measure"), "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 DESCRIBE_NUMERIC_SQL = f"""
