@@ -9,7 +9,9 @@ of at least 0.8.  The join is exact:
    at most the size of the symmetric difference.  Linked sets differ in at
    most a ninth of their joint size, and a band has more blocks than that: by
    the pigeonhole principle linked sets agree in a block, and even in one of
-   each set's first blocks under a common order.  Those become join keys.
+   each set's first blocks under a common order.  Those become join keys.  The
+   order begins with well-filled blocks, and there are enough of them to leave
+   out empty ones, in which sets agree that have nothing in common.
 2. Sets that share a key are compared with their neighbour in the key's list,
    and true links are joined to components.  Bit sketches in which a shingle
    flips one bit come first: their Hamming distance is at most the symmetric
@@ -40,8 +42,9 @@ while BAND_STARTS[-1] < 1 << 40:
 BANDS = np.array(BAND_STARTS)
 #: The largest sets a band holds: a quarter larger than its largest smaller set.
 BAND_ENDS = (BANDS[1:] - 1) * 5 // 4
-#: One more than the shingles that linked sets of a band can differ in.
-BLOCKS = (BANDS[1:] - 1 + BAND_ENDS) // 9 + 1
+#: A quarter more than the shingles that linked sets of a band can differ in, so that each set
+#: has enough well-filled blocks: an empty block is shared by sets that have nothing in common.
+BLOCKS = (BANDS[1:] - 1 + BAND_ENDS) // 9 * 5 // 4 + 4
 
 #: Every sketch folded to so many words: of the same length for all sets, so lists and pairs can hold it.
 SHORT_WORDS = LEAST_WORDS // 2
@@ -78,8 +81,8 @@ def block_keys(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tupl
         number = (np.arange(len(parity)) - starts[owner] + 1000003 * band[owner]).astype(np.uint64)
         key = mix(parity ^ mix(number, 5), 6)
         # blocks with few shingles tell little, so they come last in the common order
-        rank = owner.astype(np.uint64) << np.uint64(54) | (3 - np.minimum(filled, 3)).astype(np.uint64) << np.uint64(52)
-        order = np.argsort(rank | key >> np.uint64(12))
+        rank = owner.astype(np.uint64) << np.uint64(54) | (7 - np.minimum(filled, 7)).astype(np.uint64) << np.uint64(51)
+        order = np.argsort(rank | key >> np.uint64(13))
         keep = order[np.arange(len(order)) - starts[owner[order]] < np.minimum(differing + 1, blocks)[owner[order]]]
         found_rows.append(owner[keep])
         found.append(key[keep])

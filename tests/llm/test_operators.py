@@ -72,6 +72,15 @@ def test_block_keys_meet_for_every_linked_pair():
         assert not changed or set(keys[rows == 0]) & set(keys[rows == 1])
 
 
+def test_sets_with_nothing_in_common_share_no_block_key():
+    rng = np.random.default_rng(5)
+    for size in (12, 61, 340, 1100):  # the largest smaller sets of a band have the fewest blocks to spare
+        hashes = rng.integers(0, 1 << 54, 400 * size, np.uint64)
+        rows, keys = near_duplicates.block_keys(np.repeat(np.arange(400), size), hashes, np.full(400, size))
+        assert len(np.unique(rows)) == 400
+        assert len(keys) - len(np.unique(keys)) <= 4
+
+
 def test_sketches_never_differ_more_than_sets():
     rng = np.random.default_rng(3)
     for size, changed in [(1, 0), (7, 1), (250, 30), (257, 40), (5000, 700)]:
