@@ -6,8 +6,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from parcelkit import jobs
+from parcelkit.functions.columns import surrogate_key
 from parcelkit.plans import serving
-from parcelkit.sources.store import TableStore
+from parcelkit.sources import store
+from parcelkit.sources.store import TableStore, write_parquet
 
 
 def _plan(df) -> str:
@@ -89,3 +91,28 @@ def test_date_filter_prunes_fact_partitions(spark, sf_small):
     plan = _plan(page)
     assert "PartitionFilters: [isnotnull(created_date" in plan
     assert page.filter(~F.col("created_date").between("2024-06-01", "2024-06-30")).count() == 0
+
+
+def test_deliveries_read_the_scans_once(spark, sf_small):
+    plan = _optimized(jobs.deliveries_enriched(spark, sf_small))
+    assert sum("Relation" in line and "event_id#" in line for line in plan.splitlines()) == 1
+
+
+def test_lookup_tables_hold_no_surrogate_keys(spark, sf_small):
+    deliveries = jobs.ServingTables(spark, sf_small).deliveries
+    assert not [column for column in deliveries.columns if column.endswith("_key")]
+
+
+def test_hashed_keys_are_written_as_they_are(spark, tmp_path):
+    rows = spark.range(20).selectExpr("cast(id as string) as item_id", "id % 3 as part").withColumn(
+        "item_key", F.when(F.col("part") > 0, surrogate_key("item_id")))
+    write_parquet(rows, f"{tmp_path}/rows", ["part"], ["item_id"], hashed={"item_key": "item_id"})
+    found = spark.read.parquet(f"{tmp_path}/rows").select("item_id", "part", "item_key")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_first_upsert_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "scratch_dir", lambda *_: f"{tmp_path}/scratch")
+    rows = spark.range(5).selectExpr("id", "id % 2 as part")
+    assert TableStore(spark, f"{tmp_path}/tables").upsert_partitions("items", rows, "id", "part").count() == 5
+    assert not (tmp_path / "scratch").exists()
