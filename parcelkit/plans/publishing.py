@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.plans import quality
+from parcelkit.plans import quality, warehouse
 from parcelkit.sources.store import create_marker, list_names, new_version, write_parquet
 
+# Surrogate keys of the large tables and the ids they are made from.
+KEYS = {"fact_deliveries": warehouse.DELIVERY_KEYS, "fact_tracking_events": warehouse.SCAN_KEYS}
 # Partition and clustering columns of the published tables.
 LAYOUT = {
     "dim_customers": ([], ["customer_id"]),
@@ -31,7 +33,7 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> D
     path = f"{folder}/releases/{release}"
     written = {}
     for name, rows in tables.items():
-        write_parquet(rows, f"{path}/{name}", *LAYOUT[name], mode="errorifexists")
+        write_parquet(rows, f"{path}/{name}", *LAYOUT[name], mode="errorifexists", hashed=KEYS.get(name))
         written[name] = spark.read.schema(rows.schema).parquet(f"{path}/{name}")
     failed = F.col("failed") > 0
     results = quality.run_model_tests(written, TESTS).select(
