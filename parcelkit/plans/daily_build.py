@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelkit.plans import features, quality, staging, warehouse
 from parcelkit.sources import landing
 from parcelkit.sources.raw import read_raw, table_path
-from parcelkit.sources.store import TableStore, list_names, new_version, path_exists
+from parcelkit.sources.store import TableStore, list_names, new_version, path_exists, scratch_dir
 
 STEPS = ["load", "stage", "dimensions", "facts", "model_tests", "quality", "features"]
 
@@ -98,13 +98,14 @@ class DailyBuild:
         scans = warehouse.fact_tracking_events(self.read("stg_tracking_events"), self.read("stg_locations"),
                                                ids["drivers"].filter(F.col("driver_id").isNotNull()), self.as_of)
         out = {}
-        for name, rows, cursor, key, part, cluster in [
-            ("fact_deliveries", deliveries, "created_at", "package_id", "created_date", ["service_type", "status"]),
+        for name, rows, cursor, key, part, cluster, hashed in [
+            ("fact_deliveries", deliveries, "created_at", "package_id", "created_date", ["service_type", "status"],
+             warehouse.DELIVERY_KEYS),
             ("fact_tracking_events", scans, "event_timestamp", "event_id", "event_date",
-             ["event_type", "package_id"]),
+             ["event_type", "package_id"], warehouse.SCAN_KEYS),
         ]:
             delta = warehouse.incremental_rows(rows, self.store.read(name), cursor)
-            out[name] = self.store.upsert_partitions(name, delta, key, part, cluster)
+            out[name] = self.store.upsert_partitions(name, delta, key, part, cluster, hashed=hashed)
         return out
 
     def step_model_tests(self) -> dict[str, DataFrame]:
@@ -129,11 +130,16 @@ class DailyBuild:
     def step_features(self) -> dict[str, DataFrame]:
         fact = self.read("fact_deliveries")
         segments = features.customer_segments(self.read("customer_metrics"), self.as_of)
+        # stored first: Spark knows the size of the small lane table and need not shuffle the fact by lane
+        lanes = features.lane_transit_stats(fact, self.as_of)
+        lanes_path = scratch_dir(self.spark, "lanes")
+        lanes.write.parquet(lanes_path)
+        lanes = self.spark.read.schema(lanes.schema).parquet(lanes_path)
         return {
             "customer_segments": self.store.replace("customer_segments", segments,
                                                     partition_by=["customer_segment"], cluster_by=["customer_id"]),
             "route_performance": self.store.replace("route_performance", features.route_performance(fact, self.as_of)),
             "delivery_predictions": self.store.replace(
-                "delivery_predictions", features.delivery_predictions(fact, self.as_of),
+                "delivery_predictions", features.delivery_predictions(fact, self.as_of, lanes),
                 partition_by=["created_date"], cluster_by=["package_id"]),
         }
